@@ -23,6 +23,10 @@ from lineflow.operators.records import (
 from lineflow.operators.routing import bucket_by_prefix
 from lineflow.operators.windows import chunked_running_sum, rank_desc_within
 from lineflow.plans.inputs import good_traffic, traffic_parsed, typed_access
+from lineflow.plans.sqlparts import bucket as _bucket
+from lineflow.plans.sqlparts import fields as _fields
+from lineflow.plans.sqlparts import good_traffic_cte as _good_traffic_cte
+from lineflow.plans.sqlparts import typed_access_cte as _typed_access_cte
 from lineflow.sources.tables import distinct_lines, line_table, table_path
 from lineflow.session import new_run_dir
 from lineflow.sinks import write_delimited, write_partitioned_text, write_table
@@ -346,3 +350,118 @@ def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("delay") > 86400, 1)).alias("late_1d"),
         F.max("delay").alias("max_delay_s"),
     )
+
+
+# --- reference SQL (DuckDB over the line tables), compared with the queries in tests ---
+
+TRAFFIC_BY_PHONE_SQL = f"""WITH {_good_traffic_cte()}
+SELECT phone, sum(up)::BIGINT AS up, sum(down)::BIGINT AS down, (sum(up) + sum(down))::BIGINT AS total
+FROM g GROUP BY phone"""
+
+TRAFFIC_BY_PHONE_BUCKETED_SQL = f"""WITH {_good_traffic_cte()}
+SELECT phone, sum(up)::BIGINT AS up, sum(down)::BIGINT AS down, (sum(up) + sum(down))::BIGINT AS total,
+       {_bucket()}::INTEGER AS bucket
+FROM g GROUP BY phone"""
+
+ACCESS_TYPED_SQL = f"""WITH {_typed_access_cte()}
+SELECT * FROM a"""
+
+SPLIT_ACCESS_FIELDS_SQL = f"""SELECT line_id, {_fields()} AS fields, len({_fields()})::INTEGER AS n_fields
+FROM (SELECT DISTINCT line_id, line FROM access_log)"""
+
+TRAFFIC_BY_BUCKET_ROLLUP_SQL = f"""WITH {_good_traffic_cte()}
+SELECT {_bucket()}::INTEGER AS bucket, count(DISTINCT phone) AS phones, count(*) AS lines,
+       sum(up)::BIGINT AS up, sum(down)::BIGINT AS down, (sum(up) + sum(down))::BIGINT AS total
+FROM g GROUP BY ROLLUP ({_bucket()})"""
+
+TRAFFIC_BY_PREFIX_SQL = f"""WITH {_good_traffic_cte()}
+SELECT substr(phone, 1, 3) AS prefix, count(DISTINCT phone) AS phones, count(*) AS lines,
+       sum(up)::BIGINT AS up, sum(down)::BIGINT AS down, (sum(up) + sum(down))::BIGINT AS total
+FROM g GROUP BY 1"""
+
+TOP_PHONES_BY_TRAFFIC_SQL = f"""WITH {_good_traffic_cte()},
+t AS (SELECT phone, sum(up)::BIGINT AS up, sum(down)::BIGINT AS down, (sum(up) + sum(down))::BIGINT AS total
+      FROM g GROUP BY phone)
+SELECT * FROM (SELECT row_number() OVER (ORDER BY total DESC, phone)::INTEGER AS rank, phone, up, down, total FROM t)
+WHERE rank <= 100"""
+
+TRAFFIC_HOURLY_SQL = f"""WITH {_typed_access_cte()}
+SELECT date_trunc('hour', event_ts) AS hour, count(*) AS lines, count(DISTINCT phone) AS phones,
+       sum(up)::BIGINT AS up, sum(down)::BIGINT AS down, (sum(up) + sum(down))::BIGINT AS total
+FROM a WHERE event_ts IS NOT NULL GROUP BY 1"""
+
+HOURLY_TRAFFIC_CHANGE_SQL = f"""WITH {_typed_access_cte()},
+t AS (SELECT date_trunc('hour', event_ts) AS hour, (sum(up) + sum(down))::BIGINT AS total
+      FROM a WHERE event_ts IS NOT NULL GROUP BY 1),
+r AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM t),
+f AS (SELECT r.hour, coalesce(t.total, 0)::BIGINT AS total FROM r LEFT JOIN t USING (hour))
+SELECT hour, total, lag(total) OVER (ORDER BY hour) AS prev_total,
+       total - lag(total) OVER (ORDER BY hour) AS change FROM f"""
+
+TRAFFIC_BY_PHONE_DAY_SQL = f"""WITH {_typed_access_cte()}
+SELECT phone, event_ts::DATE AS day, count(*) AS lines, sum(up)::BIGINT AS up, sum(down)::BIGINT AS down,
+       (sum(up) + sum(down))::BIGINT AS total
+FROM a WHERE event_ts IS NOT NULL GROUP BY 1, 2"""
+
+TRAFFIC_BY_NETWORK_SQL = f"""WITH {_typed_access_cte()},
+n AS (SELECT *, CASE WHEN strpos(access_point, ':') = 0 THEN access_point
+                     ELSE substr(access_point, strpos(access_point, ':') + 1) END AS network FROM a)
+SELECT network, count(DISTINCT access_point) AS access_points, count(DISTINCT phone) AS phones, count(*) AS lines,
+       sum(up)::BIGINT AS up, sum(down)::BIGINT AS down, (sum(up) + sum(down))::BIGINT AS total
+FROM n GROUP BY network"""
+
+TRAFFIC_BY_HOST_SQL = f"""WITH {_typed_access_cte()}
+SELECT host, count(*) AS lines, count(DISTINCT phone) AS phones, sum(up)::BIGINT AS up,
+       sum(down)::BIGINT AS down, (sum(up) + sum(down))::BIGINT AS total
+FROM a GROUP BY host"""
+
+TRAFFIC_BY_CATEGORY_SQL = f"""WITH {_typed_access_cte()},
+c AS (SELECT category, count(*) AS lines, count(DISTINCT phone) AS phones, sum(up)::BIGINT AS up,
+             sum(down)::BIGINT AS down, (sum(up) + sum(down))::BIGINT AS total FROM a GROUP BY category)
+SELECT *, CASE WHEN sum(total) OVER () = 0 THEN 0.0 ELSE total / sum(total) OVER () END::DOUBLE AS share FROM c"""
+
+STATUS_CODE_COUNTS_SQL = f"""WITH p AS (SELECT line_id, {_fields()} AS f FROM (SELECT DISTINCT line_id, line FROM access_log))
+SELECT CASE WHEN len(f) = 11 THEN regexp_replace(f[11], '\\r$', '') END AS status, count(*) AS lines
+FROM p GROUP BY 1"""
+
+PHONE_FIRST_LAST_SEEN_SQL = f"""WITH {_typed_access_cte()}
+SELECT phone, min(event_ts) AS first_seen, max(event_ts) AS last_seen,
+       count(DISTINCT event_ts::DATE) AS active_days, count(*) AS lines
+FROM a WHERE event_ts IS NOT NULL GROUP BY phone"""
+
+PHONE_RANK_IN_BUCKET_SQL = f"""WITH {_good_traffic_cte()},
+t AS (SELECT phone, (sum(up) + sum(down))::BIGINT AS total, {_bucket()}::INTEGER AS bucket FROM g GROUP BY phone)
+SELECT bucket, phone, total, rank() OVER (PARTITION BY bucket ORDER BY total DESC)::INTEGER AS rank,
+       CASE WHEN sum(total) OVER (PARTITION BY bucket) = 0 THEN 0.0
+            ELSE total / sum(total) OVER (PARTITION BY bucket) END::DOUBLE AS bucket_share
+FROM t"""
+
+PHONE_RUNNING_TRAFFIC_SQL = f"""WITH {_typed_access_cte()}
+SELECT line_id, phone, event_ts, (up + down)::BIGINT AS total,
+       sum(up + down) OVER (PARTITION BY phone ORDER BY event_ts, line_id ROWS UNBOUNDED PRECEDING)::BIGINT AS running_total,
+       row_number() OVER (PARTITION BY phone ORDER BY event_ts, line_id)::BIGINT AS seq
+FROM a WHERE event_ts IS NOT NULL"""
+
+TRAFFIC_SPIKE_HOURS_SQL = f"""WITH {_typed_access_cte()},
+h AS (SELECT phone, date_trunc('hour', event_ts) AS hour, sum(up + down)::BIGINT AS total
+      FROM a WHERE event_ts IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT phone, count(*) AS hours, avg(total::DOUBLE) AS mean, stddev_pop(total::DOUBLE) AS stddev FROM h GROUP BY phone)
+SELECT h.phone, hour, total, mean, stddev, (total - mean) / stddev AS z
+FROM h JOIN s USING (phone) WHERE hours >= 24 AND stddev > 0 AND (total - mean) / stddev >= 3"""
+
+PHONES_PER_ACCESS_POINT_SQL = f"""WITH {_typed_access_cte()},
+m AS (SELECT upper(split_part(access_point, ':', 1)) AS mac,
+             CASE WHEN strpos(access_point, ':') = 0 THEN access_point
+                  ELSE substr(access_point, strpos(access_point, ':') + 1) END AS network, phone, up + down AS bytes FROM a)
+SELECT mac, count(DISTINCT network) AS networks, count(DISTINCT phone) AS phones, count(*) AS lines,
+       sum(bytes)::BIGINT AS total FROM m GROUP BY mac"""
+
+LATE_LINES_REPORT_SQL = f"""WITH {_typed_access_cte()},
+d AS (SELECT ingest_ts::DATE AS day,
+             trunc((epoch_us(ingest_ts) - epoch_us(event_ts)) / 1000000.0)::BIGINT AS delay
+      FROM a WHERE event_ts IS NOT NULL)
+SELECT day, count(*) AS lines, count(*) FILTER (WHERE delay > 7200) AS late_2h,
+       count(*) FILTER (WHERE delay > 86400) AS late_1d, max(delay) AS max_delay_s FROM d GROUP BY day"""
+
+ACCESS_LOG_DAILY_TABLES_SQL = f"""WITH {_typed_access_cte()}
+SELECT line_id, event_ts::DATE AS day, event_ts, phone, up, down, status FROM a"""

@@ -16,6 +16,10 @@ from lineflow.plans.inputs import good_hits, hits_parsed, timed_hits
 from lineflow.session import new_run_dir
 from lineflow.sinks import write_delimited, write_table
 from lineflow.sources.tables import distinct_lines, line_table, table_path
+from lineflow.plans.sqlparts import hits_cte as _hits_cte
+from lineflow.plans.sqlparts import fields as _fields
+from lineflow.plans.sqlparts import unicode_lower as _unicode_lower
+from lineflow.plans.sqlparts import utc as _utc
 
 
 def page_views_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,3 +190,62 @@ def page_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("variants"), F.sum("views").alias("group_views")
     ).where(F.col("variants") >= 2)
     return per.join(groups, "norm").select("norm", "page", "views", "group_views")
+
+
+# --- reference SQL (DuckDB over the line tables), compared with the queries in tests ---
+
+PAGE_VIEWS_BY_PAGE_SQL = f"""WITH {_hits_cte()}
+SELECT page, count(*) AS views FROM h WHERE n >= 2 GROUP BY page"""
+
+PAGE_VIEW_TOTAL_SQL = """SELECT count(DISTINCT line_id) AS views FROM hit_log"""
+
+HIT_LOG_TRIM_SQL = f"""WITH {_hits_cte()}
+SELECT line_id, visitor, page FROM h WHERE n >= 2"""
+
+HIT_LOG_TYPED_SQL = f"""WITH {_hits_cte()}
+SELECT line_id, visitor, page, make_timestamp(secs * 1000000) AS event_ts, referrer, agent, ingest_ts
+FROM h WHERE n >= 2"""
+
+HITS_BY_DAY_SQL = f"""WITH {_hits_cte()}
+SELECT line_id, make_timestamp(secs * 1000000)::DATE AS day, visitor, page, make_timestamp(secs * 1000000) AS event_ts
+FROM h WHERE n >= 2"""
+
+TOP_PAGES_SQL = f"""WITH {_hits_cte()},
+c AS (SELECT page, count(*) AS views FROM h WHERE n >= 2 GROUP BY page)
+SELECT * FROM (SELECT row_number() OVER (ORDER BY views DESC, page)::INTEGER AS rank, page, views,
+                      (views / sum(views) OVER ())::DOUBLE AS share FROM c)
+WHERE rank <= 100"""
+
+PAGE_VIEWS_HOURLY_SQL = f"""WITH {_hits_cte()}
+SELECT page, date_trunc('hour', make_timestamp(secs * 1000000)) AS hour, count(*) AS views,
+       count(DISTINCT visitor) AS visitors
+FROM h WHERE n >= 3 AND secs IS NOT NULL GROUP BY 1, 2"""
+
+UNIQUE_VISITORS_PER_PAGE_SQL = f"""WITH {_hits_cte()}
+SELECT page, count(DISTINCT visitor) AS visitors, count(*) AS views,
+       (count(*) / count(DISTINCT visitor))::DOUBLE AS views_per_visitor
+FROM h WHERE n >= 2 GROUP BY page"""
+
+DAILY_ACTIVE_VISITORS_SQL = f"""WITH {_hits_cte()}
+SELECT make_timestamp(secs * 1000000)::DATE AS day, count(DISTINCT visitor) AS visitors, count(*) AS hits,
+       count(DISTINCT page) AS pages
+FROM h WHERE n >= 3 AND secs IS NOT NULL GROUP BY 1"""
+
+VISITOR_SESSIONS_SQL = f"""WITH {_hits_cte()},
+o AS (SELECT visitor, page, secs, line_id,
+             CASE WHEN lag(secs) OVER w IS NULL OR secs - lag(secs) OVER w > 1800 THEN 1 ELSE 0 END AS start
+      FROM h WHERE n >= 3 AND secs IS NOT NULL WINDOW w AS (PARTITION BY visitor ORDER BY secs, line_id)),
+s AS (SELECT *, sum(start) OVER (PARTITION BY visitor ORDER BY secs, line_id ROWS UNBOUNDED PRECEDING) AS session_no FROM o)
+SELECT visitor, session_no::INTEGER AS session_no, make_timestamp(min(secs) * 1000000) AS start_ts,
+       make_timestamp(max(secs) * 1000000) AS end_ts, count(*) AS hits, count(DISTINCT page) AS pages
+FROM s GROUP BY visitor, session_no"""
+
+REFERRER_TRANSITIONS_SQL = f"""WITH {_hits_cte()}
+SELECT referrer AS from_page, page AS to_page, count(*) AS hits, count(DISTINCT visitor) AS visitors
+FROM h WHERE n >= 4 GROUP BY 1, 2"""
+
+PAGE_CASE_VARIANTS_SQL = f"""WITH {_hits_cte()},
+c AS (SELECT page, count(*) AS views FROM h WHERE n >= 2 GROUP BY page),
+k AS (SELECT {_unicode_lower("regexp_replace(page, '^ +| +$', '', 'g')")} AS norm, page, views FROM c),
+grp AS (SELECT norm, count(*) AS variants, sum(views) AS group_views FROM k GROUP BY norm)
+SELECT k.norm, page, views, group_views::BIGINT AS group_views FROM k JOIN grp USING (norm) WHERE variants >= 2"""

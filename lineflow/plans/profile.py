@@ -10,6 +10,7 @@ from lineflow.session import new_run_dir
 from lineflow.sinks import write_table
 from lineflow.sources.inventory import line_file_inventory
 from lineflow.sources.tables import LINE_TABLES, distinct_lines, line_table, table_path
+from lineflow.plans.sqlparts import fields as _fields
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +60,24 @@ def resent_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("line_id").alias("first_line_id"),
         F.max("line_id").alias("last_line_id"),
     ).where(F.col("copies") >= 2)
+
+
+# --- reference SQL (DuckDB over the line tables), compared with the queries in tests ---
+
+def _union_lines(tables: tuple[str, ...], cols: str = "line_id, line") -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, * FROM (SELECT DISTINCT {cols} FROM {t})" for t in tables
+    )
+
+
+FILE_INVENTORY_SQL = f"""WITH u AS ({_union_lines(LINE_TABLES, 'line_id, file, line')})
+SELECT table_name, file AS path, count(*) AS lines, sum(octet_length(encode(line)) + 1)::BIGINT AS length
+FROM u GROUP BY 1, 2"""
+
+FIELD_COUNT_PROFILE_SQL = f"""WITH u AS ({_union_lines(LINE_TABLES)})
+SELECT table_name, len({_fields()})::INTEGER AS n_fields, count(*) AS lines, count(DISTINCT line) AS distinct_texts
+FROM u GROUP BY 1, 2"""
+
+RESENT_LINES_REPORT_SQL = f"""WITH u AS ({_union_lines(('access_log', 'hit_log'))})
+SELECT table_name, line, count(*) AS copies, min(line_id) AS first_line_id, max(line_id) AS last_line_id
+FROM u GROUP BY 1, 2 HAVING count(*) >= 2"""

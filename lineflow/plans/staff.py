@@ -26,6 +26,10 @@ from lineflow.operators.records import (
 from lineflow.session import new_run_dir
 from lineflow.sinks import check_output_path, write_delimited, write_table
 from lineflow.sources.tables import distinct_lines, line_table, table_path
+from lineflow.plans.sqlparts import fields as _fields
+from lineflow.plans.sqlparts import strict_int as _strict_int
+from lineflow.plans.sqlparts import dept_usable_cte as _dept_usable_cte
+from lineflow.plans.sqlparts import emp_keyed_cte as _emp_keyed_cte
 
 
 def _emp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,3 +256,75 @@ def emp_dept_outputs_agree(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_record_type_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tagged employee/department feed with the source table name."""
     return tagged_feed(spark, data_dir)
+
+
+# --- reference SQL (DuckDB over the line tables), compared with the queries in tests ---
+
+_FEED = f"""fe AS (SELECT 'emp_lines' AS source, line_id, {_fields()} AS f FROM (SELECT DISTINCT line_id, line FROM emp_lines)
+        UNION ALL SELECT 'dept_lines', line_id, {_fields()} FROM dept_lines),
+tg AS (SELECT source, line_id, CASE WHEN len(f) = 5 THEN 'emp' ELSE 'dept' END AS record_type,
+              CASE WHEN len(f) = 5 THEN {_strict_int('f[4]')} ELSE {_strict_int('f[1]')} END AS key,
+              CASE WHEN len(f) = 5 THEN concat_ws(chr(9), f[1], f[2], f[3], f[5]) ELSE concat_ws(chr(9), f[2], f[3]) END AS data,
+              f
+       FROM fe WHERE len(f) IN (3, 5))"""
+
+TAG_RECORD_TYPE_SQL = f"""WITH {_FEED}
+SELECT source, line_id, record_type, key, data FROM tg"""
+
+EMP_DEPT_INNER_SQL = f"""WITH {_FEED}
+SELECT e.line_id AS emp_line_id, d.line_id AS dept_line_id, e.f[1] AS emp_no, e.f[2] AS emp_name, e.f[3] AS salary,
+       e.key AS dept_no, d.f[2] AS dept_name
+FROM tg e JOIN tg d ON e.key = d.key AND e.record_type = 'emp' AND d.record_type = 'dept'"""
+
+EMP_DEPT_LOOKUP_SQL = f"""WITH {_dept_usable_cte()}, {_emp_keyed_cte()}
+SELECT emp_line_id, emp_no, emp_name, salary, ek.dept_no, cur.dept_name FROM ek LEFT JOIN cur USING (dept_no)"""
+
+DEPT_CURRENT_SNAPSHOT_SQL = f"""WITH {_dept_usable_cte()}
+SELECT dept_no, arg_max(dept_name, line_id) AS dept_name, arg_max(description, line_id) AS description,
+       count(*) AS versions, max(line_id) AS line_id FROM du GROUP BY dept_no"""
+
+EMP_RECORDS_SQL = f"""WITH {_emp_keyed_cte()}
+SELECT emp_line_id, emp_no, emp_name, salary::DECIMAL(12,2) AS salary, dept_no, extra FROM ek
+WHERE regexp_full_match(salary, '[0-9]+\\.[0-9][0-9]')"""
+
+DEPT_HEADCOUNT_SALARY_SQL = f"""WITH {_dept_usable_cte()}, {_emp_keyed_cte()},
+er AS (SELECT dept_no, salary::DECIMAL(12,2) AS salary FROM ek WHERE regexp_full_match(salary, '[0-9]+\\.[0-9][0-9]')),
+s AS (SELECT dept_no, count(*) AS employees, sum(salary)::DECIMAL(22,2) AS salary_total,
+             min(salary) AS salary_min, max(salary) AS salary_max FROM er GROUP BY dept_no)
+SELECT s.dept_no, cur.dept_name, employees, salary_total,
+       round(salary_total / employees, 2)::DECIMAL(16,2) AS salary_avg, salary_min, salary_max
+FROM s LEFT JOIN cur USING (dept_no)"""
+
+UNMATCHED_EMPLOYEES_SQL = f"""WITH {_dept_usable_cte()}, {_emp_keyed_cte()}
+SELECT emp_line_id, emp_no, emp_name, dept_no FROM ek WHERE dept_no NOT IN (SELECT dept_no FROM cur)"""
+
+DEPARTMENTS_WITHOUT_EMPLOYEES_SQL = f"""WITH {_dept_usable_cte()}, {_emp_keyed_cte()}
+SELECT dept_no, dept_name FROM cur WHERE dept_no NOT IN (SELECT dept_no FROM ek)"""
+
+DEPT_KEY_VERSIONS_SQL = f"""WITH {_dept_usable_cte()},
+v AS (SELECT *, count(*) OVER (PARTITION BY dept_no) AS c FROM du)
+SELECT dept_no, row_number() OVER (PARTITION BY dept_no ORDER BY line_id)::INTEGER AS version, line_id, dept_name,
+       line_id = max(line_id) OVER (PARTITION BY dept_no) AS is_current
+FROM v WHERE c >= 2"""
+
+DUPLICATE_EMPLOYEE_NUMBERS_SQL = f"""WITH p AS (SELECT line_id, line, {_fields()} AS f FROM (SELECT DISTINCT line_id, line FROM emp_lines))
+SELECT f[1] AS emp_no, count(*) AS copies, count(DISTINCT line) AS distinct_lines
+FROM p WHERE len(f) >= 1 GROUP BY 1 HAVING count(*) >= 2"""
+
+SALARY_QUANTILES_BY_DEPT_SQL = f"""WITH {_emp_keyed_cte()},
+er AS (SELECT dept_no, salary::DECIMAL(12,2) AS salary FROM ek WHERE regexp_full_match(salary, '[0-9]+\\.[0-9][0-9]')),
+r AS (SELECT dept_no, salary, count(*) OVER (PARTITION BY dept_no) AS cnt,
+             count(*) OVER (PARTITION BY dept_no ORDER BY salary RANGE UNBOUNDED PRECEDING) AS at_or_below FROM er)
+SELECT dept_no, max(cnt) AS employees,
+       min(salary) FILTER (WHERE at_or_below >= 0.25 * cnt) AS p25,
+       min(salary) FILTER (WHERE at_or_below >= 0.5 * cnt) AS p50,
+       min(salary) FILTER (WHERE at_or_below >= 0.75 * cnt) AS p75
+FROM r GROUP BY dept_no"""
+
+EMP_DEPT_OUTPUTS_AGREE_SQL = f"""WITH {_FEED}, {_dept_usable_cte()}, {_emp_keyed_cte()},
+inner_rows AS (SELECT e.line_id AS emp_line_id, count(*) AS inner_rows
+               FROM tg e JOIN tg d ON e.key = d.key AND e.record_type = 'emp' AND d.record_type = 'dept' GROUP BY 1),
+lk AS (SELECT emp_line_id, cur.dept_name AS lookup_name FROM ek LEFT JOIN cur USING (dept_no))
+SELECT coalesce(i.emp_line_id, lk.emp_line_id) AS emp_line_id, coalesce(i.inner_rows, 0)::BIGINT AS inner_rows,
+       lk.lookup_name, lk.emp_line_id IS NOT NULL AS in_lookup
+FROM inner_rows i FULL JOIN lk ON i.emp_line_id = lk.emp_line_id"""
