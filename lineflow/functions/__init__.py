@@ -8,6 +8,8 @@ from lineflow.functions.parse import (
     strict_int,
     strict_long,
     two_place_decimal,
+    utc_date,
+    utc_hour,
 )
 from lineflow.functions.text import fold_case, format_record, strip_one_cr
 
@@ -26,4 +28,6 @@ __all__ = [
     "strict_long",
     "strip_one_cr",
     "two_place_decimal",
+    "utc_date",
+    "utc_hour",
 ]

@@ -64,3 +64,13 @@ def two_place_decimal(text: Column | str, precision: int = 12) -> Column:
         F.coalesce(text.rlike(TWO_PLACE_DECIMAL), F.lit(False)),
         text.try_cast(f"decimal({precision},2)"),
     )
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """``ts`` truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)) * F.lit(3600))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lineflow.functions import field, split_fields, strip_one_cr
+from lineflow.functions import field, split_fields, strip_one_cr, utc_date, utc_hour
 from lineflow.operators.aggregates import traffic_totals
 from lineflow.operators.records import (
     ACCESS_COLUMNS,
@@ -110,7 +110,7 @@ def access_log_daily_tables(
     output = output or new_run_dir(spark, "access_log_daily")
     inputs = [table_path(data_dir, "access_log")]
     rows = typed_access(spark, data_dir, ["event_ts", "phone", "up", "down", "status"]).withColumn(
-        "day", F.to_date("event_ts")
+        "day", utc_date("event_ts")
     )
     ordered = rows.orderBy("day", "phone", "event_ts", "line_id")
     write_table(ordered, f"{output}/table", mode="overwrite", partition_by=["day"], inputs=inputs)
@@ -164,7 +164,7 @@ def top_phones_by_traffic(spark: SparkSession, data_dir: str, k: int = 100) -> D
 
 
 def _hourly(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.withColumn("hour", F.date_trunc("hour", "event_ts")).groupBy(*keys)
+    return rows.withColumn("hour", utc_hour("event_ts")).groupBy(*keys)
 
 
 def traffic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def traffic_by_phone_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per phone and UTC event date: lines, up, down, total."""
     rows = typed_access(spark, data_dir, ["event_ts", "phone", "up", "down"]).where(
         F.col("event_ts").isNotNull()
-    ).withColumn("day", F.to_date("event_ts"))
+    ).withColumn("day", utc_date("event_ts"))
     out = rows.groupBy("phone", "day").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down")
     )
@@ -274,7 +274,7 @@ def phone_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("phone").agg(
         F.min("event_ts").alias("first_seen"),
         F.max("event_ts").alias("last_seen"),
-        F.countDistinct(F.to_date("event_ts")).alias("active_days"),
+        F.countDistinct(utc_date("event_ts")).alias("active_days"),
         F.count(F.lit(1)).alias("lines"),
     )
 
@@ -343,7 +343,7 @@ def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     micros = F.unix_micros("ingest_ts") - F.unix_micros("event_ts")
     # Whole seconds, truncated toward zero.
     delay = F.when(micros >= 0, F.floor(micros / 1_000_000)).otherwise(F.ceil(micros / 1_000_000)).cast("bigint")
-    rows = rows.select(F.to_date("ingest_ts").alias("day"), delay.alias("delay"))
+    rows = rows.select(utc_date("ingest_ts").alias("day"), delay.alias("delay"))
     return rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("delay") > 7200, 1)).alias("late_2h"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lineflow.functions import fold_case
+from lineflow.functions import fold_case, utc_date, utc_hour
 from lineflow.operators.records import HIT_COLUMNS, good, quarantine
 from lineflow.operators.windows import chunked_sessions
 from lineflow.plans.inputs import good_hits, hits_parsed, timed_hits
@@ -99,7 +99,7 @@ def hits_by_day_tables(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_run_dir(spark, "hits_by_day")
     inputs = [table_path(data_dir, "hit_log")]
     rows = hit_log_typed(spark, data_dir).select(
-        "line_id", F.to_date("event_ts").alias("day"), "visitor", "page", "event_ts"
+        "line_id", utc_date("event_ts").alias("day"), "visitor", "page", "event_ts"
     )
     write_table(rows.repartition("day", "line_id"), f"{output}/table", mode="overwrite",
                 partition_by=["day"], inputs=inputs)
@@ -124,7 +124,7 @@ def top_pages(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
 def page_views_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page and UTC event hour: views and distinct visitors, late hits included."""
     rows = timed_hits(spark, data_dir, ["visitor", "page", "event_ts"])
-    rows = rows.withColumn("hour", F.date_trunc("hour", "event_ts"))
+    rows = rows.withColumn("hour", utc_hour("event_ts"))
     return rows.groupBy("page", "hour").agg(
         F.count(F.lit(1)).alias("views"), F.countDistinct("visitor").alias("visitors")
     )
@@ -143,7 +143,7 @@ def unique_visitors_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC event day: distinct visitors, hits, distinct pages."""
     rows = timed_hits(spark, data_dir, ["visitor", "page", "event_ts"])
-    rows = rows.withColumn("day", F.to_date("event_ts"))
+    rows = rows.withColumn("day", utc_date("event_ts"))
     return rows.groupBy("day").agg(
         F.countDistinct("visitor").alias("visitors"),
         F.count(F.lit(1)).alias("hits"),
