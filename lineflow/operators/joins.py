@@ -63,7 +63,8 @@ def join_lookup(
 
     The lookup must already hold one row per key (see ``last_per_key``). With
     ``broadcast`` the lookup is broadcast when it is measured under the limits, and the
-    large left side is never shuffled.
+    large left side is never shuffled; without it both sides are shuffled on the key and
+    joined with a hash table built from the lookup side.
     """
-    side = broadcast_if_small(lookup, max_rows, max_bytes) if broadcast else lookup
+    side = broadcast_if_small(lookup, max_rows, max_bytes) if broadcast else lookup.hint("shuffle_hash")
     return left.join(side, on=on, how="left")
