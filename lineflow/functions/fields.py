@@ -5,9 +5,9 @@ A line's fields are the line split on a separator with *trailing* empty fields d
 empty field. Leading and interior empty fields are kept. Nothing is trimmed, quoted or
 unescaped, so spaces and carriage returns stay inside fields.
 
-Spark's ``split`` keeps trailing empties, so the rule is built from ``regexp_replace`` (strip
-the trailing separators, anchored with ``\\z`` so a final CR is not mistaken for a line end)
-followed by ``split`` with limit -1. All of it stays inside whole-stage codegen.
+Spark's ``split`` keeps trailing empties, so the rule strips the trailing separators first
+(``rtrim`` with the separator as the trim character, which leaves a final CR alone) and
+then splits with limit -1. All of it stays inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TAB = "\t"
+_REGEX_META = set(".$|()[]{}^?*+\\")
 
 
 def _col(c: Column | str) -> Column:
@@ -25,16 +26,24 @@ def _col(c: Column | str) -> Column:
 
 
 def split_fields(line: Column | str, sep: str = TAB, keep_trailing: bool = False) -> Column:
-    """Array of fields of ``line`` under the split rule (``keep_trailing`` keeps empties)."""
+    """Array of fields of ``line`` under the split rule (``keep_trailing`` keeps empties).
+
+    A one-character separator (the usual tab) uses ``rtrim`` to drop the trailing run and
+    Spark's non-regex split fast path; longer separators are regex-quoted.
+    """
     line = _col(line)
-    quoted = re.escape(sep)
+    if len(sep) == 1:
+        pattern = sep if sep not in _REGEX_META else re.escape(sep)
+        stripped = F.rtrim(line, F.lit(sep))
+    else:
+        pattern = re.escape(sep)
+        stripped = F.regexp_replace(line, f"(?:{pattern})+\\z", "")
     if keep_trailing:
-        return F.split(line, quoted, -1)
-    stripped = F.regexp_replace(line, f"(?:{quoted})+\\z", "")
+        return F.split(line, pattern, -1)
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, quoted, -1))
+        .otherwise(F.split(stripped, pattern, -1))
     )
 
 

@@ -35,8 +35,15 @@ from lineflow.functions import (
 
 
 def with_fields(lines: DataFrame, sep: str = "\t") -> DataFrame:
-    """Add ``f`` (the field array) and ``n`` (its length) to a line table."""
-    return lines.withColumn("f", split_fields("line", sep)).withColumn("n", n_fields("f"))
+    """Add ``f`` (the field array) and ``n`` (its length) to a line table.
+
+    The array comes out of a one-element ``explode``: Catalyst would otherwise inline the
+    split into every field reference of a pushed-down filter (for example ``reason IS
+    NULL``) and split each line a dozen times. Filters on the parsed columns cannot move
+    below the generator, so every line is split exactly once.
+    """
+    once = lines.select("*", F.explode(F.array(split_fields("line", sep))).alias("f"))
+    return once.withColumn("n", n_fields("f"))
 
 
 def good(parsed: DataFrame) -> DataFrame:

@@ -26,5 +26,15 @@ def line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def distinct_lines(df: DataFrame, key: Sequence[str] | str = "line_id") -> DataFrame:
-    """Keep one row per ``key``; valid because redelivered copies are identical."""
-    return df.dropDuplicates([key] if isinstance(key, str) else list(key))
+    """Keep one row per ``key`` (default ``line_id``).
+
+    Every column of ``df`` must be a function of the delivered row, so redelivered copies
+    project to identical rows and a plain ``distinct`` keeps exactly one per key. Unlike
+    ``dropDuplicates`` (an aggregate of ``first`` values, planned as a sort), ``distinct``
+    is a hash aggregate whose partial step drops copies before the exchange.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_lines needs the key columns {missing}")
+    return df.distinct()
