@@ -273,3 +273,31 @@ def tag_record_type(lines: DataFrame, source: Column | str | None = None) -> Dat
         F.when(is_emp, strict_int(field("f", 3))).otherwise(strict_int(field("f", 0))).alias("key"),
         F.when(is_emp, data_emp).otherwise(data_dept).alias("data"),
     )
+
+
+def filter_field_count(lines: DataFrame, n: int, sep: str = "\t") -> DataFrame:
+    """Keep lines with exactly ``n`` fields under the split rule (adds ``f`` and ``n``)."""
+    return with_fields(lines, sep).where(F.col("n") == n)
+
+
+def select_fields(
+    lines: DataFrame,
+    fields: dict[str, int],
+    keep: tuple[str, ...] = ("line_id",),
+    sep: str = "\t",
+) -> DataFrame:
+    """Project named fields by position: ``{"visitor": 0, "page": 1, "up": -3}``.
+
+    Negative positions count from the end (-1 is the last field). A line too short for
+    any requested position gets reason ``field_count``; callers split good rows from the
+    quarantine with ``good`` and ``quarantine``.
+    """
+    p = with_fields(lines, sep)
+    need = max(max(i + 1 if i >= 0 else -i for i in fields.values()), 0) if fields else 0
+    cols = [(field("f", i) if i >= 0 else field_from_end("f", -i)).alias(name) for name, i in fields.items()]
+    return p.select(
+        *keep,
+        "line",
+        *cols,
+        F.when(F.col("n") < need, F.lit("field_count")).alias("reason"),
+    )

@@ -116,3 +116,14 @@ def test_file_inventory_counts_bytes(spark, scratch):
         write_lines_table(spark, scratch, t, lines)
     rows = {(r.table_name, r.lines, r.length) for r in profile.file_inventory(spark, scratch).collect()}
     assert rows == {("access_log", 1, 5), ("hit_log", 2, 5), ("text_lines", 2, 3), ("emp_lines", 1, 4), ("dept_lines", 1, 6)}
+
+
+def test_select_fields_by_position(spark):
+    from lineflow.operators.records import filter_field_count, good, quarantine, select_fields
+
+    df = spark.createDataFrame([(1, "a\tb\tc"), (2, "x"), (3, "p\tq\t\t")], "line_id long, line string")
+    sel = select_fields(df, {"first": 0, "last": -1, "second": 1})
+    assert sorted(map(tuple, good(sel).select("line_id", "first", "last", "second").collect())) == [
+        (1, "a", "c", "b"), (3, "p", "q", "q")]
+    assert [r.line_id for r in quarantine(sel).collect()] == [2]
+    assert [r.line_id for r in filter_field_count(df, 3).collect()] == [1]
