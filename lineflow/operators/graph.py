@@ -80,9 +80,9 @@ def pagerank(
 
     r(p) = (1 - d)/n + d * (sum over q->p of r(q) w(q,p)/W(q) + (sum over dangling q of
     r(q))/n). Iterates until the largest relative change between checks is below ``tol``.
-    The dangling mass and ``n`` enter each step as one-row aggregates joined on a constant
-    key, so a step is a single lazy plan; every ``check_every`` steps the ranks are
-    checkpointed and the change is measured.
+    The dangling mass enters each step as a scalar subquery, so a step is a single lazy
+    plan; every ``check_every`` steps the ranks are checkpointed and the change is
+    measured.
     """
     e = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("w_out"))
@@ -99,23 +99,17 @@ def pagerank(
     prev = ranks
     base = (1.0 - damping) / n
     for i in range(1, max_iter + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm")
-        ).withColumn("_one", F.lit(1))
+        # Rank held by pages without out-links, spread evenly: a scalar subquery.
+        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = (
             norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
-        ranks = (
-            nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-            .withColumn("_one", F.lit(1))
-            .join(F.broadcast(dangling), "_one")
-            .select(
-                "node",
-                "has_out",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("dm") / F.lit(n))).alias("rank"),
-            )
+        ranks = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
+            "node",
+            "has_out",
+            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
         )
         if i % check_every == 0:
             ranks = ranks.checkpoint()

@@ -39,7 +39,8 @@ def frequency_classifier(
     ``keys`` go from most to least specific; a row whose keys were never seen gets the
     overall majority label. Every prediction is a label seen in training.
     """
-    overall = majority_per_key(train.withColumn("_all", F.lit(1)), "_all", label)
+    # The overall majority label is a scalar subquery over the per-label counts.
+    overall = majority_per_key(train.withColumn("_all", F.lit(1)), "_all", label).select(label).scalar()
     result = score
     pred: Column | None = None
     for i, key in enumerate(keys):
@@ -47,12 +48,8 @@ def frequency_classifier(
         name = f"_p{i}"
         result = result.join(model.withColumnRenamed(label, name), key, "left")
         pred = F.col(name) if pred is None else F.coalesce(pred, F.col(name))
-    # One row: the overall majority label, joined on a constant key.
-    result = result.withColumn("_all", F.lit(1)).join(
-        F.broadcast(overall.withColumnRenamed(label, "_pall")), "_all", "left"
-    )
-    pred = F.col("_pall") if pred is None else F.coalesce(pred, F.col("_pall"))
-    return result.withColumn(out, pred).drop("_all", "_pall", *[f"_p{i}" for i in range(len(keys))])
+    pred = overall if pred is None else F.coalesce(pred, overall)
+    return result.withColumn(out, pred).drop(*[f"_p{i}" for i in range(len(keys))])
 
 
 def _assign(features: Sequence[str], centres: list[list[float]]) -> tuple[Column, Column]:

@@ -251,10 +251,10 @@ def traffic_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site category (NULL group for uncategorised lines) with its share of all bytes."""
     per = _by_typed_key(spark, data_dir, "category")
-    grand = per.agg(F.sum("total").alias("grand")).withColumn("_one", F.lit(1))
-    share = F.when(F.col("grand") == 0, F.lit(0.0)).otherwise(F.col("total") / F.col("grand"))
-    # ``grand`` is one aggregate row, so broadcasting it is bounded by construction.
-    return per.withColumn("_one", F.lit(1)).join(F.broadcast(grand), "_one").select(
+    # The grand total is a scalar subquery: computed once, then used as a value.
+    grand = per.agg(F.sum("total")).scalar()
+    share = F.when(grand == 0, F.lit(0.0)).otherwise(F.col("total") / grand)
+    return per.select(
         "category", "lines", "phones", "up", "down", "total", share.cast("double").alias("share")
     )
 

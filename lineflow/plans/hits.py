@@ -110,14 +110,14 @@ def top_pages(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most viewed pages (ties by page), with their share of all good lines."""
     per = page_views_by_page(spark, data_dir)
     top = per.orderBy(F.col("views").desc(), F.col("page")).limit(k)
-    total = per.agg(F.sum("views").alias("all_views")).withColumn("_one", F.lit(1))
+    # The number of good lines is a scalar subquery: computed once, used as a value.
+    total = per.agg(F.sum("views")).scalar()
     w = Window.orderBy(F.col("views").desc(), F.col("page"))
-    # ``total`` is a single aggregate row; broadcasting it is bounded by construction.
-    return top.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").select(
+    return top.select(
         F.row_number().over(w).cast("int").alias("rank"),
         "page",
         "views",
-        (F.col("views") / F.col("all_views")).cast("double").alias("share"),
+        (F.col("views") / total).cast("double").alias("share"),
     )
 
 

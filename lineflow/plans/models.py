@@ -45,8 +45,8 @@ def category_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("held_out"),
         F.avg((F.col("prediction") == F.col("truth")).cast("double")).alias("accuracy"),
     )
-    base = majority.agg(F.avg((F.col("prediction") == F.col("truth")).cast("double")).alias("majority_accuracy"))
-    return acc.withColumn("_one", F.lit(1)).join(F.broadcast(base.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    base = majority.agg(F.avg((F.col("prediction") == F.col("truth")).cast("double"))).scalar()
+    return acc.select("held_out", "accuracy", base.alias("majority_accuracy"))
 
 
 FEATURES = ("x_up", "x_down", "x_lines")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineflow.functions import split_fields
+from lineflow.operators.joins import broadcast_if_small
 from lineflow.session import new_run_dir
 from lineflow.sinks import write_table
 from lineflow.sources.inventory import line_file_inventory
@@ -47,15 +48,24 @@ def field_count_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts delivered under 2+ distinct line_ids, per log table, compared byte for byte.
 
-    Redeliveries are removed first, so ``copies`` counts distinct line_ids; the grouping
-    on the text is partially aggregated, so each task ships one row per distinct text.
+    Two passes keep the text out of the big exchange. The first groups narrow rows
+    ``(table, 64-bit hash, byte length, line_id)`` to find candidate texts seen under two
+    or more line_ids. The second keeps only lines of candidate texts (a measured broadcast
+    semi-join) and groups those by the exact text, so a hash collision can only add a
+    candidate, never merge two texts.
     """
     parts = []
     for t in ("access_log", "hit_log"):
-        lines = distinct_lines(line_table(spark, data_dir, t).select("line_id", "line"))
-        parts.append(lines.select(F.lit(t).alias("table_name"), "line_id", "line"))
-    union = parts[0].unionByName(parts[1])
-    return union.groupBy("table_name", "line").agg(
+        lines = line_table(spark, data_dir, t).select(F.lit(t).alias("table_name"), "line_id", "line")
+        parts.append(lines.withColumn("h", F.xxhash64("line")).withColumn("len", F.octet_length("line")))
+    keyed = parts[0].unionByName(parts[1])
+    ids = distinct_lines(keyed.select("table_name", "h", "len", "line_id"))
+    candidates = ids.groupBy("table_name", "h", "len").agg(F.count(F.lit(1)).alias("_ids")).where(
+        F.col("_ids") >= 2
+    ).select("table_name", "h", "len")
+    hot = keyed.join(broadcast_if_small(candidates), ["table_name", "h", "len"], "left_semi")
+    texts = distinct_lines(hot.select("table_name", "line_id", "line"))
+    return texts.groupBy("table_name", "line").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("line_id").alias("first_line_id"),
         F.max("line_id").alias("last_line_id"),

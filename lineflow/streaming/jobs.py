@@ -143,14 +143,12 @@ def page_views_hourly_stream(stream: DataFrame, output: str, available_now: bool
         seen = batch.agg(F.max("ingest_ts").alias("max_ingest"))
         write_batch_partition(seen, f"{output}/progress", batch_id)
         progress = read_partials(spark, f"{output}/progress", "max_ingest timestamp")
-        before = progress.where(F.col("batch_id") < batch_id).agg(F.max("max_ingest").alias("t0"))
-        upto = progress.where(F.col("batch_id") <= batch_id).agg(F.max("max_ingest").alias("t1"))
-        bounds = before.withColumn("_one", F.lit(1)).join(upto.withColumn("_one", F.lit(1)), "_one")
+        # Ingest time seen before this batch and up to it, as scalar subqueries.
+        t0 = progress.where(F.col("batch_id") < batch_id).agg(F.max("max_ingest")).scalar()
+        t1 = progress.where(F.col("batch_id") <= batch_id).agg(F.max("max_ingest")).scalar()
         closes = F.col("hour") + F.expr(f"INTERVAL {3600 + LATE_LIMIT_SECONDS} SECONDS")
-        totals = current_page_views_hourly(spark, output, upto_batch=batch_id).withColumn("_one", F.lit(1))
-        finished = totals.join(F.broadcast(bounds), "_one").where(
-            (closes <= F.col("t1")) & (F.col("t0").isNull() | (closes > F.col("t0")))
-        ).select("page", "hour", "views")
+        totals = current_page_views_hourly(spark, output, upto_batch=batch_id)
+        finished = totals.where((closes <= t1) & (t0.isNull() | (closes > t0))).select("page", "hour", "views")
         write_batch_partition(finished, f"{output}/finished", batch_id)
 
     return run_deduplicated(stream, f"{output}/checkpoint", handle, available_now)
