@@ -35,6 +35,9 @@ QUERIES = {
 
 
 def main(argv: list[str] | None = None) -> int:
+
+
+    """Parse the command line and run the command; returns the exit status."""
     parser = argparse.ArgumentParser(prog="lineflow")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the queries")

@@ -79,6 +79,9 @@ def traffic_by_phone_bucketed_job(
 
 
 def access_log_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+
+
+    """Every access-log line with its typed fields and quarantine reason (not deduplicated)."""
     return parse_access(line_table(spark, data_dir, "access_log"))
 
 

@@ -16,6 +16,9 @@ from lineflow.sources.tables import distinct_lines, line_table
 
 
 def traffic_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+
+
+    """Access-log lines parsed for the traffic jobs (phone, up, down, reason)."""
     return parse_traffic(line_table(spark, data_dir, "access_log"))
 
 
@@ -33,6 +36,9 @@ def typed_access(spark: SparkSession, data_dir: str, columns: Sequence[str]) ->
 
 
 def hits_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+
+
+    """Hit-log lines parsed into visitor, page, times, referrer and agent."""
     return parse_hits(line_table(spark, data_dir, "hit_log"))
 
 

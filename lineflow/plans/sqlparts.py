@@ -18,10 +18,16 @@ def fields(line: str = "line") -> str:
 
 
 def strict_long(x: str) -> str:
+
+
+    """A text as BIGINT when it is an optionally signed run of ASCII digits that fits."""
     return f"(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN try_cast({x} AS BIGINT) END)"
 
 
 def strict_int(x: str) -> str:
+
+
+    """A text as INTEGER when it is an optionally signed run of ASCII digits that fits."""
     return f"(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN try_cast({x} AS INTEGER) END)"
 
 
@@ -39,6 +45,9 @@ def utc(ts: str) -> str:
 
 
 def distinct_lines(table: str, cols: str = "line_id, line") -> str:
+
+
+    """A subquery with one row per line_id of ``table``."""
     return f"(SELECT DISTINCT {cols} FROM {table})"
 
 
@@ -76,6 +85,9 @@ h AS (SELECT line_id, f, len(f) AS n, f[1] AS visitor, f[2] AS page,
 
 
 def bucket(phone: str = "phone") -> str:
+
+
+    """The phone prefix bucket: 0 for 13, 1 for 15, 2 otherwise."""
     return f"(CASE WHEN starts_with({phone}, '13') THEN 0 WHEN starts_with({phone}, '15') THEN 1 ELSE 2 END)"
 
 

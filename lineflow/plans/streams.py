@@ -34,24 +34,36 @@ from lineflow.streaming.jobs import (
 
 
 def streaming_traffic_by_phone(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+
+    """Per-phone traffic totals and good line counts, kept by the streaming job."""
     output = output or new_run_dir(spark, "stream_traffic")
     traffic_by_phone_stream(line_stream(spark, data_dir, "access_log"), output).awaitTermination()
     return current_traffic_by_phone(spark, output)
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+
+    """Word counts kept by the streaming job; equal to the batch word count."""
     output = output or new_run_dir(spark, "stream_words")
     word_count_stream(line_stream(spark, data_dir, "text_lines"), output).awaitTermination()
     return current_word_counts(spark, output)
 
 
 def streaming_access_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+
+    """The access-log lines landed exactly once per line_id by the streaming job."""
     output = output or new_run_dir(spark, "stream_landing")
     land_lines_stream(line_stream(spark, data_dir, "access_log"), output).awaitTermination()
     return landed_lines(spark, output)
 
 
 def streaming_emp_enrich(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+
+    """Employees enriched by the streaming job from the static department lookup."""
     output = output or new_run_dir(spark, "stream_emp")
     lookup = dept_lookup(spark, data_dir)
     emp_enrich_stream(line_stream(spark, data_dir, "emp_lines"), lookup, output).awaitTermination()
@@ -59,12 +71,18 @@ def streaming_emp_enrich(spark: SparkSession, data_dir: str, output: str | None
 
 
 def streaming_page_views_hourly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+
+    """Page views per page and event hour, hits over two hours late left out."""
     output = output or new_run_dir(spark, "stream_page_hours")
     page_views_hourly_stream(line_stream(spark, data_dir, "hit_log"), output).awaitTermination()
     return current_page_views_hourly(spark, output)
 
 
 def streaming_heavy_phone_hours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+
+    """Phone-hours whose on-time traffic reached one megabyte."""
     output = output or new_run_dir(spark, "stream_heavy_hours")
     heavy_phone_hours_stream(line_stream(spark, data_dir, "access_log"), output).awaitTermination()
     return current_heavy_phone_hours(spark, output)

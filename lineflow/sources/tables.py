@@ -17,6 +17,9 @@ LINE_TABLES = ("access_log", "hit_log", "text_lines", "emp_lines", "dept_lines")
 
 
 def table_path(data_dir: str, name: str) -> str:
+
+
+    """Where table ``name`` lives under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -67,6 +67,9 @@ def word_count_stream(stream: DataFrame, output: str, available_now: bool = True
 
 
 def current_word_counts(spark: SparkSession, output: str) -> DataFrame:
+
+
+    """``word, n`` from all batches processed so far."""
     parts = read_partials(spark, f"{output}/partials", "word string, n long")
     return parts.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 
@@ -90,6 +93,9 @@ def land_lines_stream(stream: DataFrame, output: str, available_now: bool = True
 
 
 def landed_lines(spark: SparkSession, output: str) -> DataFrame:
+
+
+    """The landing table: one row per line_id."""
     return spark.read.parquet(f"{output}/landed")
 
 
@@ -114,6 +120,9 @@ def emp_enrich_stream(
 
 
 def enriched_employees(spark: SparkSession, output: str) -> DataFrame:
+
+
+    """Enriched employee rows from all batches processed so far."""
     schema = "emp_line_id long, emp_no string, emp_name string, salary string, dept_no int, dept_name string"
     return read_partials(spark, f"{output}/enriched", schema).drop("batch_id")
 
@@ -155,6 +164,9 @@ def page_views_hourly_stream(stream: DataFrame, output: str, available_now: bool
 
 
 def current_page_views_hourly(spark: SparkSession, output: str, upto_batch: int | None = None) -> DataFrame:
+
+
+    """``page, hour, views`` summed over the batches processed so far."""
     parts = read_partials(spark, f"{output}/partials", "page string, hour timestamp, views long")
     if upto_batch is not None:
         parts = parts.where(F.col("batch_id") <= upto_batch)
@@ -199,6 +211,9 @@ def heavy_phone_hours_stream(stream: DataFrame, output: str, available_now: bool
 
 
 def current_heavy_phone_hours(spark: SparkSession, output: str) -> DataFrame:
+
+
+    """``phone, hour, total, lines`` of phone-hours at or over the alert threshold."""
     parts = read_partials(spark, f"{output}/partials", "phone string, hour timestamp, total long, lines long")
     sums = parts.groupBy("phone", "hour").agg(
         F.sum("total").cast("bigint").alias("total"), F.sum("lines").cast("bigint").alias("lines")

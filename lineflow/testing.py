@@ -29,6 +29,9 @@ def _key(row):
 
 
 def values_equal(a, b, rel: float = 1e-9, abs_tol: float = 1e-12) -> bool:
+
+
+    """Whether two normalised values match (floats within ``rel``, decimals exactly)."""
     (ka, va), (kb, vb) = a, b
     if ka == "f" or kb == "f":
         if va is None or vb is None:
