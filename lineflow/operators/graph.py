@@ -72,53 +72,64 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
-    check_every: int = 5,
-    max_iter: int = 500,
+    rel_tol: float = 1e-5,
+    check_every: int = 10,
+    max_iter: int = 2000,
 ) -> DataFrame:
     """``node, rank`` for a weighted directed graph (``src``, ``dst``, ``w``).
 
-    r(p) = (1 - d)/n + d * (sum over q->p of r(q) w(q,p)/W(q) + (sum over dangling q of
-    r(q))/n). Iterates until the largest relative change between checks is below ``tol``.
-    The dangling mass enters each step as a scalar subquery, so a step is a single lazy
-    plan; every ``check_every`` steps the ranks are checkpointed and the change is
-    measured.
+    The ranks are the unique r with r(p) = (1 - d)/n + d * (sum over q->p of r(q)
+    w(q,p)/W(q) + (sum over dangling q of r(q))/n) and ranks summing to 1. Because dangling
+    mass is spread the same way as the teleport term, r is x / sum(x) for the solution x of
+    the linear system x = (1 - d)/n + d * M x, where M holds only the real out-links. That
+    system needs no global sum per step: each step is one join and one aggregation over
+    the previous vector, and a single scalar subquery normalises at the end.
+
+    The step is a contraction with factor ``d`` in L1. The vector is checkpointed every
+    ``check_every`` steps (bounding lineage and plan size), and iteration stops when the
+    distance between consecutive checkpoints proves, through the contraction and the
+    normalisation, that every rank is within ``rel_tol`` relative error.
     """
     e = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("w_out"))
     norm = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).checkpoint()
-    nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    nodes = nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")
-    ).checkpoint()
+    nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct().checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
-    prev = ranks
     base = (1.0 - damping) / n
+    # x(p) >= base and sum(x) >= 1 - d, so an L1 error eps in x moves any normalised rank
+    # by at most eps * (n + 1) / (1 - d) relative. Between two checkpoints k steps apart,
+    # eps <= d^k / (1 - d^k) * (their L1 distance), which sets the stopping distance.
+    shrink = damping ** check_every
+    stop_change = rel_tol * (1.0 - damping) / (n + 1) * (1.0 - shrink) / shrink
+    # Nodes without in-links keep x = base; every step only recomputes the others and
+    # appends these constant rows, so a step is one join and one aggregation.
+    fixed = nodes.join(e.select(F.col("dst").alias("node")), "node", "left_anti").select(
+        "node", F.lit(base).alias("x")
+    ).checkpoint()
+    x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
+    saved = x
     for i in range(1, max_iter + 1):
-        # Rank held by pages without out-links, spread evenly: a scalar subquery.
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = (
-            norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            norm.join(x.select(F.col("node").alias("src"), "x"), "src")
             .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        )
-        ranks = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node",
-            "has_out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
+            .agg(F.sum(F.col("x") * F.col("p")).alias("c"))
         )
+        x = contrib.select(
+            F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("c")).alias("x")
+        ).unionByName(fixed)
         if i % check_every == 0:
-            ranks = ranks.checkpoint()
+            x = x.checkpoint()
             change = (
-                ranks.join(prev.select("node", F.col("rank").alias("old")), "node")
-                .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d"))
+                x.join(saved.select("node", F.col("x").alias("old")), "node")
+                .agg(F.sum(F.abs(F.col("x") - F.col("old"))).alias("d"))
                 .first()["d"]
             )
-            prev = ranks
-            if change is not None and change < tol:
+            saved = x
+            if change is not None and change <= stop_change:
                 break
-    return ranks.select("node", "rank")
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
+    total = x.agg(F.sum("x")).scalar()
+    return x.select("node", (F.col("x") / total).alias("rank"))
