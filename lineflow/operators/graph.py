@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineflow.session import checkpoint_root
+
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """Both directions of every edge, self-loops removed, duplicates removed."""
@@ -44,6 +46,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     ``edges`` has string columns ``src`` and ``dst``. Nodes that only appear in self-loops
     are their own component.
     """
+    checkpoint_root(edges.sparkSession)
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     current = _undirected(edges).checkpoint()
     for _ in range(max_rounds):
@@ -90,6 +93,7 @@ def pagerank(
     distance between consecutive checkpoints proves, through the contraction and the
     normalisation, that every rank is within ``rel_tol`` relative error.
     """
+    checkpoint_root(edges.sparkSession)
     e = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("w_out"))
     norm = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).checkpoint()

@@ -8,25 +8,34 @@ temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder configured for checkpoints; raises if the session has none."""
+    """The shared folder for checkpoints and job work, from the session's settings.
+
+    Reads ``spark.checkpoint.dir`` or the SparkContext checkpoint directory. When neither
+    is set and the master is local (every executor is a thread of this machine), a fresh
+    temporary folder is made and registered; on a cluster an unset folder is an error,
+    because a machine-local folder would not be visible to other executors.
+    """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc._jsc.sc().getCheckpointDir()
+    if not root and current.isDefined():
+        root = current.get()
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
-    if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (a shared folder every executor can reach) "
-            "before running jobs that keep state or write intermediate tables"
-        )
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (a shared folder every executor can reach) "
+                "before running jobs that keep state or write intermediate tables"
+            )
+        root = tempfile.mkdtemp(prefix="lineflow-")
+    if not current.isDefined():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
