@@ -69,16 +69,30 @@ def write_partitioned_text(
     mode: str = "errorifexists",
     order_by: Sequence[Column | str] = (),
     inputs: Iterable[str] = (),
+    layout: str = "folders",
+    buckets: int | None = None,
 ) -> None:
-    """One ``bucket=<n>`` sub-folder per bucket value, each ordered by ``order_by``.
+    """Write each bucket's rows ordered by ``order_by``.
 
-    A bucket without rows gets no folder. Rows are range-sorted by (bucket, order_by), so
-    several tasks may write one bucket, each a sorted run, and the part files of a bucket
-    follow each other in order.
+    ``layout="folders"`` (the default) gives one ``bucket=<n>`` sub-folder per bucket
+    value; rows are range-sorted by (bucket, order_by), so several tasks may write one
+    bucket, each a sorted run, and the part files of a bucket follow each other in order.
+    ``layout="numbered"`` gives one part file per bucket number ``0 .. buckets - 1``
+    (``part-00000`` holds bucket 0), routed exactly with ``repartitionById``; each bucket is
+    then written by a single task, so use it only where buckets are of bounded size. In
+    both layouts a bucket without rows gets no output.
     """
     if mode not in _MODES:
         raise ValueError(f"mode must be one of {_MODES}")
     check_output_path(path, inputs)
+    if layout == "numbered":
+        if buckets is None:
+            raise ValueError("layout='numbered' needs the number of buckets")
+        routed = df.repartitionById(buckets, F.col(bucket)).sortWithinPartitions(*order_by)
+        routed.select(format_record(columns, sep).alias("value")).write.mode(mode).text(path)
+        return
+    if layout != "folders":
+        raise ValueError("layout must be 'folders' or 'numbered'")
     ordered = df.orderBy(F.col(bucket), *order_by)
     (
         ordered.select(format_record(columns, sep).alias("value"), F.col(bucket))

@@ -28,6 +28,7 @@ def test_text_lines_handle_line_endings_and_gzip(spark, scratch):
 
 
 def test_invalid_utf8_is_repaired_to_one_key(spark, scratch):
+    # Deliberately corrupted bytes, made up for the test.
     _write(f"{scratch}/bad/x.txt", b"a\xffb\na\xfeb\n")
     rows = read_text_lines(spark, f"{scratch}/bad").select("line").distinct().collect()
     assert len(rows) == 1
@@ -74,3 +75,16 @@ def test_output_path_checks(spark, scratch):
     write_delimited(df.where(F.col("n") == 1), f"{scratch}/o", ["k", "n"], mode="overwrite")
     text = spark.read.text(f"{scratch}/o").collect()
     assert [r.value for r in text] == ["a\t1"]
+
+
+def test_numbered_bucket_files(spark, scratch):
+    from lineflow.sinks import write_partitioned_text
+
+    df = spark.createDataFrame([("b", 2, 0), ("a", 1, 0), ("z", 9, 2), ("y", 8, 2)], "k string, n int, bucket int")
+    write_partitioned_text(df, f"{scratch}/num", "bucket", ["k", "n"], order_by=["k"], layout="numbered", buckets=3)
+    files = sorted(f for f in os.listdir(f"{scratch}/num") if f.startswith("part-"))
+    contents = {}
+    for f in files:
+        with open(f"{scratch}/num/{f}", encoding="utf-8") as fh:
+            contents[f.split("-")[1]] = fh.read().splitlines()
+    assert contents == {"00000": ["a\t1", "b\t2"], "00002": ["y\t8", "z\t9"]}
