@@ -7,6 +7,8 @@ require all 11 fields (``access_log_parse_validate``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from lineflow.operators.records import (
     access_network,
     good,
     parse_access,
+    parse_traffic,
     quarantine,
 )
 from lineflow.operators.routing import bucket_by_prefix
@@ -29,7 +32,7 @@ from lineflow.plans.sqlparts import good_traffic_cte as _good_traffic_cte
 from lineflow.plans.sqlparts import typed_access_cte as _typed_access_cte
 from lineflow.sources.tables import distinct_lines, line_table, table_path
 from lineflow.session import new_run_dir
-from lineflow.sinks import write_delimited, write_partitioned_text, write_table
+from lineflow.sinks import upsert_partitions, write_delimited, write_partitioned_text, write_table
 
 
 def traffic_by_phone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +81,42 @@ def traffic_by_phone_bucketed_job(
     return result
 
 
+def folder_day(file: str = "file"):
+    """The ``YYYY-MM-DD`` folder date in a source file path, as a date."""
+    return F.to_date(F.regexp_extract(F.col(file), r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd")
+
+
+def daily_phone_traffic(lines: DataFrame) -> DataFrame:
+    """Per phone and folder day of a batch of access-log lines: up, down, total, lines."""
+    parsed = parse_traffic(lines)
+    rows = distinct_lines(
+        good(parsed.select("line_id", "phone", "up", "down", folder_day().alias("day"), "reason"))
+        .drop("reason")
+    )
+    return traffic_totals(rows, ["phone", "day"], lines=True).select(
+        "phone", "day", "up", "down", "total", "lines"
+    )
+
+
+def merge_daily_traffic(lines: DataFrame, target: str, staging: str) -> None:
+    """Merge a batch of access-log lines (one or more folder days) into ``target``."""
+    upsert_partitions(daily_phone_traffic(lines), target, ["phone", "day"], "day", staging)
+
+
+def traffic_daily_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the access log's per-phone daily traffic into a running table and return it.
+
+    The whole table is merged as one batch; merging any day's lines again replaces that
+    day's rows with the same values. Bad lines go to ``quarantine``.
+    """
+    output = output or new_run_dir(spark, "traffic_daily")
+    lines = line_table(spark, data_dir, "access_log")
+    merge_daily_traffic(lines, f"{output}/table", f"{output}/staging-{uuid.uuid4().hex[:12]}")
+    write_table(quarantine(parse_traffic(lines)), f"{output}/quarantine", mode="overwrite",
+                inputs=[table_path(data_dir, "access_log")])
+    return spark.read.parquet(f"{output}/table").select("phone", "day", "up", "down", "total", "lines")
+
+
 def access_log_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
@@ -466,5 +505,12 @@ d AS (SELECT ingest_ts::DATE AS day,
 SELECT day, count(*) AS lines, count(*) FILTER (WHERE delay > 7200) AS late_2h,
        count(*) FILTER (WHERE delay > 86400) AS late_1d, max(delay) AS max_delay_s FROM d GROUP BY day"""
 
+TRAFFIC_DAILY_UPSERT_SQL = f"""WITH {_good_traffic_cte()},
+d AS (SELECT g.*, strptime(regexp_extract(l.file, '(^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 2), '%Y-%m-%d')::DATE AS day
+      FROM g JOIN (SELECT DISTINCT line_id, file FROM access_log) l USING (line_id))
+SELECT phone, day, sum(up)::BIGINT AS up, sum(down)::BIGINT AS down, (sum(up) + sum(down))::BIGINT AS total,
+       count(*) AS lines
+FROM d GROUP BY phone, day"""
+
 ACCESS_LOG_DAILY_TABLES_SQL = f"""WITH {_typed_access_cte()}
 SELECT line_id, event_ts::DATE AS day, event_ts, phone, up, down, status FROM a"""

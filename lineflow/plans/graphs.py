@@ -9,6 +9,8 @@ from lineflow.operators.graph import connected_components, pagerank
 from lineflow.operators.records import access_mac, good
 from lineflow.plans.hits import referrer_transitions
 from lineflow.plans.inputs import hits_parsed, typed_access
+from lineflow.plans.sqlparts import hits_cte as _hits_cte
+from lineflow.plans.sqlparts import typed_access_cte as _typed_access_cte
 from lineflow.session import checkpoint_root
 
 # Pages left out of the visitor graph: the home page and the empty path are viewed by
@@ -65,3 +67,27 @@ def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("from_page").alias("src"), F.col("to_page").alias("dst"), F.col("hits").alias("w")
     )
     return pagerank(edges).select(F.col("node").alias("page"), "rank")
+
+
+# --- reference SQL (DuckDB over the line tables), compared with the queries in tests ---
+# Components as the smallest node reachable, by a recursive reachability closure; fine at
+# test scale, where components hold a few thousand nodes.
+
+PHONE_HOTSPOT_COMPONENTS_SQL = f"""WITH RECURSIVE {_typed_access_cte()},
+e0 AS (SELECT DISTINCT '0' || phone AS a, '1' || upper(split_part(access_point, ':', 1)) AS b FROM a),
+e AS (SELECT a AS s, b AS d FROM e0 UNION SELECT b, a FROM e0),
+nodes AS (SELECT DISTINCT s AS n FROM e),
+reach(n, r) AS (SELECT n, n FROM nodes UNION SELECT reach.n, e.d FROM reach JOIN e ON reach.r = e.s),
+comp AS (SELECT n, min(r) AS c FROM reach GROUP BY n)
+SELECT substr(p.n, 2) AS phone, substr(p.c, 2) AS component,
+       count(*) FILTER (WHERE left(m.n, 1) = '0') AS phones, count(*) FILTER (WHERE left(m.n, 1) = '1') AS macs
+FROM comp p JOIN comp m ON p.c = m.c WHERE left(p.n, 1) = '0' GROUP BY p.n, p.c"""
+
+VISITOR_PAGE_COMPONENTS_SQL = f"""WITH RECURSIVE {_hits_cte()},
+e0 AS (SELECT DISTINCT '0' || visitor AS a, '1' || page AS b FROM h WHERE n >= 2 AND page NOT IN ('/index.html', '')),
+e AS (SELECT a AS s, b AS d FROM e0 UNION SELECT b, a FROM e0),
+nodes AS (SELECT DISTINCT s AS n FROM e),
+reach(n, r) AS (SELECT n, n FROM nodes UNION SELECT reach.n, e.d FROM reach JOIN e ON reach.r = e.s),
+comp AS (SELECT n, min(r) AS c FROM reach GROUP BY n)
+SELECT substr(p.n, 2) AS visitor, substr(p.c, 2) AS component, count(*) AS visitors
+FROM comp p JOIN comp m ON p.c = m.c AND left(m.n, 1) = '0' WHERE left(p.n, 1) = '0' GROUP BY p.n, p.c"""

@@ -26,3 +26,41 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+
+
+def upsert_partitions(
+    batch: DataFrame,
+    target: str,
+    keys: Sequence[str],
+    partition: str,
+    staging: str,
+) -> None:
+    """Merge ``batch`` into the Parquet table ``target`` by ``keys``.
+
+    Rows whose key is in the batch are replaced, new keys are inserted, and other rows
+    stay. ``partition`` must be one of the keys; only partitions the batch touches are
+    rewritten. The merged partitions are first written to ``staging`` (a new, unused
+    folder), because Spark cannot overwrite a table while reading it, then swapped in with
+    dynamic partition overwrite. Merging the same batch again leaves the table unchanged.
+    """
+    spark = batch.sparkSession
+    try:
+        old = spark.read.parquet(target)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        old = None
+    merged = batch
+    if old is not None:
+        touched = batch.select(partition).distinct()
+        kept = old.join(touched, partition, "left_semi").join(batch.select(*keys), list(keys), "left_anti")
+        merged = batch.unionByName(kept.select(*batch.columns))
+    merged.write.mode("errorifexists").partitionBy(partition).parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .select(*batch.columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition)
+        .parquet(target)
+    )

@@ -127,3 +127,20 @@ def test_select_fields_by_position(spark):
         (1, "a", "c", "b"), (3, "p", "q", "q")]
     assert [r.line_id for r in quarantine(sel).collect()] == [2]
     assert [r.line_id for r in filter_field_count(df, 3).collect()] == [1]
+
+
+def test_daily_upsert_is_order_free_and_idempotent(spark, data_root, scratch):
+    import random
+
+    lines = spark.read.parquet(f"{data_root}/odd/access_log.parquet")
+    days = sorted(r.d for r in lines.select(access.folder_day().alias("d")).distinct().collect())
+    rng = random.Random(5)
+    order = days[:]
+    rng.shuffle(order)
+    target = f"{scratch}/target"
+    for i, day in enumerate(order + [order[0], order[-1]]):
+        batch = lines.where(access.folder_day() == F.lit(day))
+        access.merge_daily_traffic(batch, target, f"{scratch}/staging-{i}")
+    got = sorted(map(tuple, spark.read.parquet(target).select("phone", "day", "up", "down", "total", "lines").collect()))
+    once = sorted(map(tuple, access.traffic_daily_upsert(spark, f"{data_root}/odd", f"{scratch}/once").collect()))
+    assert got == once and len(got) > 0
