@@ -101,7 +101,9 @@ def hits_by_day_tables(spark: SparkSession, data_dir: str, output: str | None =
     rows = hit_log_typed(spark, data_dir).select(
         "line_id", utc_date("event_ts").alias("day"), "visitor", "page", "event_ts"
     )
-    write_table(rows.repartition("day", "line_id"), f"{output}/table", mode="overwrite",
+    # Range partitioning keeps each task to one or two days (few files per day) and splits
+    # a large day across many tasks.
+    write_table(rows.repartitionByRange("day", "line_id"), f"{output}/table", mode="overwrite",
                 partition_by=["day"], inputs=inputs)
     return spark.read.parquet(f"{output}/table").select("line_id", "day", "visitor", "page", "event_ts")
 

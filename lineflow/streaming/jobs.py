@@ -156,8 +156,11 @@ def page_views_hourly_stream(stream: DataFrame, output: str, available_now: bool
         t0 = progress.where(F.col("batch_id") < batch_id).agg(F.max("max_ingest")).scalar()
         t1 = progress.where(F.col("batch_id") <= batch_id).agg(F.max("max_ingest")).scalar()
         closes = F.col("hour") + F.expr(f"INTERVAL {3600 + LATE_LIMIT_SECONDS} SECONDS")
-        totals = current_page_views_hourly(spark, output, upto_batch=batch_id)
-        finished = totals.where((closes <= t1) & (t0.isNull() | (closes > t0))).select("page", "hour", "views")
+        # Only hours closing in (t0, t1] are read; the hour filter reaches the Parquet scan,
+        # so files of long-finished batches are skipped by their statistics.
+        parts = read_partials(spark, f"{output}/partials", "page string, hour timestamp, views long")
+        window = parts.where((F.col("batch_id") <= batch_id) & (closes <= t1) & (t0.isNull() | (closes > t0)))
+        finished = window.groupBy("page", "hour").agg(F.sum("views").cast("bigint").alias("views"))
         write_batch_partition(finished, f"{output}/finished", batch_id)
 
     return run_deduplicated(stream, f"{output}/checkpoint", handle, available_now)
@@ -198,7 +201,12 @@ def heavy_phone_hours_stream(stream: DataFrame, output: str, available_now: bool
         write_batch_partition(partial, f"{output}/partials", batch_id)
         parts = read_partials(spark, f"{output}/partials", "phone string, hour timestamp, total long, lines long")
         touched = parts.where(F.col("batch_id") == batch_id).select("phone", "hour")
-        hist = parts.where(F.col("batch_id") <= batch_id).join(touched, ["phone", "hour"], "left_semi")
+        # Counted lines are at most two hours late, so this batch only touches recent
+        # hours; filtering on the earliest of them lets the scan skip old batch files.
+        earliest = touched.agg(F.min("hour")).scalar()
+        hist = parts.where((F.col("batch_id") <= batch_id) & (F.col("hour") >= earliest)).join(
+            touched, ["phone", "hour"], "left_semi"
+        )
         sums = hist.groupBy("phone", "hour").agg(
             F.sum(F.when(F.col("batch_id") < batch_id, F.col("total")).otherwise(0)).alias("before"),
             F.sum("total").alias("total"),
