@@ -25,14 +25,14 @@ from lineflow.operators.records import (
 )
 from lineflow.operators.routing import bucket_by_prefix
 from lineflow.operators.windows import chunked_running_sum, rank_desc_within
-from lineflow.plans.inputs import good_traffic, traffic_parsed, typed_access
+from lineflow.plans.inputs import good_traffic, stage_parsed, traffic_parsed, typed_access
 from lineflow.plans.sqlparts import bucket as _bucket
 from lineflow.plans.sqlparts import fields as _fields
 from lineflow.plans.sqlparts import good_traffic_cte as _good_traffic_cte
 from lineflow.plans.sqlparts import typed_access_cte as _typed_access_cte
 from lineflow.sources.tables import distinct_lines, line_table, table_path
 from lineflow.session import new_run_dir
-from lineflow.sinks import upsert_partitions, write_delimited, write_partitioned_text, write_table
+from lineflow.sinks import check_output_path, upsert_partitions, write_delimited, write_partitioned_text, write_table
 
 
 def traffic_by_phone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +58,14 @@ def traffic_by_phone_job(spark: SparkSession, data_dir: str, output: str | None
     """
     output = output or new_run_dir(spark, "traffic_by_phone")
     inputs = [table_path(data_dir, "access_log")]
-    write_table(traffic_by_phone(spark, data_dir), f"{output}/table", inputs=inputs)
+    check_output_path(output, inputs)
+    parsed = stage_parsed(traffic_parsed(spark, data_dir), ["phone", "up", "down"], f"{output}/parsed")
+    rows = distinct_lines(good(parsed).select("line_id", "phone", "up", "down"))
+    write_table(traffic_totals(rows, "phone"), f"{output}/table", inputs=inputs)
     result = spark.read.parquet(f"{output}/table")
     write_delimited(result, f"{output}/lines", ["phone", "up", "down", "total"], sep=",",
                     order_by=["phone"], inputs=inputs)
-    write_table(traffic_quarantine(spark, data_dir), f"{output}/quarantine", inputs=inputs)
+    write_table(quarantine(parsed), f"{output}/quarantine", inputs=inputs)
     return result
 
 
@@ -73,11 +76,15 @@ def traffic_by_phone_bucketed_job(
     empty bucket; fail if ``output`` exists."""
     output = output or new_run_dir(spark, "traffic_by_phone_bucketed")
     inputs = [table_path(data_dir, "access_log")]
-    write_table(traffic_by_phone_bucketed(spark, data_dir), f"{output}/table", inputs=inputs)
+    check_output_path(output, inputs)
+    parsed = stage_parsed(traffic_parsed(spark, data_dir), ["phone", "up", "down"], f"{output}/parsed")
+    rows = distinct_lines(good(parsed).select("line_id", "phone", "up", "down"))
+    totals = traffic_totals(rows, "phone").withColumn("bucket", bucket_by_prefix("phone"))
+    write_table(totals, f"{output}/table", inputs=inputs)
     result = spark.read.parquet(f"{output}/table")
     write_partitioned_text(result, f"{output}/lines", "bucket", ["phone", "up", "down", "total"],
                            sep=",", order_by=["phone"], inputs=inputs)
-    write_table(traffic_quarantine(spark, data_dir), f"{output}/quarantine", inputs=inputs)
+    write_table(quarantine(parsed), f"{output}/quarantine", inputs=inputs)
     return result
 
 
@@ -135,8 +142,10 @@ def access_log_parse_validate(
     """Write the typed table and the quarantine (``field_count`` / ``bad_integer``)."""
     output = output or new_run_dir(spark, "access_log_typed")
     inputs = [table_path(data_dir, "access_log")]
-    write_table(access_log_typed(spark, data_dir), f"{output}/table", inputs=inputs)
-    write_table(quarantine(access_log_parsed(spark, data_dir)), f"{output}/quarantine", inputs=inputs)
+    check_output_path(output, inputs)
+    parsed = stage_parsed(access_log_parsed(spark, data_dir), ACCESS_COLUMNS, f"{output}/parsed")
+    write_table(distinct_lines(good(parsed).select(*ACCESS_COLUMNS)), f"{output}/table", inputs=inputs)
+    write_table(quarantine(parsed), f"{output}/quarantine", inputs=inputs)
     return spark.read.parquet(f"{output}/table")
 
 

@@ -6,15 +6,17 @@ Pages are compared exactly as written (case, spaces, query text), so ``/index.ht
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineflow.functions import fold_case, utc_date, utc_hour
 from lineflow.operators.records import HIT_COLUMNS, good, quarantine
 from lineflow.operators.windows import chunked_sessions
-from lineflow.plans.inputs import good_hits, hits_parsed, timed_hits
+from lineflow.plans.inputs import good_hits, hits_parsed, stage_parsed, timed_hits
 from lineflow.session import new_run_dir
-from lineflow.sinks import write_delimited, write_table
+from lineflow.sinks import check_output_path, write_delimited, write_table
 from lineflow.sources.tables import distinct_lines, line_table, table_path
 from lineflow.plans.sqlparts import hits_cte as _hits_cte
 from lineflow.plans.sqlparts import fields as _fields
@@ -37,10 +39,13 @@ def page_views_by_page_job(spark: SparkSession, data_dir: str, output: str | Non
     """Write ``page TAB views`` lines ordered by page; fail if ``output`` exists."""
     output = output or new_run_dir(spark, "page_views_by_page")
     inputs = [table_path(data_dir, "hit_log")]
-    write_table(page_views_by_page(spark, data_dir), f"{output}/table", inputs=inputs)
+    check_output_path(output, inputs)
+    parsed = stage_parsed(hits_parsed(spark, data_dir), ["page"], f"{output}/parsed")
+    pages = distinct_lines(good(parsed).select("line_id", "page"))
+    write_table(pages.groupBy("page").agg(F.count(F.lit(1)).alias("views")), f"{output}/table", inputs=inputs)
     result = spark.read.parquet(f"{output}/table")
     write_delimited(result, f"{output}/lines", ["page", "views"], order_by=["page"], inputs=inputs)
-    write_table(hit_quarantine(spark, data_dir), f"{output}/quarantine", inputs=inputs)
+    write_table(quarantine(parsed), f"{output}/quarantine", inputs=inputs)
     return result
 
 
@@ -70,10 +75,13 @@ def hit_log_trim_job(spark: SparkSession, data_dir: str, output: str | None = No
     refuse an output inside the input."""
     output = output or new_run_dir(spark, "hit_log_trim")
     inputs = [table_path(data_dir, "hit_log")]
-    write_table(hit_log_trim(spark, data_dir), f"{output}/table", mode="overwrite", inputs=inputs)
+    check_output_path(output, inputs)
+    parsed = stage_parsed(hits_parsed(spark, data_dir), ["visitor", "page"], f"{output}/parsed-{uuid.uuid4().hex[:12]}")
+    write_table(distinct_lines(good(parsed).select("line_id", "visitor", "page")), f"{output}/table",
+                mode="overwrite", inputs=inputs)
     result = spark.read.parquet(f"{output}/table")
     write_delimited(result, f"{output}/lines", ["visitor", "page"], mode="overwrite", inputs=inputs)
-    write_table(hit_quarantine(spark, data_dir), f"{output}/quarantine", mode="overwrite", inputs=inputs)
+    write_table(quarantine(parsed), f"{output}/quarantine", mode="overwrite", inputs=inputs)
     return result
 
 
@@ -86,8 +94,10 @@ def hit_log_parse_validate(spark: SparkSession, data_dir: str, output: str | Non
     """Write the typed hits table and the quarantine of lines without a page field."""
     output = output or new_run_dir(spark, "hit_log_typed")
     inputs = [table_path(data_dir, "hit_log")]
-    write_table(hit_log_typed(spark, data_dir), f"{output}/table", inputs=inputs)
-    write_table(hit_quarantine(spark, data_dir), f"{output}/quarantine", inputs=inputs)
+    check_output_path(output, inputs)
+    parsed = stage_parsed(hits_parsed(spark, data_dir), HIT_COLUMNS, f"{output}/parsed")
+    write_table(distinct_lines(good(parsed).select(*HIT_COLUMNS)), f"{output}/table", inputs=inputs)
+    write_table(quarantine(parsed), f"{output}/quarantine", inputs=inputs)
     return spark.read.parquet(f"{output}/table")
 
 

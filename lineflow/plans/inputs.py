@@ -54,3 +54,17 @@ def timed_hits(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Da
     p = hits_parsed(spark, data_dir).where((F.col("n") >= 3) & F.col("event_ts").isNotNull())
     cols = ["line_id", *[c for c in columns if c != "line_id"]]
     return distinct_lines(p.select(*cols))
+
+
+def stage_parsed(parsed: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
+    """Write a parse once and read it back: ``columns``, ``reason`` and, for bad rows only,
+    the raw ``line``.
+
+    Jobs that produce both a result and a quarantine read this narrow table twice instead
+    of scanning and parsing the raw lines twice; being a written table, it also cuts the
+    lineage, so a lost executor does not send the job back to the raw input.
+    """
+    cols = ["line_id", *[c for c in columns if c != "line_id"]]
+    bad_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    parsed.select(*cols, "reason", bad_line).write.mode("errorifexists").parquet(path)
+    return parsed.sparkSession.read.parquet(path)
