@@ -239,12 +239,20 @@ def hourly_traffic_change(spark: SparkSession, data_dir: str) -> DataFrame:
     rather than a global ``lag``, so no single task sees the whole series.
     """
     hourly = traffic_hourly(spark, data_dir).select("hour", "total")
-    span = hourly.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    hours = span.select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"), "lo"
+    bounds = hourly.agg(
+        (F.min(F.unix_seconds("hour")) / 3600).cast("bigint").alias("lo"),
+        (F.max(F.unix_seconds("hour")) / 3600).cast("bigint").alias("hi"),
+    ).first()
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], "hour timestamp, total bigint, prev_total bigint, change bigint")
+    # The hour range is generated by a distributed ``range`` (two numbers pass through the
+    # driver), so even a span of millions of hours is spread over many tasks.
+    hours = spark.range(bounds["lo"], bounds["hi"] + 1).select(
+        F.timestamp_seconds(F.col("id") * 3600).alias("hour"), F.lit(bounds["lo"]).alias("lo_h")
     )
     filled = hours.join(hourly, "hour", "left").select(
-        "hour", "lo", F.coalesce("total", F.lit(0)).cast("bigint").alias("total")
+        "hour", F.timestamp_seconds(F.col("lo_h") * 3600).alias("lo"),
+        F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
     )
     prev = filled.select(
         (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), F.col("total").alias("prev_total")
