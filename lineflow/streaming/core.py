@@ -74,3 +74,55 @@ def run_deduplicated(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def _latest_snapshot(spark: SparkSession, output: str, upto_batch: int | None) -> int | None:
+    try:
+        snaps = spark.read.parquet(f"{output}/snapshots").select("upto").distinct()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+    if upto_batch is not None:
+        snaps = snaps.where(F.col("upto") <= upto_batch)
+    return snaps.agg(F.max("upto")).first()[0]
+
+
+def current_sums(
+    spark: SparkSession,
+    output: str,
+    keys: list[str],
+    sums: list[str],
+    schema: str,
+    upto_batch: int | None = None,
+) -> DataFrame:
+    """Per ``keys``, the ``sums`` over all batches up to ``upto_batch`` (all if None).
+
+    Reads the latest compacted snapshot at or below ``upto_batch`` plus the partial
+    batches after it, so the work does not grow with the number of batches processed.
+    """
+    latest = _latest_snapshot(spark, output, upto_batch)
+    parts = read_partials(spark, f"{output}/partials", schema)
+    if upto_batch is not None:
+        parts = parts.where(F.col("batch_id") <= upto_batch)
+    if latest is not None:
+        parts = parts.where(F.col("batch_id") > latest)
+        snap = spark.read.parquet(f"{output}/snapshots").where(F.col("upto") == latest)
+        parts = parts.select(*keys, *sums).unionByName(snap.select(*keys, *sums))
+    return parts.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+
+
+def compact(spark: SparkSession, output: str, keys: list[str], sums: list[str], schema: str, upto_batch: int) -> None:
+    """Fold every batch up to ``upto_batch`` into snapshot ``upto=<upto_batch>``.
+
+    Rewriting the same snapshot (a replayed batch) gives the same rows, so compaction is
+    idempotent like the batch writes.
+    """
+    folded = current_sums(spark, output, keys, sums, schema, upto_batch)
+    (
+        folded.withColumn("upto", F.lit(upto_batch).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("upto")
+        .parquet(f"{output}/snapshots")
+    )

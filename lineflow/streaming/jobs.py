@@ -17,10 +17,23 @@ from lineflow.functions import utc_hour
 from lineflow.operators.aggregates import tokens
 from lineflow.operators.joins import join_lookup
 from lineflow.operators.records import good, parse_access, parse_emp_keyed, parse_hits, parse_traffic, quarantine
-from lineflow.streaming.core import read_partials, run_deduplicated, write_batch_partition
+from lineflow.streaming.core import compact, current_sums, read_partials, run_deduplicated, write_batch_partition
 
 LATE_LIMIT_SECONDS = 2 * 3600
 HEAVY_HOUR_BYTES = 1_000_000
+# Every this many batches the partials are folded into a snapshot, which bounds what a
+# batch or a reader has to scan.
+COMPACT_EVERY = 20
+
+TRAFFIC_PARTIALS = "phone string, up long, down long, lines long"
+WORD_PARTIALS = "word string, n long"
+PAGE_HOUR_PARTIALS = "page string, hour timestamp, views long"
+PHONE_HOUR_PARTIALS = "phone string, hour timestamp, total long, lines long"
+
+
+def _maybe_compact(spark, output, keys, sums, schema, batch_id):
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        compact(spark, output, keys, sums, schema, batch_id)
 
 
 def _quarantine_rows(parsed: DataFrame) -> DataFrame:
@@ -40,16 +53,14 @@ def traffic_by_phone_stream(stream: DataFrame, output: str, available_now: bool
             F.sum("up").alias("up"), F.sum("down").alias("down"), F.count(F.lit(1)).alias("lines")
         )
         write_batch_partition(partial, f"{output}/partials", batch_id)
+        _maybe_compact(batch.sparkSession, output, ["phone"], ["up", "down", "lines"], TRAFFIC_PARTIALS, batch_id)
 
     return run_deduplicated(stream, f"{output}/checkpoint", handle, available_now)
 
 
 def current_traffic_by_phone(spark: SparkSession, output: str) -> DataFrame:
     """``phone, up, down, total, lines`` from all batches processed so far."""
-    parts = read_partials(spark, f"{output}/partials", "phone string, up long, down long, lines long")
-    out = parts.groupBy("phone").agg(
-        F.sum("up").alias("up"), F.sum("down").alias("down"), F.sum("lines").cast("bigint").alias("lines")
-    )
+    out = current_sums(spark, output, ["phone"], ["up", "down", "lines"], TRAFFIC_PARTIALS)
     return out.select("phone", "up", "down", (F.col("up") + F.col("down")).alias("total"), "lines")
 
 
@@ -62,6 +73,7 @@ def word_count_stream(stream: DataFrame, output: str, available_now: bool = True
     def handle(batch: DataFrame, batch_id: int) -> None:
         partial = tokens(batch, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
         write_batch_partition(partial, f"{output}/partials", batch_id)
+        _maybe_compact(batch.sparkSession, output, ["word"], ["n"], WORD_PARTIALS, batch_id)
 
     return run_deduplicated(stream, f"{output}/checkpoint", handle, available_now)
 
@@ -70,8 +82,7 @@ def current_word_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
     """``word, n`` from all batches processed so far."""
-    parts = read_partials(spark, f"{output}/partials", "word string, n long")
-    return parts.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
+    return current_sums(spark, output, ["word"], ["n"], WORD_PARTIALS)
 
 
 # --- exactly-once landing ---------------------------------------------------------------
@@ -156,12 +167,10 @@ def page_views_hourly_stream(stream: DataFrame, output: str, available_now: bool
         t0 = progress.where(F.col("batch_id") < batch_id).agg(F.max("max_ingest")).scalar()
         t1 = progress.where(F.col("batch_id") <= batch_id).agg(F.max("max_ingest")).scalar()
         closes = F.col("hour") + F.expr(f"INTERVAL {3600 + LATE_LIMIT_SECONDS} SECONDS")
-        # Only hours closing in (t0, t1] are read; the hour filter reaches the Parquet scan,
-        # so files of long-finished batches are skipped by their statistics.
-        parts = read_partials(spark, f"{output}/partials", "page string, hour timestamp, views long")
-        window = parts.where((F.col("batch_id") <= batch_id) & (closes <= t1) & (t0.isNull() | (closes > t0)))
-        finished = window.groupBy("page", "hour").agg(F.sum("views").cast("bigint").alias("views"))
+        totals = current_page_views_hourly(spark, output, upto_batch=batch_id)
+        finished = totals.where((closes <= t1) & (t0.isNull() | (closes > t0)))
         write_batch_partition(finished, f"{output}/finished", batch_id)
+        _maybe_compact(spark, output, ["page", "hour"], ["views"], PAGE_HOUR_PARTIALS, batch_id)
 
     return run_deduplicated(stream, f"{output}/checkpoint", handle, available_now)
 
@@ -170,10 +179,7 @@ def current_page_views_hourly(spark: SparkSession, output: str, upto_batch: int
 
 
     """``page, hour, views`` summed over the batches processed so far."""
-    parts = read_partials(spark, f"{output}/partials", "page string, hour timestamp, views long")
-    if upto_batch is not None:
-        parts = parts.where(F.col("batch_id") <= upto_batch)
-    return parts.groupBy("page", "hour").agg(F.sum("views").cast("bigint").alias("views"))
+    return current_sums(spark, output, ["page", "hour"], ["views"], PAGE_HOUR_PARTIALS, upto_batch)
 
 
 # --- heavy phone-hour alerts ------------------------------------------------------------
@@ -199,21 +205,21 @@ def heavy_phone_hours_stream(stream: DataFrame, output: str, available_now: bool
             F.sum(F.col("up") + F.col("down")).alias("total"), F.count(F.lit(1)).alias("lines")
         )
         write_batch_partition(partial, f"{output}/partials", batch_id)
-        parts = read_partials(spark, f"{output}/partials", "phone string, hour timestamp, total long, lines long")
-        touched = parts.where(F.col("batch_id") == batch_id).select("phone", "hour")
+        parts = read_partials(spark, f"{output}/partials", PHONE_HOUR_PARTIALS)
+        now = parts.where(F.col("batch_id") == batch_id).select("phone", "hour", "total", "lines")
         # Counted lines are at most two hours late, so this batch only touches recent
-        # hours; filtering on the earliest of them lets the scan skip old batch files.
-        earliest = touched.agg(F.min("hour")).scalar()
-        hist = parts.where((F.col("batch_id") <= batch_id) & (F.col("hour") >= earliest)).join(
-            touched, ["phone", "hour"], "left_semi"
-        )
-        sums = hist.groupBy("phone", "hour").agg(
-            F.sum(F.when(F.col("batch_id") < batch_id, F.col("total")).otherwise(0)).alias("before"),
-            F.sum("total").alias("total"),
-            F.sum("lines").alias("lines"),
+        # hours; the hour filter lets the scans skip old files by their statistics.
+        earliest = now.agg(F.min("hour")).scalar()
+        before = current_sums(spark, output, ["phone", "hour"], ["total", "lines"], PHONE_HOUR_PARTIALS,
+                              batch_id - 1).where(F.col("hour") >= earliest)
+        merged = now.join(before.select("phone", "hour", F.col("total").alias("t0"), F.col("lines").alias("l0")),
+                          ["phone", "hour"], "left")
+        t0 = F.coalesce("t0", F.lit(0))
+        alerts = merged.where((t0 < HEAVY_HOUR_BYTES) & (t0 + F.col("total") >= HEAVY_HOUR_BYTES)).select(
+            "phone", "hour", (t0 + F.col("total")).alias("total"), (F.coalesce("l0", F.lit(0)) + F.col("lines")).alias("lines")
         )
-        alerts = sums.where((F.col("before") < HEAVY_HOUR_BYTES) & (F.col("total") >= HEAVY_HOUR_BYTES))
-        write_batch_partition(alerts.select("phone", "hour", "total", "lines"), f"{output}/alerts", batch_id)
+        write_batch_partition(alerts, f"{output}/alerts", batch_id)
+        _maybe_compact(spark, output, ["phone", "hour"], ["total", "lines"], PHONE_HOUR_PARTIALS, batch_id)
 
     return run_deduplicated(stream, f"{output}/checkpoint", handle, available_now)
 
@@ -222,8 +228,5 @@ def current_heavy_phone_hours(spark: SparkSession, output: str) -> DataFrame:
 
 
     """``phone, hour, total, lines`` of phone-hours at or over the alert threshold."""
-    parts = read_partials(spark, f"{output}/partials", "phone string, hour timestamp, total long, lines long")
-    sums = parts.groupBy("phone", "hour").agg(
-        F.sum("total").cast("bigint").alias("total"), F.sum("lines").cast("bigint").alias("lines")
-    )
+    sums = current_sums(spark, output, ["phone", "hour"], ["total", "lines"], PHONE_HOUR_PARTIALS)
     return sums.where(F.col("total") >= HEAVY_HOUR_BYTES)

@@ -110,3 +110,39 @@ def test_heavy_hours_alert_once(spark, data_root, scratch):
     final = current_heavy_phone_hours(spark, out)
     alerts = spark.read.parquet(f"{out}/alerts")
     assert alerts.count() == alerts.select("phone", "hour").distinct().count() == final.count()
+
+
+def test_results_survive_compaction(spark, data_root, scratch, monkeypatch):
+    import lineflow.streaming.jobs as jobs
+
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    files = _stage(data_root, scratch, "access_log", 5)
+    out_t, out_h = f"{scratch}/t", f"{scratch}/h"
+
+    def both(s):
+        traffic_by_phone_stream(s, out_t).awaitTermination()
+        return heavy_phone_hours_stream(s, out_h)
+
+    _run_in_steps(spark, scratch, files, both, "access_log")
+    assert spark.read.parquet(f"{out_t}/snapshots").select("upto").distinct().count() == 2
+    got = _rows(current_traffic_by_phone(spark, out_t).drop("lines"))
+    assert diff_rows(got, _rows(access.traffic_by_phone(spark, f"{data_root}/odd"))) == []
+    final = current_heavy_phone_hours(spark, out_h)
+    alerts = spark.read.parquet(f"{out_h}/alerts")
+    assert alerts.count() == alerts.select("phone", "hour").distinct().count() == final.count()
+
+
+def test_page_hours_with_compaction(spark, data_root, scratch, monkeypatch):
+    import lineflow.streaming.jobs as jobs
+
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    out = f"{scratch}/out"
+    files = _stage(data_root, scratch, "hit_log", 5)
+    _run_in_steps(spark, scratch, files, lambda s: page_views_hourly_stream(s, out), "hit_log")
+    final = current_page_views_hourly(spark, out)
+    batch = hits.page_views_hourly(spark, f"{data_root}/odd")
+    late = spark.read.parquet(f"{out}/late").count()
+    assert final.agg({"views": "sum"}).first()[0] + late == batch.agg({"views": "sum"}).first()[0]
+    finished = spark.read.parquet(f"{out}/finished")
+    joined = finished.join(final.withColumnRenamed("views", "v"), ["page", "hour"])
+    assert finished.count() == joined.count() and joined.where("views != v").count() == 0
