@@ -31,7 +31,7 @@ from lineflow.plans.sqlparts import fields as _fields
 from lineflow.plans.sqlparts import good_traffic_cte as _good_traffic_cte
 from lineflow.plans.sqlparts import typed_access_cte as _typed_access_cte
 from lineflow.sources.tables import distinct_lines, line_table, table_path
-from lineflow.session import new_run_dir
+from lineflow.session import materialize, new_run_dir
 from lineflow.sinks import check_output_path, upsert_partitions, write_delimited, write_partitioned_text, write_table
 
 
@@ -238,7 +238,7 @@ def hourly_traffic_change(spark: SparkSession, data_dir: str) -> DataFrame:
     Missing hours count as 0. The previous hour comes from an equi-join on ``hour - 1h``
     rather than a global ``lag``, so no single task sees the whole series.
     """
-    hourly = traffic_hourly(spark, data_dir).select("hour", "total")
+    hourly = materialize(traffic_hourly(spark, data_dir).select("hour", "total"))
     bounds = hourly.agg(
         (F.min(F.unix_seconds("hour")) / 3600).cast("bigint").alias("lo"),
         (F.max(F.unix_seconds("hour")) / 3600).cast("bigint").alias("hi"),
@@ -309,7 +309,7 @@ def traffic_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site category (NULL group for uncategorised lines) with its share of all bytes."""
-    per = _by_typed_key(spark, data_dir, "category")
+    per = materialize(_by_typed_key(spark, data_dir, "category"))
     # The grand total is a scalar subquery: computed once, then used as a value.
     grand = per.agg(F.sum("total")).scalar()
     share = F.when(grand == 0, F.lit(0.0)).otherwise(F.col("total") / grand)
@@ -340,7 +340,7 @@ def phone_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_rank_in_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Competition rank of each phone's total inside its bucket, and its bucket share."""
-    phones = traffic_by_phone_bucketed(spark, data_dir).select("bucket", "phone", "total")
+    phones = materialize(traffic_by_phone_bucketed(spark, data_dir).select("bucket", "phone", "total"))
     ranked = rank_desc_within(phones, "bucket", "total")
     sums = phones.groupBy("bucket").agg(F.sum("total").alias("bucket_total"))
     share = F.when(F.col("bucket_total") == 0, F.lit(0.0)).otherwise(F.col("total") / F.col("bucket_total"))
@@ -355,6 +355,7 @@ def phone_running_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = typed_access(spark, data_dir, ["event_ts", "phone", "up", "down"]).where(
         F.col("event_ts").isNotNull()
     ).select("line_id", "phone", "event_ts", (F.col("up") + F.col("down")).alias("total"))
+    rows = materialize(rows)
     minute = F.floor(F.unix_micros("event_ts") / F.lit(60_000_000)).cast("bigint")
     out = chunked_running_sum(rows, "phone", minute, ["event_ts", "line_id"], "total")
     return out.select("line_id", "phone", "event_ts", "total", "running_total", "seq")
@@ -365,9 +366,9 @@ def traffic_spike_hours(spark: SparkSession, data_dir: str, min_hours: int = 24,
     rows = typed_access(spark, data_dir, ["event_ts", "phone", "up", "down"]).where(
         F.col("event_ts").isNotNull()
     )
-    hourly = _hourly(rows, ["phone", "hour"]).agg(
+    hourly = materialize(_hourly(rows, ["phone", "hour"]).agg(
         F.sum(F.col("up") + F.col("down")).alias("total")
-    )
+    ))
     stats = hourly.groupBy("phone").agg(
         F.count(F.lit(1)).alias("hours"),
         F.avg(F.col("total").cast("double")).alias("mean"),

@@ -15,7 +15,7 @@ from lineflow.functions import fold_case, utc_date, utc_hour
 from lineflow.operators.records import HIT_COLUMNS, good, quarantine
 from lineflow.operators.windows import chunked_sessions
 from lineflow.plans.inputs import good_hits, hits_parsed, stage_parsed, timed_hits
-from lineflow.session import new_run_dir
+from lineflow.session import materialize, new_run_dir
 from lineflow.sinks import check_output_path, write_delimited, write_table
 from lineflow.sources.tables import distinct_lines, line_table, table_path
 from lineflow.plans.sqlparts import hits_cte as _hits_cte
@@ -120,7 +120,7 @@ def hits_by_day_tables(spark: SparkSession, data_dir: str, output: str | None =
 
 def top_pages(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most viewed pages (ties by page), with their share of all good lines."""
-    per = page_views_by_page(spark, data_dir)
+    per = materialize(page_views_by_page(spark, data_dir))
     top = per.orderBy(F.col("views").desc(), F.col("page")).limit(k)
     # The number of good lines is a scalar subquery: computed once, used as a value.
     total = per.agg(F.sum("views")).scalar()
@@ -165,7 +165,7 @@ def daily_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Sessions per visitor split by more than ``gap_seconds`` of inactivity."""
-    rows = timed_hits(spark, data_dir, ["visitor", "page", "event_secs"])
+    rows = materialize(timed_hits(spark, data_dir, ["visitor", "page", "event_secs"]))
     numbered = chunked_sessions(rows, "visitor", "event_secs", "line_id", gap_seconds)
     out = numbered.groupBy("visitor", "session_no").agg(
         F.min("event_secs").alias("start_s"),
@@ -195,7 +195,7 @@ def referrer_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages whose trimmed, lower-cased form is shared by another distinct page text."""
-    per = page_views_by_page(spark, data_dir).withColumn(
+    per = materialize(page_views_by_page(spark, data_dir)).withColumn(
         "norm", fold_case(F.regexp_replace("page", r"\A +| +\z", ""))
     )
     groups = per.groupBy("norm").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lineflow.operators.aggregates import traffic_totals
 from lineflow.operators.learn import frequency_classifier, kmeans_fixed_point
 from lineflow.plans.inputs import good_traffic, typed_access
-from lineflow.session import checkpoint_root
+from lineflow.session import checkpoint_root, materialize
 
 # Held-out split of the labelled lines: every fifth line_id is kept for evaluation.
 HOLDOUT_MODULUS = 5
@@ -22,7 +22,7 @@ def _host_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    rows = _host_features(spark, data_dir)
+    rows = materialize(_host_features(spark, data_dir))
     labelled = rows.where(F.col("category").isNotNull())
     held = F.pmod(F.col("line_id"), F.lit(HOLDOUT_MODULUS)) == 0
     return labelled.where(~held), labelled.where(held), rows.where(F.col("category").isNull())

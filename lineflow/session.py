@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -59,3 +59,14 @@ def local_session(app: str = "lineflow", cores: int = 8, shuffle_partitions: int
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it back.
+
+    Used where a plan would otherwise compute the same intermediate (a parse, a per-key
+    total) in several branches: Spark does not reuse differently pruned branches, so each
+    would rescan and reparse the logs. The written copy also cuts the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
