@@ -19,9 +19,7 @@ from lineflow.session import materialize, new_run_dir
 from lineflow.sinks import check_output_path, write_delimited, write_table
 from lineflow.sources.tables import distinct_lines, line_table, table_path
 from lineflow.plans.sqlparts import hits_cte as _hits_cte
-from lineflow.plans.sqlparts import fields as _fields
 from lineflow.plans.sqlparts import unicode_lower as _unicode_lower
-from lineflow.plans.sqlparts import utc as _utc
 
 
 def page_views_by_page(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lineflow.functions import utc_hour
 from lineflow.operators.aggregates import tokens
 from lineflow.operators.joins import join_lookup
-from lineflow.operators.records import good, parse_access, parse_emp_keyed, parse_hits, parse_traffic, quarantine
+from lineflow.operators.records import good, parse_access, parse_emp_keyed, parse_hits, parse_traffic
 from lineflow.streaming.core import compact, current_sums, read_partials, run_deduplicated, write_batch_partition
 
 LATE_LIMIT_SECONDS = 2 * 3600
