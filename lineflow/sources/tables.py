@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LINE_TABLES = ("access_log", "hit_log", "text_lines", "emp_lines", "dept_lines")
 
@@ -41,3 +42,27 @@ def distinct_lines(df: DataFrame, key: Sequence[str] | str = "line_id") -> DataF
     if missing:
         raise ValueError(f"distinct_lines needs the key columns {missing}")
     return df.distinct()
+
+
+def distinct_wide_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
+    """``distinct_lines`` for rows that carry the raw text, without shuffling the text.
+
+    The keys delivered more than once are found with an exchange of the key alone and
+    written once. When that set is small enough to broadcast (measured), rows with a
+    unique key pass through untouched and only the redelivered ones are deduplicated, so
+    the bulk of the text never crosses the network. Otherwise this is a plain
+    ``distinct``.
+    """
+    from lineflow.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, measured_size
+    from lineflow.session import materialize
+
+    repeated = materialize(
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(key)
+    )
+    _, nbytes = measured_size(repeated)
+    if nbytes > DEFAULT_MAX_BROADCAST_BYTES:
+        return df.distinct()
+    hint = F.broadcast(repeated)
+    once = df.join(hint, key, "left_anti")
+    again = df.join(hint, key, "left_semi").distinct()
+    return once.unionByName(again)
