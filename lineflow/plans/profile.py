@@ -10,7 +10,7 @@ from lineflow.operators.joins import broadcast_if_small
 from lineflow.session import new_run_dir
 from lineflow.sinks import write_table
 from lineflow.sources.inventory import line_file_inventory
-from lineflow.sources.tables import LINE_TABLES, distinct_lines, line_table, table_path
+from lineflow.sources.tables import LINE_TABLES, distinct_lines, distinct_wide_lines, line_table, table_path
 from lineflow.plans.sqlparts import fields as _fields
 
 
@@ -31,7 +31,7 @@ def field_count_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (table, field count): distinct line_ids and distinct line texts."""
     parts = []
     for t in LINE_TABLES:
-        lines = distinct_lines(line_table(spark, data_dir, t).select("line_id", "line"))
+        lines = distinct_wide_lines(line_table(spark, data_dir, t).select("line_id", "line"))
         parts.append(lines.select(
             F.lit(t).alias("table_name"),
             F.size(split_fields("line")).cast("int").alias("n_fields"),

@@ -25,7 +25,7 @@ from lineflow.operators.records import (
 )
 from lineflow.session import new_run_dir
 from lineflow.sinks import write_delimited, write_table
-from lineflow.sources.tables import distinct_lines, line_table, table_path
+from lineflow.sources.tables import distinct_lines, distinct_wide_lines, line_table, table_path
 from lineflow.plans.sqlparts import fields as _fields
 from lineflow.plans.sqlparts import strict_int as _strict_int
 from lineflow.plans.sqlparts import dept_usable_cte as _dept_usable_cte
@@ -42,8 +42,8 @@ def _dept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee and department lines as one feed tagged by field count."""
-    emp = distinct_lines(_emp(spark, data_dir).select("line_id", "line")).withColumn("src", F.lit("emp_lines"))
-    dept = distinct_lines(_dept(spark, data_dir).select("line_id", "line")).withColumn("src", F.lit("dept_lines"))
+    emp = distinct_wide_lines(_emp(spark, data_dir).select("line_id", "line")).withColumn("src", F.lit("emp_lines"))
+    dept = distinct_wide_lines(_dept(spark, data_dir).select("line_id", "line")).withColumn("src", F.lit("dept_lines"))
     return tag_record_type(emp.unionByName(dept), "src")
 
 
@@ -213,7 +213,7 @@ def dept_key_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_employee_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """emp_no values on 2+ line_ids, with how many distinct line texts they carry."""
-    lines = distinct_lines(_emp(spark, data_dir).select("line_id", "line"))
+    lines = distinct_wide_lines(_emp(spark, data_dir).select("line_id", "line"))
     f = split_fields("line")
     rows = lines.where(F.size(f) >= 1).select(field(f, 0).alias("emp_no"), "line")
     return rows.groupBy("emp_no").agg(
