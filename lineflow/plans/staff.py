@@ -43,7 +43,8 @@ def _dept(spark: SparkSession, data_dir: str) -> DataFrame:
 def tagged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee and department lines as one feed tagged by field count."""
     emp = distinct_wide_lines(_emp(spark, data_dir).select("line_id", "line")).withColumn("src", F.lit("emp_lines"))
-    dept = distinct_wide_lines(_dept(spark, data_dir).select("line_id", "line")).withColumn("src", F.lit("dept_lines"))
+    # Department lines carry unique line_ids, so they need no deduplication.
+    dept = _dept(spark, data_dir).select("line_id", "line").withColumn("src", F.lit("dept_lines"))
     return tag_record_type(emp.unionByName(dept), "src")
 
 
@@ -74,7 +75,7 @@ def emp_dept_inner(spark: SparkSession, data_dir: str) -> DataFrame:
 def tagged_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed feed lines (5 or 3 fields) whose key is not a strict integer."""
     emp = distinct_lines(_emp(spark, data_dir).select("line_id", "line")).withColumn("src", F.lit("emp_lines"))
-    dept = distinct_lines(_dept(spark, data_dir).select("line_id", "line")).withColumn("src", F.lit("dept_lines"))
+    dept = _dept(spark, data_dir).select("line_id", "line").withColumn("src", F.lit("dept_lines"))
     feed = emp.unionByName(dept)
     f = split_fields("line")
     n = F.size(f)

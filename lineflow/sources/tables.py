@@ -48,10 +48,10 @@ def distinct_wide_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
     """``distinct_lines`` for rows that carry the raw text, without shuffling the text.
 
     The keys delivered more than once are found with an exchange of the key alone and
-    written once. When that set is small enough to broadcast (measured), rows with a
-    unique key pass through untouched and only the redelivered ones are deduplicated, so
-    the bulk of the text never crosses the network. Otherwise this is a plain
-    ``distinct``.
+    written once (so the main plan does not rescan the keys). When that set is measured
+    small enough to broadcast, rows with a unique key pass through untouched and only the
+    redelivered ones are deduplicated, so the bulk of the text never crosses the network.
+    Otherwise this is a plain ``distinct``.
     """
     from lineflow.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, measured_size
     from lineflow.session import materialize
