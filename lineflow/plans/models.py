@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lineflow.operators.aggregates import traffic_totals
 from lineflow.operators.learn import frequency_classifier, kmeans_fixed_point
 from lineflow.plans.inputs import good_traffic, typed_access
-from lineflow.session import checkpoint_root, materialize
+from lineflow.session import checkpoint_root, materialize, new_run_dir
 
 # Held-out split of the labelled lines: every fifth line_id is kept for evaluation.
 HOLDOUT_MODULUS = 5
@@ -28,11 +28,20 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Da
     return labelled.where(~held), labelled.where(held), rows.where(F.col("category").isNull())
 
 
-def category_from_host(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted category for every typed good line with a host and no category."""
+def category_from_host(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Predicted category for every typed good line with a host and no category.
+
+    Writes the predictions and, beside them, the held-out report (accuracy next to the
+    majority-class accuracy) under ``output``; returns the predictions.
+    """
+    output = output or new_run_dir(spark, "category_from_host")
     train, _, target = _split(spark, data_dir)
     pred = frequency_classifier(train, target, ["host", "domain"], "category")
-    return pred.select("line_id", F.col("prediction").alias("category"))
+    pred.select("line_id", F.col("prediction").alias("category")).write.mode("errorifexists").parquet(
+        f"{output}/predictions"
+    )
+    category_model_report(spark, data_dir).write.mode("errorifexists").parquet(f"{output}/report")
+    return spark.read.parquet(f"{output}/predictions")
 
 
 def category_model_report(spark: SparkSession, data_dir: str) -> DataFrame:

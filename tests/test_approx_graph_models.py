@@ -2,6 +2,7 @@
 
 import collections
 import math
+import tempfile
 
 import duckdb
 import numpy as np
@@ -155,5 +156,8 @@ def test_usage_clusters_are_a_fixed_point(spark, sf, duck):
 def test_category_model_beats_majority(spark, sf):
     report = models.category_model_report(spark, sf).first()
     assert report.accuracy >= 0.6 and report.accuracy >= report.majority_accuracy
-    preds = models.category_from_host(spark, sf)
+    out = tempfile.mkdtemp(prefix="lineflow-test-") + "/category"
+    preds = models.category_from_host(spark, sf, out)
     assert preds.count() == preds.select("line_id").distinct().count()
+    written = spark.read.parquet(f"{out}/report").first()
+    assert (written.accuracy, written.majority_accuracy) == (report.accuracy, report.majority_accuracy)
