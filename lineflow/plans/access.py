@@ -160,13 +160,13 @@ def access_log_daily_tables(
     """
     output = output or new_run_dir(spark, "access_log_daily")
     inputs = [table_path(data_dir, "access_log")]
-    rows = typed_access(spark, data_dir, ["event_ts", "phone", "up", "down", "status"]).withColumn(
-        "day", utc_date("event_ts")
-    )
+    check_output_path(output, inputs)
+    cols = ["event_ts", "phone", "up", "down", "status"]
+    parsed = stage_parsed(access_log_parsed(spark, data_dir), cols, f"{output}/parsed-{uuid.uuid4().hex[:12]}")
+    rows = distinct_lines(good(parsed).select("line_id", *cols)).withColumn("day", utc_date("event_ts"))
     ordered = rows.orderBy("day", "phone", "event_ts", "line_id")
     write_table(ordered, f"{output}/table", mode="overwrite", partition_by=["day"], inputs=inputs)
-    write_table(quarantine(access_log_parsed(spark, data_dir)), f"{output}/quarantine",
-                mode="overwrite", inputs=inputs)
+    write_table(quarantine(parsed), f"{output}/quarantine", mode="overwrite", inputs=inputs)
     return spark.read.parquet(f"{output}/table").select(
         "line_id", "day", "event_ts", "phone", "up", "down", "status"
     )

@@ -23,8 +23,9 @@ from lineflow.operators.records import (
     quarantine,
     tag_record_type,
 )
+from lineflow.plans.inputs import stage_parsed
 from lineflow.session import new_run_dir
-from lineflow.sinks import write_delimited, write_table
+from lineflow.sinks import check_output_path, write_delimited, write_table
 from lineflow.sources.tables import distinct_lines, distinct_wide_lines, line_table, table_path
 from lineflow.plans.sqlparts import fields as _fields
 from lineflow.plans.sqlparts import strict_int as _strict_int
@@ -157,8 +158,10 @@ def emp_records_validate(spark: SparkSession, data_dir: str, output: str | None
     """Write the typed employee table and the quarantine of malformed lines."""
     output = output or new_run_dir(spark, "emp_records")
     inputs = [table_path(data_dir, "emp_lines")]
-    write_table(emp_records(spark, data_dir), f"{output}/table", inputs=inputs)
-    write_table(quarantine(parse_emp(_emp(spark, data_dir))), f"{output}/quarantine", inputs=inputs)
+    check_output_path(output, inputs)
+    parsed = stage_parsed(parse_emp(_emp(spark, data_dir)), list(EMP_COLUMNS), f"{output}/parsed")
+    write_table(distinct_lines(good(parsed).select(*EMP_COLUMNS), "emp_line_id"), f"{output}/table", inputs=inputs)
+    write_table(quarantine(parsed), f"{output}/quarantine", inputs=inputs)
     return spark.read.parquet(f"{output}/table")
 
 
