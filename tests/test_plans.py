@@ -33,3 +33,17 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     df = hits.page_view_total(spark, f"{data_root}/sf0.001")
     scans = [s for s in df._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan" in s]
     assert scans and all("ReadSchema: struct<line_id:bigint>" in s for s in scans)
+
+
+@pytest.mark.parametrize(
+    "query,schema",
+    [
+        (access.traffic_by_phone, "struct<line_id:bigint,line:string>"),
+        (hits.page_views_by_page, "struct<line_id:bigint,line:string>"),
+        (access.status_code_counts, "struct<line_id:bigint,line:string>"),
+    ],
+)
+def test_parsing_queries_read_only_id_and_text(spark, data_root, query, schema):
+    plan = _plan(query(spark, f"{data_root}/sf0.001"))
+    scans = [s for s in plan.split("\n") if "FileScan" in s]
+    assert scans and all(f"ReadSchema: {schema}" in s for s in scans)
