@@ -88,3 +88,19 @@ def test_numbered_bucket_files(spark, scratch):
         with open(f"{scratch}/num/{f}", encoding="utf-8") as fh:
             contents[f.split("-")[1]] = fh.read().splitlines()
     assert contents == {"00000": ["a\t1", "b\t2"], "00002": ["y\t8", "z\t9"]}
+
+
+def test_upsert_replaces_matching_keys_and_keeps_the_rest(spark, scratch):
+    import datetime as dt
+
+    from lineflow.sinks import upsert_partitions
+
+    d1, d2 = dt.date(2026, 10, 1), dt.date(2026, 10, 2)
+    schema = "phone string, day date, total long"
+    first = spark.createDataFrame([("a", d1, 1), ("b", d1, 2), ("a", d2, 3)], schema)
+    upsert_partitions(first, f"{scratch}/t", ["phone", "day"], "day", f"{scratch}/s1")
+    second = spark.createDataFrame([("a", d1, 10), ("c", d1, 5)], schema)
+    upsert_partitions(second, f"{scratch}/t", ["phone", "day"], "day", f"{scratch}/s2")
+    upsert_partitions(second, f"{scratch}/t", ["phone", "day"], "day", f"{scratch}/s3")
+    got = sorted(map(tuple, spark.read.parquet(f"{scratch}/t").select("phone", "day", "total").collect()))
+    assert got == [("a", d1, 10), ("a", d2, 3), ("b", d1, 2), ("c", d1, 5)]
