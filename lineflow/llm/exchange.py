@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lineflow.llm.hashing import Groups
 from lineflow.llm.staging import stage
 
 QUESTIONS = "part long, bucket int, keys binary, owners binary, others binary"
@@ -106,12 +107,9 @@ def _answer(asked: pa.Table) -> pa.Table:
     keys = [_unpack_sorted(x) for x in asked["keys"].to_pylist()]
     owners = [unpack(x, np.int64) for x in asked["owners"].to_pylist()]
     if any(map(len, owners)):
-        every = np.concatenate(keys)
-        order = np.argsort(every)
-        every = every[order]
-        firsts = np.flatnonzero(np.diff(every, prepend=every[0] ^ np.uint64(1)))
-        known, least = every[firsts], np.minimum.reduceat(np.concatenate(owners)[order], firsts)
-        bits = [least[np.searchsorted(known, k)] < o for k, o in zip(keys, owners)]
+        groups = Groups(np.concatenate(keys))
+        least = groups.least(np.concatenate(owners))
+        bits = [least[np.searchsorted(groups.keys, k)] < o for k, o in zip(keys, owners)]
     else:
         every = np.sort(np.concatenate([*keys, *(_unpack_sorted(x) for x in asked["others"].to_pylist())]))
         again = every[1:][every[1:] == every[:-1]]

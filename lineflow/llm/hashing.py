@@ -85,3 +85,29 @@ def covered(starts: np.ndarray, width: int) -> np.ndarray:
     steps[: len(starts)] += starts
     steps[width:] -= starts
     return np.cumsum(steps)[: len(starts)] > 0
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    ordered = np.sort(values)
+    return ordered[np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])]
+
+
+class Groups:
+    """Equal values of an array brought together: distinct ``keys`` and the ``sizes`` of their groups."""
+
+    def __init__(self, values: np.ndarray):
+        self.order = np.argsort(values)
+        ordered = values[self.order]
+        self.firsts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+        self.keys, self.sizes = ordered[self.firsts], np.diff(self.firsts, append=len(ordered))
+
+    def least(self, numbers: np.ndarray) -> np.ndarray:
+        """For each key, the smallest of the numbers that stand beside its values."""
+        return np.minimum.reduceat(numbers[self.order], self.firsts) if len(self.firsts) else numbers[:0]
+
+    def spread(self, by_key: np.ndarray) -> np.ndarray:
+        """Something known for each key, for each value in its first order."""
+        out = np.empty(len(self.order), by_key.dtype)
+        out[self.order] = np.repeat(by_key, self.sizes)
+        return out

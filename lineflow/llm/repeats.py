@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineflow.llm.exchange import QUESTIONS, Layout, among, answered, answers, questions
-from lineflow.llm.hashing import covered, mix, places_in, window_sums, words
+from lineflow.llm.hashing import Groups, covered, distinct, mix, places_in, window_sums, words
 
 
 _SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
@@ -42,16 +43,15 @@ class _Part:
         self.next_block = -place % self.block  # words from each place to the next block
 
     def anchor_questions(self, part: int) -> pa.Table:
-        index = np.unique(self.blocks)
-        probes = np.unique(self.probes)
+        index, probes = distinct(self.blocks), distinct(self.probes)
         return questions(part, self.layout.bits, index, others=probes[~among(probes, index)])
 
     def candidates(self, found: pa.Table) -> np.ndarray:
         """Hashes of the full windows whose reference block a probe has hit; 0 elsewhere."""
-        index, ordered = np.unique(self.blocks), np.sort(self.probes)
-        hit = answered(index, self.layout.bits, found) | among(index, ordered[1:][ordered[1:] == ordered[:-1]])
+        blocks, ordered = Groups(self.blocks), np.sort(self.probes)
+        again = among(blocks.keys, ordered[1:][ordered[1:] == ordered[:-1]])
         anchored = np.zeros(len(self.starts), bool)
-        anchored[self.is_block] = among(self.blocks, index[hit])
+        anchored[self.is_block] = blocks.spread(answered(blocks.keys, self.layout.bits, found) | again)
         starts = np.flatnonzero(self.fits)
         starts = starts[anchored[starts + self.next_block[starts]]]
         out = np.zeros(len(self.starts), np.uint64)
@@ -60,7 +60,7 @@ class _Part:
 
 
 def _of_step(found: pa.Table, step: int) -> pa.Table:
-    return found.filter(pa.compute.equal(found["step"], step))
+    return found.filter(pc.equal(found["step"], step))
 
 
 def remove_repeated_passages(
@@ -86,14 +86,16 @@ def remove_repeated_passages(
 
     def compare(key: tuple, rows: pa.Table, found: pa.Table) -> pa.Table:
         windows = _Part(rows, width, layout).candidates(found)
-        return questions(key[0].as_py(), layout.bits, np.unique(windows[windows > 0]))
+        return questions(key[0].as_py(), layout.bits, distinct(windows[windows > 0]))
 
     def cut(key: tuple, rows: pa.Table, found: pa.Table) -> pa.Table:
         part = _Part(rows, width, layout)
         windows = part.candidates(_of_step(found, 1))
-        keys, counts = np.unique(windows[windows > 0], return_counts=True)
-        repeated = keys[answered(keys, layout.bits, _of_step(found, 2)) | (counts > 1)]
-        gone = covered(among(windows, repeated), width)
+        compared = np.flatnonzero(windows)
+        groups = Groups(windows[compared])
+        repeated = np.zeros(len(windows), bool)
+        repeated[compared] = groups.spread(answered(groups.keys, layout.bits, _of_step(found, 2)) | (groups.sizes > 1))
+        gone = covered(repeated, width)
         kept, removed, at = [], [], 0
         for n in part.lengths.tolist():
             stays = np.flatnonzero(~gone[at : at + n]) + at

@@ -19,43 +19,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineflow.llm.exchange import QUESTIONS, Layout, among, answered, answers, questions
-from lineflow.llm.hashing import covered, mix, places_in, window_sums
+from lineflow.llm.exchange import QUESTIONS, Layout, answered, answers, questions
+from lineflow.llm.hashing import Groups, covered, distinct, mix, window_sums
 
 #: Perfect difference sets by period: every difference modulo the period occurs in the set.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 
 
 class _Part:
-    """The bytes of one part's documents, end to end, in the order of their ids."""
+    """The bytes of one part's documents, end to end."""
 
     def __init__(self, docs: pa.Table, width: int, layout: Layout):
-        self.rows = docs.sort_by("id")
-        texts = [t or b"" for t in self.rows["text"].cast(pa.binary()).to_pylist()]
+        self.rows = docs
+        texts = [t or b"" for t in docs["text"].cast(pa.binary()).to_pylist()]
         self.data = np.frombuffer(b"".join(texts), np.uint8)
         self.lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.ends = np.cumsum(self.lengths)
+        self.ids = docs["id"].fill_null(0).to_numpy().astype(np.int64)
         self.layout, self.period = layout, period_for(width)
-        known = ~np.array(self.rows["id"].is_null())
-        ids = self.rows["id"].fill_null(0).to_numpy().astype(np.int64)
-        place, length = places_in(self.lengths), np.repeat(self.lengths, self.lengths)
-        self.owners = np.repeat(ids, self.lengths)
         sampled_width = width - self.period + 1
         sampled, self.full = window_sums(self.data, sampled_width, width)
-        in_cover = np.isin(np.arange(self.period), COVERS[self.period])
-        usable = np.repeat(known, self.lengths) & (length >= width)
-        self.samples = np.flatnonzero((in_cover[place % self.period] & usable & (place + sampled_width <= length))[: len(sampled)])
+        usable = ~np.array(docs["id"].is_null()) & (self.lengths >= width)
+        self.fits = np.repeat(usable, self.lengths)[: len(self.full)]
+        samples = [np.empty(0, np.int64)]
+        steps = np.array(COVERS[self.period])
+        for start, end in zip((self.ends - self.lengths)[usable].tolist(), self.ends[usable].tolist()):
+            self.fits[end - width + 1 : end] = False
+            places = (np.arange(start, end, self.period)[:, None] + steps).ravel()
+            samples.append(places[: np.searchsorted(places, end - sampled_width, "right")])
+        self.samples = np.concatenate(samples)
         self.sample_keys = layout.coarse(mix(sampled[self.samples]))
-        self.fits = (usable & (place + width <= length))[: len(self.full)]
+
+    def owner(self, places: np.ndarray) -> np.ndarray:
+        """The id of the document at each place."""
+        return self.ids[np.searchsorted(self.ends, places, "right")]
 
     def sample_questions(self, part: int) -> pa.Table:
-        return questions(part, self.layout.bits, np.unique(self.sample_keys))
+        return questions(part, self.layout.bits, distinct(self.sample_keys))
 
     def suffixes(self, found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Starts and hashes of the full windows that hold a sampled string found elsewhere."""
-        keys, counts = np.unique(self.sample_keys, return_counts=True)
-        tied = keys[answered(keys, self.layout.bits, found) | (counts > 1)]
+        groups = Groups(self.sample_keys)
+        tied = groups.spread(answered(groups.keys, self.layout.bits, found) | (groups.sizes > 1))
         ties = np.zeros(len(self.data) + self.period, np.int32)
-        ties[self.samples[among(self.sample_keys, tied)] + 1] = 1
+        ties[self.samples[tied] + 1] = 1
         ties = np.cumsum(ties, dtype=np.int32)
         n = len(self.full)
         starts = np.flatnonzero(self.fits & (ties[self.period : self.period + n] > ties[:n]))
@@ -96,8 +103,8 @@ def remove_earlier_substrings(
             part = _Part(rows, width, layout)
             starts, hashes = part.suffixes(found)
             here = hashes % np.uint64(ranges) == number
-            keys, first = np.unique(hashes[here], return_index=True)
-            return questions(key[0].as_py(), layout.bits, keys, owners=part.owners[starts[here][first]])
+            groups = Groups(hashes[here])
+            return questions(key[0].as_py(), layout.bits, groups.keys, owners=groups.least(part.owner(starts[here])))
 
         return ask
 
@@ -108,10 +115,9 @@ def remove_earlier_substrings(
         later = np.zeros(len(part.data), bool)
         for number in range(ranges):
             here = hashes % np.uint64(ranges) == number
-            keys, first, group = np.unique(hashes[here], return_index=True, return_inverse=True)
-            places = starts[here]
-            smaller_elsewhere = answered(keys, layout.bits, found.filter(pa.array(step == number)))
-            later[places] = smaller_elsewhere[group] | (part.owners[places] > part.owners[places[first]][group])
+            groups, owners = Groups(hashes[here]), part.owner(starts[here])
+            smaller_elsewhere = answered(groups.keys, layout.bits, found.filter(pa.array(step == number)))
+            later[starts[here]] = groups.spread(smaller_elsewhere) | (owners > groups.spread(groups.least(owners)))
         gone = covered(later, width)
         kept, removed, spans, at = [], [], [], 0
         for n in part.lengths.tolist():
