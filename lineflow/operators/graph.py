@@ -1,9 +1,8 @@
 """Graph algorithms over edge DataFrames: connected components and PageRank.
 
 Both iterate as Spark jobs over the edge table; nothing but a convergence number reaches
-the driver. Each iteration's result is checkpointed into the session's checkpoint folder
-(``DataFrame.checkpoint``), which cuts the lineage so a lost executor recomputes one round,
-not the whole history.
+the driver. Each iteration's result is written to the session's checkpoint folder, which
+cuts the lineage so a lost executor recomputes one round, not the whole history.
 
 Connected components follow the alternating large-star / small-star method of Kiveris et
 al., "Connected Components in MapReduce and Beyond" (SoCC 2014): every round groups edges
@@ -14,10 +13,12 @@ by AQE's skew-join splitting; no step gathers a node's neighbours into one list.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineflow.session import checkpoint_root
+from lineflow.session import materialize
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -41,28 +42,23 @@ def _small_star(nbr: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``node, component`` where component is the smallest node (string order) reachable.
+    """``node, component`` where component is the smallest node reachable.
 
-    ``edges`` has string columns ``src`` and ``dst``. Nodes that only appear in self-loops
-    are their own component.
+    ``edges`` has columns ``src`` and ``dst`` of one orderable type. Nodes that only appear in
+    self-loops are their own component.
     """
-    checkpoint_root(edges.sparkSession)
+    edges = materialize(edges.select("src", "dst").distinct(), "edges")
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    current = _undirected(edges).checkpoint()
+    current = _undirected(edges)
     for _ in range(max_rounds):
         after_large = _undirected(_large_star(current))
-        after_small = _undirected(_small_star(after_large)).checkpoint()
-        # Converged when every edge joins a node to a smaller centre that has no smaller
-        # neighbour itself, i.e. the graph is a set of stars around component minima.
-        leaves = after_small.where(F.col("v") < F.col("u"))
-        leaf_nodes = leaves.select(F.col("u").alias("n"))
-        centres = leaves.select(F.col("v").alias("n"))
-        unsettled = (
-            leaves.groupBy("u").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1).limit(1).count()
-            + centres.join(leaf_nodes, "n", "left_semi").limit(1).count()
+        current = materialize(_undirected(_small_star(after_large)), "components")
+        # Converged when the graph is a set of stars around component minima: every node with
+        # a smaller neighbour has just that one, and none of its neighbours is larger.
+        mixed = current.groupBy("u").agg(
+            F.count_if(F.col("v") < F.col("u")).alias("below"), F.count_if(F.col("v") > F.col("u")).alias("above")
         )
-        current = after_small
-        if unsettled == 0:
+        if mixed.where("below > 1 or (below > 0 and above > 0)").isEmpty():
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
@@ -77,7 +73,6 @@ def pagerank(
     damping: float = 0.85,
     rel_tol: float = 1e-5,
     check_every: int = 10,
-    max_iter: int = 2000,
 ) -> DataFrame:
     """``node, rank`` for a weighted directed graph (``src``, ``dst``, ``w``).
 
@@ -88,16 +83,18 @@ def pagerank(
     system needs no global sum per step: each step is one join and one aggregation over
     the previous vector, and a single scalar subquery normalises at the end.
 
-    The step is a contraction with factor ``d`` in L1. The vector is checkpointed every
-    ``check_every`` steps (bounding lineage and plan size), and iteration stops when the
-    distance between consecutive checkpoints proves, through the contraction and the
-    normalisation, that every rank is within ``rel_tol`` relative error.
+    The step is a contraction with factor ``d`` in L1, so the number of steps after which
+    every rank is within ``rel_tol`` relative error is known beforehand, and the loop always
+    ends there. The vector is written every ``check_every`` steps (bounding lineage and plan
+    size), and iteration stops earlier when the distance between two written vectors already
+    proves that precision.
     """
-    checkpoint_root(edges.sparkSession)
     e = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("w_out"))
-    norm = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).checkpoint()
-    nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct().checkpoint()
+    norm = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))
+    norm = materialize(norm, "links")
+    nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
+    nodes = materialize(nodes, "nodes")
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
@@ -109,12 +106,13 @@ def pagerank(
     stop_change = rel_tol * (1.0 - damping) / (n + 1) * (1.0 - shrink) / shrink
     # Nodes without in-links keep x = base; every step only recomputes the others and
     # appends these constant rows, so a step is one join and one aggregation.
-    fixed = nodes.join(e.select(F.col("dst").alias("node")), "node", "left_anti").select(
-        "node", F.lit(base).alias("x")
-    ).checkpoint()
-    x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
+    fixed = nodes.join(norm.select(F.col("dst").alias("node")), "node", "left_anti")
+    fixed = materialize(fixed.select("node", F.lit(base).alias("x")), "nodes-without-links")
+    x = nodes.select("node", F.lit(1.0 / n).alias("x"))
     saved = x
-    for i in range(1, max_iter + 1):
+    # The L1 distance to the solution starts at 2 at most and shrinks by d with every step.
+    enough = math.log(rel_tol * (1.0 - damping) / (2 * (n + 1))) / math.log(damping)
+    for i in range(1, check_every * math.ceil(enough / check_every) + 1):
         contrib = (
             norm.join(x.select(F.col("node").alias("src"), "x"), "src")
             .groupBy("dst")
@@ -124,7 +122,7 @@ def pagerank(
             F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("c")).alias("x")
         ).unionByName(fixed)
         if i % check_every == 0:
-            x = x.checkpoint()
+            x = materialize(x, "ranks")
             change = (
                 x.join(saved.select("node", F.col("x").alias("old")), "node")
                 .agg(F.sum(F.abs(F.col("x") - F.col("old"))).alias("d"))
@@ -133,7 +131,5 @@ def pagerank(
             saved = x
             if change is not None and change <= stop_change:
                 break
-    else:
-        raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))

@@ -2,8 +2,8 @@
 
 Jobs that cut lineage or keep streaming state write under the folder named by the session's
 ``spark.checkpoint.dir`` (or the SparkContext checkpoint directory). On a cluster that is a
-shared filesystem every executor can reach; the library never falls back to a machine-local
-temporary folder.
+shared filesystem every executor can reach; only a local session, whose executors are threads
+of one machine, may leave it unset and gets a temporary folder.
 """
 
 from __future__ import annotations
@@ -61,12 +61,23 @@ def local_session(app: str = "lineflow", cores: int = 8, shuffle_partitions: int
     )
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and read it back.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def materialize(df: DataFrame, name: str = "staged") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
     Used where a plan would otherwise compute the same intermediate (a parse, a per-key
     total) in several branches: Spark does not reuse differently pruned branches, so each
-    would rescan and reparse the logs. The written copy also cuts the lineage.
+    would rescan and reparse the logs. The written table replaces the lineage, later reads
+    take only the columns they need, and the shuffle files behind it are freed at once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
