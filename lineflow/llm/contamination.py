@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from lineflow.llm.exchange import among
 from lineflow.llm.hashing import covered, mix, window_sums, words
-from lineflow.llm.staging import stage, unfolded
+from lineflow.llm.rows import unfolded
+from lineflow.session import materialize
 
 MAX_NGRAMS = 400_000  # in one broadcast; about 200 bytes each in a worker
 HITS = "struct<n_words: long, spans: array<struct<start: int, end: int>>, items: array<string>>"
@@ -115,7 +116,7 @@ def find_benchmark_words(
     for k in range(slices):
         scan = _scan(items.where(F.pmod(F.xxhash64("item", "text"), F.lit(slices)) == k), width)
         part = docs.select(digest.alias("digest"), scan(text).alias("hits"))
-        part = stage(part.groupBy("digest").agg(F.first("hits").alias("hits")), "benchmark-hits")
+        part = materialize(part.groupBy("digest").agg(F.first("hits").alias("hits")), "benchmark-hits")
         found = part if found is None else found.unionByName(part)
     merged = found.groupBy("digest").agg(
         F.struct(

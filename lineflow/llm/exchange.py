@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineflow.llm.hashing import Groups
-from lineflow.llm.staging import stage
+from lineflow.session import materialize
 
 QUESTIONS = "part long, bucket int, keys binary, owners binary, others binary"
 ANSWERS = "part long, bucket int, bits binary"
@@ -125,7 +125,7 @@ def answers(asked: DataFrame, name: str) -> DataFrame:
     Without owners, the bit says that another part sent the key as well. With owners, it
     says that another part sent it with a smaller owner.
     """
-    return stage(asked.groupBy("bucket").applyInArrow(_answer, ANSWERS), name)
+    return materialize(asked.groupBy("bucket").applyInArrow(_answer, ANSWERS), name)
 
 
 def answered(keys: np.ndarray, bits: int, found: pa.Table) -> np.ndarray:

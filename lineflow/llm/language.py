@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineflow.llm.staging import unfolded
+from lineflow.llm.rows import unfolded
 
 FEATURES = 1 << 15  # sequences share this many hashed slots
 LONGEST = 4

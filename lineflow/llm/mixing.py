@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineflow.llm.staging import unfolded
+from lineflow.llm.rows import unfolded
 
 
 def word_count(text: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineflow.llm import contamination, language, mixing, repeats, secrets, sharding, simhash, substrings, url_filter, vectors
-from lineflow.llm.staging import stage
+from lineflow.session import materialize
 
 #: Hosts and paths with the verdict for everything below them.
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
@@ -81,7 +81,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document gives to a mix of its sources by weight."""
     docs = _table(spark, data_dir, "documents")
-    sized = stage(docs.select("doc_id", "source", mixing.word_count("text").alias("size")), "document-sizes")
+    sized = materialize(docs.select("doc_id", "source", mixing.word_count("text").alias("size")), "document-sizes")
     planned = mixing.plan_mix(sized, size=F.col("size"))
     return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 

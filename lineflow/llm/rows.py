@@ -1,32 +1,10 @@
-"""Intermediate tables in the folder that all executors share, and rows carried through a job."""
+"""Rows carried whole through a job."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lineflow.session import new_run_dir
-
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
-
-    The written table replaces the lineage, so a lost executor costs no earlier work, and the
-    shuffle files behind it are freed at once instead of at the driver's next collection.
-    """
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    before = spark.conf.get(_CLEANUP)
-    spark.conf.set(_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def unfolded(row: str, names: list[str], **added: Column) -> list[Column]:
     """The fields ``names`` of a struct column as columns again, and the ``added`` ones.
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineflow.llm.hashing import mix
-from lineflow.llm.staging import stage, unfolded
+from lineflow.llm.rows import unfolded
+from lineflow.session import materialize
 
 _ROUNDS = 6
 _ROWS = (1 << 33) - 1  # monotonically_increasing_id keeps the row within its partition here
@@ -65,7 +66,7 @@ def shard_rows(docs: DataFrame, shards: int, by: str = "doc_id", seed: int = 0)
     hashable = [f.name for f in docs.schema if "map<" not in f.dataType.simpleString()]
     keyed = docs.select(F.struct("*").alias("row"), F.col(by).alias("by"), F.xxhash64(*hashable).alias("tie"))
     ordered = keyed.repartitionByRange("by", "tie").sortWithinPartitions("by", "tie")
-    rows = stage(ordered.select("row", F.monotonically_increasing_id().alias("at")), "numbered")
+    rows = materialize(ordered.select("row", F.monotonically_increasing_id().alias("at")), "numbered")
     part = F.shiftright("at", 33)
     sizes = rows.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))

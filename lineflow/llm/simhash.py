@@ -16,8 +16,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineflow.llm.staging import stage, unfolded
+from lineflow.llm.rows import unfolded
 from lineflow.operators.graph import connected_components
+from lineflow.session import materialize
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -83,8 +84,8 @@ def group_near_duplicates(
     only a group without any other id has a null ``component_id``.
     """
     ids = docs.select(F.col(doc_id).alias("id"), fingerprints(text, shingle).alias("fingerprint"))
-    ids = stage(ids, "fingerprints")
-    prints = stage(ids.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct-fingerprints")
+    ids = materialize(ids, "fingerprints")
+    prints = materialize(ids.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct-fingerprints")
     groups = connected_components(close_fingerprints(prints, distance)).withColumnRenamed("node", "fingerprint")
     grouped = prints.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint"))
     least = grouped.groupBy("group").agg(F.min("least").alias("component_id"))

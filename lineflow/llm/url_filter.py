@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineflow.llm.staging import unfolded
+from lineflow.llm.rows import unfolded
 
 BLOCKS = 1 << 17  # 1 MB; a fuller filter passes more entries on to the exact join, never fewer
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineflow.llm.hashing import mix
-from lineflow.llm.staging import stage
 from lineflow.operators.graph import connected_components
+from lineflow.session import materialize
 
 CHUNK = 500  # vectors of one bucket that meet in one piece of work
 ROWS_PER_TILE = 20_000
@@ -84,7 +84,7 @@ def link_near_duplicates(
         F.col(vec_id).alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.col(label).alias("label")
     )
     usable = F.coalesce(F.col("label").isNotNull() & _usable("vector"), F.lit(False))
-    rows = stage(
+    rows = materialize(
         rows.select("id", "label", F.when(usable, F.col("vector")).alias("vector"), F.when(usable, F.xxhash64("label", "vector")).alias("node")),
         "vectors",
     )
@@ -103,7 +103,7 @@ def link_near_duplicates(
             yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, "codes"])
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in distinct.schema) + ", codes array<long>"
-    coded = stage(distinct.mapInArrow(add_codes, schema), "vector-codes")
+    coded = materialize(distinct.mapInArrow(add_codes, schema), "vector-codes")
     own = F.struct("node", "members", "vector", "codes").alias("own")
     placed = coded.select(own, F.posexplode("codes").alias("table", "code"), "label", F.size("vector").alias("size")).withColumn(
         "bucket", F.xxhash64("label", "size", "table", "code")
@@ -152,7 +152,7 @@ def link_near_duplicates(
         linked = links > 0
         return pa.table({"node": node[linked], "links": links[linked].astype(np.int64), "root": root[linked]})
 
-    links = stage(met.groupBy("tile").applyInArrow(compare, LINKS), "vector-links")
+    links = materialize(met.groupBy("tile").applyInArrow(compare, LINKS), "vector-links")
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     edges = links.select(F.col("node").alias("src"), F.col("root").alias("dst")).where("src <> dst").distinct()
     groups = connected_components(edges)
