@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lineflow.llm import contamination, language, mixing, sharding, simhash
 from lineflow.llm.queries import SHARDS, held_out
-from lineflow.llm.staging import stage
+from lineflow.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,5 +59,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of ``data_dir`` after all stages."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, function in STAGES:
-        docs = stage(function(spark, docs, data_dir), name.replace(" ", "-"))
+        docs = materialize(function(spark, docs, data_dir), name.replace(" ", "-"))
     return docs
