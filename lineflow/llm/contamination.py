@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from lineflow.session import materialize
 
 MAX_NGRAMS = 400_000  # in one broadcast; about 200 bytes each in a worker
 HITS = "struct<n_words: long, spans: array<struct<start: int, end: int>>, items: array<string>>"
+_SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+_HITS = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(_SPAN)), ("items", pa.list_(pa.string()))])
 _SLOTS = 1 << 20
 #: ASCII letters in lower case, digits and all bytes beyond ASCII stay; the rest are spaces.
 _NORMAL = bytes(
@@ -75,13 +78,12 @@ def _scan(benchmark: DataFrame, width: int):
     grams = NgramSet([(r["item"], r["text"]) for r in benchmark.collect()], width)
     shared = benchmark.sparkSession.sparkContext.broadcast(grams)
 
-    @F.pandas_udf(HITS)
-    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(HITS)
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         slots = np.zeros(_SLOTS, bool)
         slots[shared.value.hashes & np.uint64(_SLOTS - 1)] = True
         for texts in batches:
-            found = [shared.value.scan(t, slots) for t in texts]
-            yield pd.DataFrame(found, columns=["n_words", "spans", "items"])
+            yield pa.array([shared.value.scan(t.as_py(), slots) for t in texts], _HITS)
 
     return scan
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,27 +74,28 @@ class LanguageModel:
         get ``und`` and 0."""
         model = self
 
-        @F.pandas_udf("lang string, score double")
-        def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        @F.arrow_udf("lang string, score double")
+        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             landmarks = _unit_rows(np.unpackbits(model.landmarks, axis=1))
+            names = np.array(model.languages, object)
             for texts in batches:
-                out = pd.DataFrame({"lang": UNDETERMINED, "score": 0.0}, index=range(len(texts)))
-                lang, score = out["lang"].to_numpy(object, copy=True), np.zeros(len(texts))
+                lang, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
                 for at in range(0, len(texts), _BATCH):
-                    found = [(at + i, p) for i, t in enumerate(texts.iloc[at : at + _BATCH]) if (p := presence(t)) is not None]
-                    if found and model.languages:
-                        rows = [i for i, _ in found]
-                        each = model.scores(np.stack([p for _, p in found]), landmarks)
-                        lang[rows] = np.array(model.languages, object)[each.argmax(axis=1)]
+                    found = [(i, presence(texts[i].as_py())) for i in range(at, min(at + _BATCH, len(texts)))]
+                    rows = [i for i, p in found if p is not None]
+                    if rows and len(names):
+                        each = model.scores(np.stack([p for _, p in found if p is not None]), landmarks)
+                        lang[rows] = names[each.argmax(axis=1)]
                         score[rows] = np.clip(each.max(axis=1), 0, 1)
-                yield pd.DataFrame({"lang": lang, "score": score})
+                yield pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score)], ["lang", "score"])
 
         return predict(text)
 
 
 def _unit_rows(bits: np.ndarray) -> np.ndarray:
     rows = bits.astype(np.float32)
-    return rows / np.sqrt(rows.sum(axis=1, keepdims=True))
+    rows /= np.sqrt(rows.sum(axis=1, keepdims=True))
+    return rows
 
 
 def _kernel(texts: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
@@ -128,21 +129,22 @@ def fit_language_model(
     share = rows.sparkSession.createDataFrame([(r["lang"], 2.0 * each / r["count"]) for r in sizes], "lang string, share double")
     order = F.xxhash64("id", F.lit(1))
 
-    @F.pandas_udf("binary")
-    def describe(texts: pd.Series) -> pd.Series:
-        found = (presence(t) for t in texts)
-        return pd.Series([None if p is None else np.packbits(p).tobytes() for p in found], dtype=object)
+    @F.arrow_udf("binary")
+    def describe(texts: pa.Array) -> pa.Array:
+        found = (presence(t.as_py()) for t in texts)
+        return pa.array([None if p is None else np.packbits(p).tobytes() for p in found], pa.binary())
 
     drawn = (
         rows.join(F.broadcast(share), "lang")
         .where(F.pmod(order, F.lit(1 << 30)) < F.col("share") * (1 << 30))
         .select("lang", order.alias("order"), describe("text").alias("bits"))
-        .where("bits is not null")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "bits")))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.isnull("bits"), "order", "bits")))
         .where(F.col("rank") <= each)
         .orderBy("rank", "lang")
         .collect()
     )
+    # A filter on the description would make Spark describe every text before drawing the sample.
+    drawn = [r for r in drawn if r["bits"] is not None]
     if not drawn:
         return LanguageModel((), np.zeros((0, FEATURES // 8), np.uint8), np.zeros((0, 0)))
     languages = tuple(sorted({r["lang"] for r in drawn}))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,9 +43,9 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 def fingerprints(text: str, shingle: int = 3) -> Column:
     """The fingerprint of a text column as a signed 64-bit number."""
 
-    @F.pandas_udf("long")
-    def compute(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
+    @F.arrow_udf("long")
+    def compute(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
 
     return compute(text)
 
