@@ -35,8 +35,6 @@ QUERIES = {
 
 
 def main(argv: list[str] | None = None) -> int:
-
-
     """Parse the command line and run the command; returns the exit status."""
     parser = argparse.ArgumentParser(prog="lineflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -72,7 +70,8 @@ def main(argv: list[str] | None = None) -> int:
         batch.daily_batch_run(spark, args.data, args.output).show(truncate=False)
     elif args.command == "import-text":
         lines = read_text_lines(spark, args.input)
-        table = lines.select(
+        # Ids follow the sorted lines, so a later file's lines have larger ids whatever its size.
+        table = lines.orderBy("pos").select(
             F.monotonically_increasing_id().alias("line_id"),
             "file",
             "line",

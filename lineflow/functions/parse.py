@@ -54,7 +54,7 @@ def epoch_millis_ts(text: Column | str) -> Column:
 def epoch_seconds_ts(text: Column | str) -> Column:
     """A strict integer read as epoch seconds; NULL when absent or not an integer."""
     s = strict_long(text)
-    return F.when(F.abs(s) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(s))
+    return F.when(s.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), F.timestamp_seconds(s))
 
 
 def two_place_decimal(text: Column | str, precision: int = 12) -> Column:

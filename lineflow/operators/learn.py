@@ -5,11 +5,11 @@ that key in training, backing off through coarser keys to the overall majority l
 training is a pair of grouped counts and its scoring an equi-join, so it scales with the
 data like any aggregation.
 
-``kmeans_fixed_point`` runs Lloyd's algorithm to an exact fixed point: Spark ML's
+``kmeans_fixed_point`` runs Lloyd's algorithm to a fixed point: Spark ML's
 k-means|| picks the starting centres, then each step assigns every row to its nearest
 centre with column expressions and recomputes the centres with one grouped mean. Only the
-``k`` centres (a few numbers each) reach the driver. The loop stops when the centres no
-longer move, at which point each centre is the mean of its members and every row is at
+``k`` centres (a few numbers each) reach the driver. The loop stops when no centre moves by
+more than rounding, since sums merged in another order differ in their last bits, at which point each centre is the mean of its members and every row is at
 least as close to its own centre as to any other.
 """
 
@@ -96,7 +96,7 @@ def kmeans_fixed_point(
             far = assigned.orderBy(F.col("distance").desc()).limit(1).first()
             new[empty[0]] = [float(far[f]) for f in features]
         if not empty and all(
-            math.isclose(a, b, rel_tol=0.0, abs_tol=0.0) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1)
+            math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1)
         ):
             break
         centres = new

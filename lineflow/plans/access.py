@@ -7,7 +7,6 @@ require all 11 fields (``access_log_parse_validate``).
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ from lineflow.plans.sqlparts import good_traffic_cte as _good_traffic_cte
 from lineflow.plans.sqlparts import typed_access_cte as _typed_access_cte
 from lineflow.sources.tables import distinct_lines, line_table, table_path
 from lineflow.session import materialize, new_run_dir
-from lineflow.sinks import check_output_path, upsert_partitions, write_delimited, write_partitioned_text, write_table
+from lineflow.sinks import append_new, check_new_folder, check_output_path, upsert_partitions, write_delimited, write_partitioned_text, write_table
 
 
 def traffic_by_phone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +56,10 @@ def traffic_by_phone_job(spark: SparkSession, data_dir: str, output: str | None
     Returns the result table as written.
     """
     output = output or new_run_dir(spark, "traffic_by_phone")
+    check_new_folder(spark, output)
     inputs = [table_path(data_dir, "access_log")]
     check_output_path(output, inputs)
-    parsed = stage_parsed(traffic_parsed(spark, data_dir), ["phone", "up", "down"], f"{output}/parsed")
+    parsed = stage_parsed(traffic_parsed(spark, data_dir), ["phone", "up", "down"])
     rows = distinct_lines(good(parsed).select("line_id", "phone", "up", "down"))
     write_table(traffic_totals(rows, "phone"), f"{output}/table", inputs=inputs)
     result = spark.read.parquet(f"{output}/table")
@@ -75,9 +75,10 @@ def traffic_by_phone_bucketed_job(
     """Write each prefix bucket to ``lines/bucket=<n>`` ordered by phone; no folder for an
     empty bucket; fail if ``output`` exists."""
     output = output or new_run_dir(spark, "traffic_by_phone_bucketed")
+    check_new_folder(spark, output)
     inputs = [table_path(data_dir, "access_log")]
     check_output_path(output, inputs)
-    parsed = stage_parsed(traffic_parsed(spark, data_dir), ["phone", "up", "down"], f"{output}/parsed")
+    parsed = stage_parsed(traffic_parsed(spark, data_dir), ["phone", "up", "down"])
     rows = distinct_lines(good(parsed).select("line_id", "phone", "up", "down"))
     totals = traffic_totals(rows, "phone").withColumn("bucket", bucket_by_prefix("phone"))
     write_table(totals, f"{output}/table", inputs=inputs)
@@ -105,9 +106,9 @@ def daily_phone_traffic(lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_daily_traffic(lines: DataFrame, target: str, staging: str) -> None:
+def merge_daily_traffic(lines: DataFrame, target: str) -> None:
     """Merge a batch of access-log lines (one or more folder days) into ``target``."""
-    upsert_partitions(daily_phone_traffic(lines), target, ["phone", "day"], "day", staging)
+    upsert_partitions(daily_phone_traffic(lines), target, ["phone", "day"], "day")
 
 
 def traffic_daily_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -118,10 +119,11 @@ def traffic_daily_upsert(spark: SparkSession, data_dir: str, output: str | None
     """
     output = output or new_run_dir(spark, "traffic_daily")
     lines = line_table(spark, data_dir, "access_log")
-    merge_daily_traffic(lines, f"{output}/table", f"{output}/staging-{uuid.uuid4().hex[:12]}")
-    write_table(quarantine(parse_traffic(lines)), f"{output}/quarantine", mode="overwrite",
-                inputs=[table_path(data_dir, "access_log")])
-    return spark.read.parquet(f"{output}/table").select("phone", "day", "up", "down", "total", "lines")
+    check_output_path(output, [table_path(data_dir, "access_log")])
+    merge_daily_traffic(lines, f"{output}/table")
+    append_new(quarantine(parse_traffic(lines)), f"{output}/quarantine")
+    columns = "phone string, day date, up long, down long, total long, lines long"
+    return spark.read.schema(columns).parquet(f"{output}/table").select("phone", "day", "up", "down", "total", "lines")
 
 
 def access_log_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +145,7 @@ def access_log_parse_validate(
     output = output or new_run_dir(spark, "access_log_typed")
     inputs = [table_path(data_dir, "access_log")]
     check_output_path(output, inputs)
-    parsed = stage_parsed(access_log_parsed(spark, data_dir), ACCESS_COLUMNS, f"{output}/parsed")
+    parsed = stage_parsed(access_log_parsed(spark, data_dir), ACCESS_COLUMNS)
     write_table(distinct_lines(good(parsed).select(*ACCESS_COLUMNS)), f"{output}/table", inputs=inputs)
     write_table(quarantine(parsed), f"{output}/quarantine", inputs=inputs)
     return spark.read.parquet(f"{output}/table")
@@ -154,20 +156,19 @@ def access_log_daily_tables(
 ) -> DataFrame:
     """Typed rows partitioned by event day, sorted by phone, event_ts, line_id in each day.
 
-    Re-running replaces only the days present in the new data (dynamic partition
-    overwrite). The range sort spreads one big day across many tasks; each writes a sorted
-    run into that day's folder.
+    Rows merge into the days that are there by line_id: a late line joins its older day, and
+    running again changes nothing. Bad lines add to the quarantine. The range sort spreads one
+    big day across many tasks; each writes a sorted run into that day's folder.
     """
     output = output or new_run_dir(spark, "access_log_daily")
     inputs = [table_path(data_dir, "access_log")]
     check_output_path(output, inputs)
     cols = ["event_ts", "phone", "up", "down", "status"]
-    parsed = stage_parsed(access_log_parsed(spark, data_dir), cols, f"{output}/parsed-{uuid.uuid4().hex[:12]}")
+    parsed = stage_parsed(access_log_parsed(spark, data_dir), cols)
     rows = distinct_lines(good(parsed).select("line_id", *cols)).withColumn("day", utc_date("event_ts"))
-    ordered = rows.orderBy("day", "phone", "event_ts", "line_id")
-    write_table(ordered, f"{output}/table", mode="overwrite", partition_by=["day"], inputs=inputs)
-    write_table(quarantine(parsed), f"{output}/quarantine", mode="overwrite", inputs=inputs)
-    return spark.read.parquet(f"{output}/table").select(
+    upsert_partitions(rows, f"{output}/table", ["line_id", "day"], "day", ["phone", "event_ts", "line_id"])
+    append_new(quarantine(parsed), f"{output}/quarantine")
+    return spark.read.schema(rows.schema).parquet(f"{output}/table").select(
         "line_id", "day", "event_ts", "phone", "up", "down", "status"
     )
 

@@ -6,7 +6,6 @@ Pages are compared exactly as written (case, spaces, query text), so ``/index.ht
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from lineflow.operators.records import HIT_COLUMNS, good, quarantine
 from lineflow.operators.windows import chunked_sessions
 from lineflow.plans.inputs import good_hits, hits_parsed, stage_parsed, timed_hits
 from lineflow.session import materialize, new_run_dir
-from lineflow.sinks import check_output_path, write_delimited, write_table
+from lineflow.sinks import check_new_folder, check_output_path, upsert_partitions, write_delimited, write_table
 from lineflow.sources.tables import distinct_lines, line_table, table_path
 from lineflow.plans.sqlparts import hits_cte as _hits_cte
 from lineflow.plans.sqlparts import unicode_lower as _unicode_lower
@@ -36,9 +35,10 @@ def hit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_views_by_page_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write ``page TAB views`` lines ordered by page; fail if ``output`` exists."""
     output = output or new_run_dir(spark, "page_views_by_page")
+    check_new_folder(spark, output)
     inputs = [table_path(data_dir, "hit_log")]
     check_output_path(output, inputs)
-    parsed = stage_parsed(hits_parsed(spark, data_dir), ["page"], f"{output}/parsed")
+    parsed = stage_parsed(hits_parsed(spark, data_dir), ["page"])
     pages = distinct_lines(good(parsed).select("line_id", "page"))
     write_table(pages.groupBy("page").agg(F.count(F.lit(1)).alias("views")), f"{output}/table", inputs=inputs)
     result = spark.read.parquet(f"{output}/table")
@@ -56,6 +56,7 @@ def page_view_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_view_total_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the total as one bare number; fail if ``output`` exists."""
     output = output or new_run_dir(spark, "page_view_total")
+    check_new_folder(spark, output)
     inputs = [table_path(data_dir, "hit_log")]
     write_table(page_view_total(spark, data_dir).coalesce(1), f"{output}/table", inputs=inputs)
     result = spark.read.parquet(f"{output}/table")
@@ -74,7 +75,7 @@ def hit_log_trim_job(spark: SparkSession, data_dir: str, output: str | None = No
     output = output or new_run_dir(spark, "hit_log_trim")
     inputs = [table_path(data_dir, "hit_log")]
     check_output_path(output, inputs)
-    parsed = stage_parsed(hits_parsed(spark, data_dir), ["visitor", "page"], f"{output}/parsed-{uuid.uuid4().hex[:12]}")
+    parsed = stage_parsed(hits_parsed(spark, data_dir), ["visitor", "page"])
     write_table(distinct_lines(good(parsed).select("line_id", "visitor", "page")), f"{output}/table",
                 mode="overwrite", inputs=inputs)
     result = spark.read.parquet(f"{output}/table")
@@ -93,7 +94,7 @@ def hit_log_parse_validate(spark: SparkSession, data_dir: str, output: str | Non
     output = output or new_run_dir(spark, "hit_log_typed")
     inputs = [table_path(data_dir, "hit_log")]
     check_output_path(output, inputs)
-    parsed = stage_parsed(hits_parsed(spark, data_dir), HIT_COLUMNS, f"{output}/parsed")
+    parsed = stage_parsed(hits_parsed(spark, data_dir), HIT_COLUMNS)
     write_table(distinct_lines(good(parsed).select(*HIT_COLUMNS)), f"{output}/table", inputs=inputs)
     write_table(quarantine(parsed), f"{output}/quarantine", inputs=inputs)
     return spark.read.parquet(f"{output}/table")
@@ -102,18 +103,15 @@ def hit_log_parse_validate(spark: SparkSession, data_dir: str, output: str | Non
 def hits_by_day_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed hits partitioned by UTC event day (NULL day for hits without a time).
 
-    Dynamic partition overwrite: a re-run replaces exactly the days it covers.
+    Rows merge into the days that are there by line_id: a late hit joins its older day, and
+    running again changes nothing.
     """
     output = output or new_run_dir(spark, "hits_by_day")
     inputs = [table_path(data_dir, "hit_log")]
-    rows = hit_log_typed(spark, data_dir).select(
-        "line_id", utc_date("event_ts").alias("day"), "visitor", "page", "event_ts"
-    )
-    # Range partitioning keeps each task to one or two days (few files per day) and splits
-    # a large day across many tasks.
-    write_table(rows.repartitionByRange("day", "line_id"), f"{output}/table", mode="overwrite",
-                partition_by=["day"], inputs=inputs)
-    return spark.read.parquet(f"{output}/table").select("line_id", "day", "visitor", "page", "event_ts")
+    check_output_path(output, inputs)
+    rows = good_hits(spark, data_dir, ["visitor", "page", "event_ts"]).withColumn("day", utc_date("event_ts"))
+    upsert_partitions(rows, f"{output}/table", ["line_id", "day"], "day")
+    return spark.read.schema(rows.schema).parquet(f"{output}/table").select("line_id", "day", "visitor", "page", "event_ts")
 
 
 def top_pages(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

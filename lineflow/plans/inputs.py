@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineflow.operators.records import good, parse_access, parse_hits, parse_traffic
+from lineflow.session import materialize
 from lineflow.sources.tables import distinct_lines, line_table
 
 
@@ -56,7 +57,7 @@ def timed_hits(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Da
     return distinct_lines(p.select(*cols))
 
 
-def stage_parsed(parsed: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
+def stage_parsed(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Write a parse once and read it back: ``columns``, ``reason`` and, for bad rows only,
     the raw ``line``.
 
@@ -66,5 +67,4 @@ def stage_parsed(parsed: DataFrame, columns: Sequence[str], path: str) -> DataFr
     """
     cols = ["line_id", *[c for c in columns if c != "line_id"]]
     bad_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
-    parsed.select(*cols, "reason", bad_line).write.mode("errorifexists").parquet(path)
-    return parsed.sparkSession.read.parquet(path)
+    return materialize(parsed.select(*cols, "reason", bad_line), "parsed")

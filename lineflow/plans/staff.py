@@ -23,8 +23,9 @@ from lineflow.operators.records import (
     quarantine,
     tag_record_type,
 )
+from lineflow.operators.windows import rank_desc_within
 from lineflow.plans.inputs import stage_parsed
-from lineflow.session import new_run_dir
+from lineflow.session import materialize, new_run_dir
 from lineflow.sinks import check_output_path, write_delimited, write_table
 from lineflow.sources.tables import distinct_lines, distinct_wide_lines, line_table, table_path
 from lineflow.plans.sqlparts import fields as _fields
@@ -93,7 +94,7 @@ def emp_dept_reduce_join_job(spark: SparkSession, data_dir: str, output: str | N
     write_table(emp_dept_inner(spark, data_dir), f"{output}/table", mode="overwrite", inputs=inputs)
     result = spark.read.parquet(f"{output}/table")
     write_delimited(result, f"{output}/lines", ["emp_no", "emp_name", "salary", "dept_name"],
-                    mode="overwrite", order_by=["dept_no"], inputs=inputs)
+                    mode="overwrite", order_by=["dept_no", "emp_line_id"], inputs=inputs)
     write_table(tagged_key_quarantine(spark, data_dir), f"{output}/quarantine", mode="overwrite",
                 inputs=inputs)
     return result
@@ -159,7 +160,7 @@ def emp_records_validate(spark: SparkSession, data_dir: str, output: str | None
     output = output or new_run_dir(spark, "emp_records")
     inputs = [table_path(data_dir, "emp_lines")]
     check_output_path(output, inputs)
-    parsed = stage_parsed(parse_emp(_emp(spark, data_dir)), list(EMP_COLUMNS), f"{output}/parsed")
+    parsed = stage_parsed(parse_emp(_emp(spark, data_dir)), list(EMP_COLUMNS))
     write_table(distinct_lines(good(parsed).select(*EMP_COLUMNS), "emp_line_id"), f"{output}/table", inputs=inputs)
     write_table(quarantine(parsed), f"{output}/quarantine", inputs=inputs)
     return spark.read.parquet(f"{output}/table")
@@ -228,15 +229,16 @@ def duplicate_employee_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_quantiles_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact lower quartiles and median of salary per department.
 
-    ``percentile_disc`` is a mergeable aggregate over value counts, so a department with
-    most employees is reduced per task before the merge.
+    Salaries are ranked by value ranges, so no task holds all salaries of a department; a
+    quantile is the smallest salary that enough employees earn at most.
     """
-    emp = emp_records(spark, data_dir)
-    return emp.groupBy("dept_no").agg(
-        F.count(F.lit(1)).alias("employees"),
-        F.expr("percentile_disc(0.25) WITHIN GROUP (ORDER BY salary)").cast("decimal(12,2)").alias("p25"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY salary)").cast("decimal(12,2)").alias("p50"),
-        F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY salary)").cast("decimal(12,2)").alias("p75"),
+    emp = materialize(emp_records(spark, data_dir).select("dept_no", "salary"), "salaries")
+    sizes = emp.groupBy("dept_no").agg(F.count(F.lit(1)).alias("employees"))
+    ranked = rank_desc_within(emp, "dept_no", "salary").distinct().join(sizes, "dept_no")
+    at_most = F.col("employees") - F.col("rank") + 1
+    quantile = {f"p{int(q * 100)}": F.min(F.when(at_most >= q * F.col("employees"), F.col("salary"))) for q in (0.25, 0.5, 0.75)}
+    return ranked.groupBy("dept_no").agg(
+        F.first("employees").alias("employees"), *[q.cast("decimal(12,2)").alias(name) for name, q in quantile.items()]
     )
 
 

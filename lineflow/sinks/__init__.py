@@ -1,6 +1,15 @@
 """Writers for delimited text lines and tables, with output-path safety checks."""
 
-from lineflow.sinks.text import check_output_path, write_delimited, write_partitioned_text
-from lineflow.sinks.tables import upsert_partitions, write_table
+from lineflow.sinks.text import check_new_folder, check_output_path, write_delimited, write_partitioned_text
+from lineflow.sinks.tables import append_new, read_existing, upsert_partitions, write_table
 
-__all__ = ["check_output_path", "upsert_partitions", "write_delimited", "write_partitioned_text", "write_table"]
+__all__ = [
+    "append_new",
+    "check_new_folder",
+    "check_output_path",
+    "read_existing",
+    "upsert_partitions",
+    "write_delimited",
+    "write_partitioned_text",
+    "write_table",
+]

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lineflow.session import file_system, materialize
 from lineflow.sinks.text import check_output_path
 
 
@@ -28,39 +32,37 @@ def write_table(
     writer.parquet(path)
 
 
+def read_existing(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``; without rows if nothing has been written there."""
+    files, found = file_system(spark, path)
+    return spark.read.schema(schema).parquet(path) if files.exists(found) else spark.createDataFrame([], schema)
+
+
+def append_new(rows: DataFrame, target: str, key: str = "line_id") -> None:
+    """Add the rows whose ``key`` the Parquet table ``target`` does not hold yet."""
+    known = read_existing(rows.sparkSession, target, rows.schema).select(key)
+    rows.join(known, key, "left_anti").select(*rows.columns).write.mode("append").parquet(target)
+
+
 def upsert_partitions(
-    batch: DataFrame,
-    target: str,
-    keys: Sequence[str],
-    partition: str,
-    staging: str,
+    batch: DataFrame, target: str, keys: Sequence[str], partition: str, order_by: Sequence[str] = ()
 ) -> None:
     """Merge ``batch`` into the Parquet table ``target`` by ``keys``.
 
     Rows whose key is in the batch are replaced, new keys are inserted, and other rows
-    stay. ``partition`` must be one of the keys; only partitions the batch touches are
-    rewritten. The merged partitions are first written to ``staging`` (a new, unused
-    folder), because Spark cannot overwrite a table while reading it, then swapped in with
-    dynamic partition overwrite. Merging the same batch again leaves the table unchanged.
+    stay. ``partition`` must be one of the keys and may be null; only partitions the batch
+    touches are rewritten, each as part files in the order of ``order_by``. The merged
+    partitions are first written to the session's checkpoint folder, because Spark cannot
+    overwrite a table while reading it, then swapped in with dynamic partition overwrite.
+    Merging the same batch again leaves the table unchanged.
     """
-    spark = batch.sparkSession
-    try:
-        old = spark.read.parquet(target)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        old = None
-    merged = batch
-    if old is not None:
-        touched = batch.select(partition).distinct()
-        kept = old.join(touched, partition, "left_semi").join(batch.select(*keys), list(keys), "left_anti")
-        merged = batch.unionByName(kept.select(*batch.columns))
-    merged.write.mode("errorifexists").partitionBy(partition).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .select(*batch.columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(target)
-    )
+    batch = materialize(batch, "batch")
+    old = read_existing(batch.sparkSession, target, batch.schema)
+    touched = batch.select(F.col(partition).alias("_touched")).distinct()
+    replaced = batch.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    kept = old.join(touched, F.col(partition).eqNullSafe(F.col("_touched")), "left_semi").join(replaced, same, "left_anti")
+    merged = materialize(batch.unionByName(kept.select(*batch.columns)), "merged")
+    merged.orderBy(partition, *(order_by or [k for k in keys if k != partition])).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(partition).parquet(target)

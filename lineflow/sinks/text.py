@@ -2,7 +2,7 @@
 
 ``mode`` is ``"errorifexists"`` (fail when the folder exists) or ``"overwrite"`` (replace
 it). Overwriting a folder that a query is still reading deletes its input before the read
-finishes, so every writer refuses an output path equal to or inside any input path.
+finishes, so every writer refuses an output path that equals, holds or lies inside an input.
 Ordered output is a global range-partitioned sort: each task writes one sorted part file
 and part files follow each other in key order, so no single task ever holds all rows.
 """
@@ -12,10 +12,11 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineflow.functions import format_record
+from lineflow.session import file_system
 
 _MODES = ("errorifexists", "overwrite")
 
@@ -33,12 +34,19 @@ def _normalise(path: str) -> str:
 
 
 def check_output_path(output: str, inputs: Iterable[str] = ()) -> None:
-    """Raise ``ValueError`` when ``output`` equals or lies inside one of ``inputs``."""
+    """Raise ``ValueError`` when ``output`` equals, holds or lies inside one of ``inputs``."""
     out = _normalise(output)
     for src in inputs:
         s = _normalise(src)
-        if out == s or out.startswith(s.rstrip("/") + "/"):
-            raise ValueError(f"output path {output!r} is equal to or inside input {src!r}")
+        if out == s or out.startswith(s.rstrip("/") + "/") or s.startswith(out.rstrip("/") + "/"):
+            raise ValueError(f"output path {output!r} overlaps input {src!r}")
+
+
+def check_new_folder(spark: SparkSession, output: str) -> None:
+    """Raise ``FileExistsError`` when ``output`` exists, whatever it holds."""
+    files, path = file_system(spark, output)
+    if files.exists(path):
+        raise FileExistsError(f"output folder {output!r} already exists")
 
 
 def write_delimited(

@@ -18,15 +18,16 @@ from lineflow.functions import field, split_fields, strict_int
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per line of the given files or folders: ``file``, ``pos``, ``line``.
 
-    ``pos`` orders lines in file order: ``(file, pos)`` ascending is the order the lines
-    were written. It pairs the split's start offset with an id that grows along the split;
-    both are fixed by the file layout and the scan's partitioning, so a retried task yields
-    the same values, and no shuffle is needed to number the lines.
+    ``pos`` ascending is the order of the files' paths and, within a file, the order in which
+    the lines were written. It holds the path, the split's start offset and an id that grows
+    along the split; all are fixed by the file layout and the scan's partitioning, so a
+    retried task yields the same values, and no shuffle is needed to place the lines.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     return spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file"),
         F.struct(
+            F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row"),
         ).alias("pos"),

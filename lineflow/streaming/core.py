@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lineflow.session import file_system
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def line_stream(
     spark: SparkSession,
@@ -18,9 +22,14 @@ def line_stream(
     """Stream the Parquet line files under ``folder``.
 
     With ``name``, only files called ``<name>.parquet`` or ``<name>-*.parquet`` are read
-    (a folder that holds several tables); otherwise every Parquet file in the folder is.
+    (a folder that holds several tables), or the files of the table if ``<name>.parquet`` is a
+    folder itself; without ``name`` every Parquet file in the folder is.
     The schema is taken from the files present at start.
     """
+    if name:
+        files, table = file_system(spark, f"{folder}/{name}.parquet")
+        if files.exists(table) and files.getFileStatus(table).isDirectory():
+            folder, name = f"{folder}/{name}.parquet", None
     glob = f"{{{name}.parquet,{name}-*.parquet}}" if name else "*.parquet"
     schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
@@ -73,7 +82,14 @@ def run_deduplicated(
         .foreachBatch(on_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    # A query keeps the settings of its start. The ids seen so far outgrow executor memory.
+    conf = stream.sparkSession.conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.start()
+    finally:
+        conf.set(_STATE_STORE, before)
 
 
 def _latest_snapshot(spark: SparkSession, output: str, upto_batch: int | None) -> int | None:

@@ -215,7 +215,12 @@ def heavy_phone_hours_stream(stream: DataFrame, output: str, available_now: bool
         merged = now.join(before.select("phone", "hour", F.col("total").alias("t0"), F.col("lines").alias("l0")),
                           ["phone", "hour"], "left")
         t0 = F.coalesce("t0", F.lit(0))
-        alerts = merged.where((t0 < HEAVY_HOUR_BYTES) & (t0 + F.col("total") >= HEAVY_HOUR_BYTES)).select(
+        # Negative counts can take an hour below the limit and up again, so alerts are looked up.
+        told = read_partials(spark, f"{output}/alerts", PHONE_HOUR_PARTIALS).where(
+            (F.col("batch_id") < batch_id) & (F.col("hour") >= earliest)
+        )
+        merged = merged.join(told.select("phone", "hour"), ["phone", "hour"], "left_anti")
+        alerts = merged.where(t0 + F.col("total") >= HEAVY_HOUR_BYTES).select(
             "phone", "hour", (t0 + F.col("total")).alias("total"), (F.coalesce("l0", F.lit(0)) + F.col("lines")).alias("lines")
         )
         write_batch_partition(alerts, f"{output}/alerts", batch_id)

@@ -140,7 +140,7 @@ def test_daily_upsert_is_order_free_and_idempotent(spark, data_root, scratch):
     target = f"{scratch}/target"
     for i, day in enumerate(order + [order[0], order[-1]]):
         batch = lines.where(access.folder_day() == F.lit(day))
-        access.merge_daily_traffic(batch, target, f"{scratch}/staging-{i}")
+        access.merge_daily_traffic(batch, target)
     got = sorted(map(tuple, spark.read.parquet(target).select("phone", "day", "up", "down", "total", "lines").collect()))
     once = sorted(map(tuple, access.traffic_daily_upsert(spark, f"{data_root}/odd", f"{scratch}/once").collect()))
     assert got == once and len(got) > 0

@@ -98,9 +98,9 @@ def test_upsert_replaces_matching_keys_and_keeps_the_rest(spark, scratch):
     d1, d2 = dt.date(2026, 10, 1), dt.date(2026, 10, 2)
     schema = "phone string, day date, total long"
     first = spark.createDataFrame([("a", d1, 1), ("b", d1, 2), ("a", d2, 3)], schema)
-    upsert_partitions(first, f"{scratch}/t", ["phone", "day"], "day", f"{scratch}/s1")
+    upsert_partitions(first, f"{scratch}/t", ["phone", "day"], "day")
     second = spark.createDataFrame([("a", d1, 10), ("c", d1, 5)], schema)
-    upsert_partitions(second, f"{scratch}/t", ["phone", "day"], "day", f"{scratch}/s2")
-    upsert_partitions(second, f"{scratch}/t", ["phone", "day"], "day", f"{scratch}/s3")
+    upsert_partitions(second, f"{scratch}/t", ["phone", "day"], "day")
+    upsert_partitions(second, f"{scratch}/t", ["phone", "day"], "day")
     got = sorted(map(tuple, spark.read.parquet(f"{scratch}/t").select("phone", "day", "total").collect()))
     assert got == [("a", d1, 10), ("a", d2, 3), ("b", d1, 2), ("c", d1, 5)]
