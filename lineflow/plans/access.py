@@ -23,7 +23,7 @@ from lineflow.operators.records import (
     quarantine,
 )
 from lineflow.operators.routing import bucket_by_prefix
-from lineflow.operators.windows import chunked_running_sum, rank_desc_within
+from lineflow.operators.windows import chunked_sessions, chunked_running_sum, rank_desc_within
 from lineflow.plans.inputs import good_traffic, stage_parsed, traffic_parsed, typed_access
 from lineflow.plans.sqlparts import bucket as _bucket
 from lineflow.plans.sqlparts import fields as _fields
@@ -233,6 +233,36 @@ def traffic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("hour", "lines", "phones", "up", "down", (F.col("up") + F.col("down")).alias("total"))
 
 
+def hourly_unique_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct phones and lines per UTC event hour."""
+    return traffic_hourly(spark, data_dir).select("hour", "phones", "lines")
+
+
+def host_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, errors (any status text but ``200``) and their share per host and UTC event hour."""
+    rows = typed_access(spark, data_dir, ["event_ts", "host", "status"]).where(F.col("event_ts").isNotNull())
+    out = _hourly(rows, ["host", "hour"]).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("status") != "200").alias("errors")
+    )
+    return out.select("host", "hour", "lines", "errors", (F.col("errors") / F.col("lines")).alias("error_rate"))
+
+
+def phone_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Usage sessions per phone split by more than ``gap_seconds`` without a line."""
+    rows = typed_access(spark, data_dir, ["event_ts", "phone", "up", "down"]).where(F.col("event_ts").isNotNull())
+    rows = materialize(rows.withColumn("micros", F.unix_micros("event_ts")))
+    numbered = chunked_sessions(rows, "phone", "micros", "line_id", gap_seconds * 1_000_000, 3_600_000_000)
+    out = numbered.groupBy("phone", "session_no").agg(
+        F.min("event_ts").alias("start_ts"),
+        F.max("event_ts").alias("end_ts"),
+        F.expr("(max(micros) - min(micros)) div 1000000").alias("duration_s"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("up").alias("up"),
+        F.sum("down").alias("down"),
+    )
+    return out.withColumn("total", F.col("up") + F.col("down"))
+
+
 def hourly_traffic_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour from the first to the last, with total, prev_total and change.
 

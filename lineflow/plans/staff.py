@@ -216,6 +216,20 @@ def dept_key_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dept_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department key's names with the range of line_ids over which they were current."""
+    usable = good(parse_dept(_dept(spark, data_dir))).select("dept_no", "dept_name", "line_id")
+    in_order = Window.partitionBy("dept_no").orderBy("line_id")
+    renamed = ~F.lag("dept_name").over(in_order).eqNullSafe(F.col("dept_name"))
+    periods = usable.withColumn("_renamed", renamed | (F.row_number().over(in_order) == 1)).where("_renamed")
+    return periods.select(
+        "dept_no",
+        "dept_name",
+        F.col("line_id").alias("from_line_id"),
+        F.lead("line_id").over(in_order).alias("until_line_id"),
+    )
+
+
 def duplicate_employee_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """emp_no values on 2+ line_ids, with how many distinct line texts they carry."""
     lines = distinct_wide_lines(_emp(spark, data_dir).select("line_id", "line"))
