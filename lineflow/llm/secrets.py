@@ -4,13 +4,14 @@ Three patterns find secrets that follow a known form. Others are found by how ra
 look: a window slides over every long token, the Shannon entropy of its characters is kept
 up to date from the counts of the one character that enters and the one that leaves, and
 stretches above the limit of their character class are reported unless an allow-list
-pattern explains them.
+pattern explains them. Where a pattern already covers part of a token, the rest of it is
+looked at like a token of its own.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from math import log2
 
 import pandas as pd
@@ -64,6 +65,26 @@ def random_stretches(token: str, limit: float, window: int = 24) -> list[tuple[i
     return out
 
 
+def _tokens_beside(text: str, known: list[tuple[int, int]], allowed: re.Pattern) -> Iterator[re.Match]:
+    """The tokens of ``text``, without the ``known`` spans in them and without allowed ones."""
+    covered: list[tuple[int, int]] = []
+    for start, end in sorted(known):
+        if covered and start <= covered[-1][1]:
+            start, end = covered[-1][0], max(end, covered.pop()[1])
+        covered.append((start, end))
+    first = 0
+    for token in _TOKEN.finditer(text):
+        while first < len(covered) and covered[first][1] <= token.start():
+            first += 1
+        if allowed.fullmatch(token[0]):
+            continue
+        at, i = token.start(), first
+        while i < len(covered) and covered[i][0] < token.end():
+            yield from _TOKEN.finditer(text, at, max(at, covered[i][0]))
+            at, i = covered[i][1], i + 1
+        yield from _TOKEN.finditer(text, at, max(at, token.end()))
+
+
 def secrets_in(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     """``kind, start, end`` of every secret of one text, in code points, by start and kind."""
     if not text:
@@ -71,9 +92,8 @@ def secrets_in(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, in
     found = [(m.start(), 0, m.end(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), 1, m.end(), "access") for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end(), "hex") for m in _HEX.finditer(text)]
-    known = sorted((start, end) for start, _, end, _ in found)
-    for match in _TOKEN.finditer(text):
-        if allowed.fullmatch(match[0]) or any(s < match.end() and e > match.start() for s, e in known):
+    for match in _tokens_beside(text, [(start, end) for start, _, end, _ in found], allowed):
+        if allowed.fullmatch(match[0]):
             continue
         order, (kind, _, limit) = next((i, c) for i, c in enumerate(ENTROPY_CLASSES, 3) if c[1].fullmatch(match[0]))
         for start, end in random_stretches(match[0], limit):
