@@ -85,24 +85,39 @@ def group_near_duplicates(
     """
     ids = docs.select(F.col(doc_id).alias("id"), fingerprints(text, shingle).alias("fingerprint"))
     ids = materialize(ids, "fingerprints")
-    prints = materialize(ids.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct-fingerprints")
+    return ids.join(_least_of_groups(ids, "id", distance), "fingerprint").select(
+        F.col("id").alias(doc_id), "fingerprint", F.col("least").alias("component_id")
+    )
+
+
+def _least_of_groups(rows: DataFrame, value: str, distance: int) -> DataFrame:
+    """``fingerprint, least``: the smallest ``value`` in the group of each distinct fingerprint."""
+    prints = materialize(rows.groupBy("fingerprint").agg(F.min(value).alias("least")), "distinct-fingerprints")
     groups = connected_components(close_fingerprints(prints, distance)).withColumnRenamed("node", "fingerprint")
     grouped = prints.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint"))
-    least = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
-    return ids.join(grouped.select("fingerprint", "group").join(least, "group"), "fingerprint").select(
-        F.col("id").alias(doc_id), "fingerprint", "component_id"
-    )
+    least = grouped.groupBy("group").agg(F.min("least").alias("least"))
+    return grouped.select("fingerprint", "group").join(least, "group").select("fingerprint", "least")
 
 
 def drop_near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 2
 ) -> DataFrame:
-    """``docs`` with only the smallest id of every group of near duplicates.
+    """``docs`` with only one row of every group of near duplicates.
 
-    Rows that share that id are one document and stay together; rows with a null id stay, as
-    nothing tells which of them to drop.
+    That is the row with the smallest id; a null id comes after all others. Ids may repeat: of
+    rows with the same id, a hash of the text decides, and between equal texts any one stays.
     """
-    groups = group_near_duplicates(docs, doc_id, text, shingle, distance)
-    extra = groups.where(F.col(doc_id) != F.col("component_id")).select(F.col(doc_id).alias("id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"))
-    return rows.join(extra, "id", "left_anti").select(unfolded("row", docs.columns))
+    # A row number is only the same in every later read if it is written with its row.
+    place = F.struct(
+        F.isnull(doc_id).alias("no_id"),
+        F.col(doc_id).alias("id"),
+        F.xxhash64(text).alias("digest"),
+        F.monotonically_increasing_id().alias("number"),
+    )
+    rows = docs.select(F.struct("*").alias("row"), place.alias("place"), fingerprints(text, shingle).alias("fingerprint"))
+    rows = materialize(rows, "fingerprinted-rows")
+    members = rows.select("fingerprint", "place")
+    first = _least_of_groups(members, "place", distance)
+    extra = members.join(first, "fingerprint").where("place.number <> least.number").select("place.number")
+    numbered = rows.select("row", "place.number")
+    return numbered.join(extra, "number", "left_anti").select(unfolded("row", docs.columns))

@@ -51,6 +51,12 @@ def test_near_duplicate_groups_match_brute_force(documents):
     assert sorted(r.doc_id for r in kept) == sorted(set(least.values()))
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_null(documents):
+    rows = [(1, "a b c"), (5, "a b c"), (5, "other words here"), (7, "twice"), (7, "twice"), (None, "no id"), (None, "no id"), (None, "twice")]
+    kept = simhash.drop_near_duplicates(documents(rows)).collect()
+    assert Counter(map(tuple, kept)) == Counter({(1, "a b c"): 1, (5, "other words here"): 1, (7, "twice"): 1, (None, "no id"): 1})
+
+
 @pytest.mark.parametrize("distance", [0, 2, 4])
 def test_close_fingerprints_connect_all_within_the_distance(spark, distance):
     rng = random.Random(distance)
