@@ -17,10 +17,13 @@ from lineflow.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a letter, whose language cannot be told."""
+    """Drops documents without a letter, whose language cannot be told.
+
+    Documents with letters stay even if no labelled one was there to learn a language from.
+    """
     model = language.fit_language_model(docs.where(~held_out()))
     found = docs.select(F.struct("*").alias("row"), model.column("text").alias("found"))
-    return found.where(F.col("found.lang") != language.UNDETERMINED).select("row.*")
+    return found.where("found.has_letters").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -70,24 +70,28 @@ class LanguageModel:
         return _kernel(texts, landmarks) @ self.weights
 
     def column(self, text: str) -> F.Column:
-        """A struct ``lang, score`` for a text column. Texts that are null or have no letter
-        get ``und`` and 0."""
+        """A struct ``lang, score, has_letters`` for a text column. Texts that are null or have
+        no letter get ``und`` and 0, and so do all texts if the model knows no language;
+        ``has_letters`` tells the two apart."""
         model = self
 
-        @F.arrow_udf("lang string, score double")
+        @F.arrow_udf("lang string, score double, has_letters boolean")
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             landmarks = _unit_rows(np.unpackbits(model.landmarks, axis=1))
             names = np.array(model.languages, object)
             for texts in batches:
                 lang, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+                letters = np.zeros(len(texts), bool)
                 for at in range(0, len(texts), _BATCH):
                     found = [(i, presence(texts[i].as_py())) for i in range(at, min(at + _BATCH, len(texts)))]
                     rows = [i for i, p in found if p is not None]
+                    letters[rows] = True
                     if rows and len(names):
                         each = model.scores(np.stack([p for _, p in found if p is not None]), landmarks)
                         lang[rows] = names[each.argmax(axis=1)]
                         score[rows] = np.clip(each.max(axis=1), 0, 1)
-                yield pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score)], ["lang", "score"])
+                columns = [pa.array(lang, pa.string()), pa.array(score), pa.array(letters)]
+                yield pa.StructArray.from_arrays(columns, ["lang", "score", "has_letters"])
 
         return predict(text)
 
@@ -161,6 +165,7 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``; columns of these names are replaced."""
+    """``docs`` with ``lang_pred``, ``score`` and ``has_letters``; columns of these names are replaced."""
     found = docs.select(F.struct("*").alias("row"), model.column(text).alias("found"))
-    return found.select(unfolded("row", docs.columns, lang_pred=F.col("found.lang"), score=F.col("found.score")))
+    added = {"lang_pred": F.col("found.lang"), "score": F.col("found.score"), "has_letters": F.col("found.has_letters")}
+    return found.select(unfolded("row", docs.columns, **added))

@@ -219,6 +219,12 @@ def test_pipeline_on_odd_documents(spark, scratch):
     assert {"shard", "slot"} <= set(result.columns)
 
 
+def test_documents_stay_when_no_language_is_labelled(spark, documents, scratch):
+    rows = [(1, "the house", None), (2, "12 34", None), (3, None, None), (4, "das Haus", None)]
+    docs = documents(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()) == [1, 4]
+
+
 def test_pipeline_on_an_empty_table(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
