@@ -26,19 +26,27 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{24,}")
-#: By character class: what a token consists of, and the bits per character of a random one.
+_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: What is looked at in a token: all of it, and the runs without separators and of one case,
+#: as a key can follow a path or a prefix of another alphabet.
+_PARTS = tuple(re.compile(f"[{chars}]{{16,}}") for chars in ("A-Za-z0-9+/_=-", "A-Za-z0-9", "a-z0-9", "A-Z0-9"))
+#: By character class, smallest alphabet first: what a part consists of, and the bits per
+#: character from which windows of 16, 20 and 24 characters count as random. Of random strings
+#: of that length (base32 for upper case), 93 to 99 in 100 reach the limit.
 ENTROPY_CLASSES = (
-    ("random_hex", re.compile(r"[0-9A-Fa-f-]+"), 3.2),
-    ("random_base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 4.05),
+    ("random_hex", re.compile(r"[0-9A-Fa-f-]+"), {16: 2.75, 20: 2.96, 24: 3.2}),
+    ("random_upper", re.compile(r"[A-Z0-9]+"), {16: 3.15, 20: 3.4, 24: 3.6}),
+    ("random_lower", re.compile(r"[a-z0-9]+"), {16: 3.2, 20: 3.44, 24: 3.65}),
+    ("random_base64", re.compile(r"[A-Za-z0-9+/_=-]+"), {16: 3.45, 20: 3.68, 24: 4.05}),
 )
 #: Tokens that look random but are no secrets: words without digits, plain numbers, UUIDs,
-#: paths of words, and fill characters.
+#: paths of words, fill characters, and names of words with a short number behind them.
 ALLOWED = (
     r"[A-Za-z_=/+-]+",
     r"[0-9_=/+-]+",
     r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
     r"/?([A-Za-z]*|[0-9]*)([/_-]([A-Za-z]*|[0-9]*))*",
+    r"(?=.*[a-z]{{3}}){0}([/_=+-]{0})*".format(r"(([A-Z]?[a-z]+([A-Z][a-z]+)*|[A-Z]{0,4})[0-9]{0,4}|[0-9]{1,4}[a-z]{1,3})"),
 )
 
 
@@ -85,6 +93,25 @@ def _tokens_beside(text: str, known: list[tuple[int, int]], allowed: re.Pattern)
         yield from _TOKEN.finditer(text, at, max(at, token.end()))
 
 
+def _random_spans(text: str, token: re.Match, allowed: re.Pattern) -> list[tuple[int, int, int, str]]:
+    """``start, order, end, kind`` of the random stretches of one token; overlapping ones are joined."""
+    found = []
+    for start, end in {m.span() for part in _PARTS for m in part.finditer(text, *token.span())}:
+        part = text[start:end]
+        if allowed.fullmatch(part):
+            continue
+        order, (kind, _, limits) = next((i, c) for i, c in enumerate(ENTROPY_CLASSES, 3) if c[1].fullmatch(part))
+        window = max(w for w in limits if w <= len(part))
+        found += [(start + a, order, start + b, kind) for a, b in random_stretches(part, limits[window], window)]
+    out: list[tuple[int, int, int, str]] = []
+    for start, order, end, kind in sorted(found):
+        if out and start < out[-1][2]:
+            first, other, last, name = out.pop()
+            start, end, (order, kind) = first, max(end, last), min((order, kind), (other, name))
+        out.append((start, order, end, kind))
+    return out
+
+
 def secrets_in(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     """``kind, start, end`` of every secret of one text, in code points, by start and kind."""
     if not text:
@@ -92,12 +119,9 @@ def secrets_in(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, in
     found = [(m.start(), 0, m.end(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), 1, m.end(), "access") for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end(), "hex") for m in _HEX.finditer(text)]
-    for match in _tokens_beside(text, [(start, end) for start, _, end, _ in found], allowed):
-        if allowed.fullmatch(match[0]):
-            continue
-        order, (kind, _, limit) = next((i, c) for i, c in enumerate(ENTROPY_CLASSES, 3) if c[1].fullmatch(match[0]))
-        for start, end in random_stretches(match[0], limit):
-            found.append((match.start() + start, order, match.start() + end, kind))
+    for token in _tokens_beside(text, [(start, end) for start, _, end, _ in found], allowed):
+        if not allowed.fullmatch(token[0]):
+            found += _random_spans(text, token, allowed)
     return [(kind, start, end) for start, _, end, kind in sorted(found)]
 
 
