@@ -45,7 +45,7 @@ ALLOWED = (
     r"[A-Za-z_=/+-]+",
     r"[0-9_=/+-]+",
     r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
-    r"/?([A-Za-z]*|[0-9]*)([/_-]([A-Za-z]*|[0-9]*))*",
+    r"/?(?:[A-Za-z]+|[0-9]+)?(?:[/_-]+(?:[A-Za-z]+|[0-9]+))*[/_-]*",
     r"(?=.*[a-z]{{3}}){0}([/_=+-]{0})*".format(r"(([A-Z]?[a-z]+([A-Z][a-z]+)*|[A-Z]{0,4})[0-9]{0,4}|[0-9]{1,4}[a-z]{1,3})"),
 )
 
