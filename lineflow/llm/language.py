@@ -9,7 +9,6 @@ a text is scored by one matrix product with the landmarks and one with the weigh
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -24,7 +23,6 @@ from lineflow.llm.rows import unfolded
 FEATURES = 1 << 15  # sequences share this many hashed slots
 LONGEST = 4
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _BATCH = 64
 _PIECE = 1 << 20
 
@@ -42,7 +40,7 @@ def _folded() -> np.ndarray:
 
 def presence(text: str | None) -> np.ndarray | None:
     """Which hashed letter sequences the whole text holds; None if it has no letter."""
-    if not text or not _LETTER.search(text):
+    if not text or not any(map(str.isalpha, text)):
         return None
     out = np.zeros(FEATURES, bool)
     for at in range(0, len(text), _PIECE):
@@ -113,20 +111,18 @@ def fit_language_model(
     lang: str = "lang",
     sample_rows: int = 2000,
     landmarks: int = 160,
-    max_languages: int = 200,
     ridge: float = 1e-3,
 ) -> LanguageModel:
     """Learn the languages of ``labelled`` from a bounded sample of its rows.
 
     The sample holds up to ``sample_rows`` rows, spread evenly over the languages and picked by
-    a hash of ``doc_id``; ``landmarks`` of them become landmarks. Of more than ``max_languages``
-    languages the most frequent are learned. Rows whose text or language is null, or whose
-    text has no letter, teach nothing; without any other row the model knows no language and
-    calls every text undetermined.
+    a hash of ``doc_id``, but at least one row of every language; ``landmarks`` of them become
+    landmarks. Rows whose text or language is null, or whose text has no letter, teach nothing;
+    without any other row the model knows no language and calls every text undetermined.
     """
     rows = labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     rows = rows.where("text is not null and lang is not null")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    sizes = rows.groupBy("lang").count().orderBy("lang").collect()
     if not sizes:
         return LanguageModel((), np.zeros((0, FEATURES // 8), np.uint8), np.zeros((0, 0)))
     each = max(1, sample_rows // len(sizes))
