@@ -170,6 +170,17 @@ def test_mix_comes_near_its_targets_and_repeats_itself(documents):
     assert mixing.mix_sources(documents([], "doc_id long, text string, source string")).count() == 0
 
 
+def test_small_uneven_sources_miss_their_target_by_half_a_document_at_most(documents):
+    rng = random.Random(4)
+    rows = [(i, "w " * int(10 ** rng.uniform(0, 4)), f"s{i % 9}" if i % 9 else None, 1, 2, 3) for i in range(200)]
+    docs = documents(rows, "doc_id long, text string, source string, target int, copies int, chance int")
+    taken, target, largest = defaultdict(int), {}, defaultdict(int)
+    for r in mixing.plan_mix(docs).collect():
+        taken[r.source] += r.copies * r["size"]
+        target[r.source], largest[r.source] = r.target, max(largest[r.source], r["size"])
+    assert all(abs(taken[s] - target[s]) <= 0.7 * largest[s] for s in target)
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 5, 16, 17, 1000, 65537])
 def test_permutation_visits_every_place_and_can_be_undone(size):
     order = sharding.Permutation(size, seed=9)
