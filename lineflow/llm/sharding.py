@@ -63,7 +63,7 @@ def shard_rows(docs: DataFrame, shards: int, by: str = "doc_id", seed: int = 0)
     equal in it by a hash of all their columns, so runs over the same rows agree; rows equal
     in everything take neighbouring numbers. Columns named ``shard`` or ``slot`` are replaced.
     """
-    hashable = [f.name for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    hashable = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
     keyed = docs.select(F.struct("*").alias("row"), F.col(by).alias("by"), F.xxhash64(*hashable).alias("tie"))
     ordered = keyed.repartitionByRange("by", "tie").sortWithinPartitions("by", "tie")
     rows = materialize(ordered.select("row", F.monotonically_increasing_id().alias("at")), "numbered")
