@@ -1,6 +1,6 @@
 """Sessions, error rates, word pairs and department history on a few made-up lines."""
 
-from conftest import write_lines_table
+from line_tables import write_lines_table
 from lineflow.plans import access, staff, words
 
 START = 1_790_812_800  # 2026-10-01 00:00 UTC

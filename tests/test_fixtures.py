@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import write_lines_table
+from line_tables import write_lines_table
 from lineflow.plans import access, hits, profile, staff, words
 
 

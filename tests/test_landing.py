@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import write_lines_table
+from line_tables import write_lines_table
 from lineflow.cli import main
 from lineflow.operators.aggregates import last_per_key
 from lineflow.plans import access, hits, staff
