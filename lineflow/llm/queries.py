@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineflow.llm import contamination, language, mixing, repeats, secrets, sharding, simhash, substrings, url_filter, vectors
+from lineflow.llm import contamination, language, mixing, repeats, secrets, sharding, simhash, substrings, tokens, url_filter, vectors
 from lineflow.session import materialize
 
 #: Hosts and paths with the verdict for everything below them.
@@ -107,3 +107,14 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near duplicates of every embedding among those with its label."""
     return vectors.link_near_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's tokens, and the digest of the text decoded from them."""
+    encoded = tokens.encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return tokens.decode_tokens(encoded.drop("text")).select(
+        "doc_id",
+        F.expr("octet_length(tokens) div 4").cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
