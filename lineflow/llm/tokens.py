@@ -29,7 +29,7 @@ PIECE = 1 << 18  # characters
 #: No match goes on with white space after anything else, nor from a full stop to a letter.
 _SAFE = re.compile("(?<=[!-~])(?=[ \t\n\r])|(?<=[。，、！？])(?=[一-龥ぁ-ゖァ-ヺ])")
 #: All characters that the pattern's ``\s`` stands for. Its engine gives up on runs of about a million.
-_LONG_GAP = re.compile("[\t-\r \x85\xa0  -     　]{100000,}")
+_LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 def _pieces(text: str) -> Iterator[tuple[str, bool]]:
