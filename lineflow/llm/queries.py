@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineflow.llm import contamination, language, mixing, repeats, secrets, sharding, simhash, substrings, tokens, url_filter, vectors
+from lineflow.llm import contamination, language, mixing, repeats, search, secrets, sharding, simhash, substrings, tokens, url_filter, vectors
 from lineflow.session import materialize
 
 #: Hosts and paths with the verdict for everything below them.
@@ -118,3 +118,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    index = materialize(search.index_documents(_table(spark, data_dir, "documents")), "search-index")
+    return search.search(index, _table(spark, data_dir, "benchmark"))
