@@ -312,7 +312,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, item_id: str = "it
         shared = spark.sparkContext.broadcast(part.orderBy("item").toArrow())
 
         wanted = part.select(F.col("term").alias("wanted")).distinct().unionByName(spark.createDataFrame([(None,)], "wanted string"))
-        lists = index.join(wanted, F.col("term").eqNullSafe(F.col("wanted")), "left_semi")
+        lists = index.join(F.broadcast(wanted), F.col("term").eqNullSafe(F.col("wanted")), "left_semi")
         best = best.unionByName(lists.groupBy("shard").applyInArrow(_ranker(shared, collection, k), best.schema))
     order = Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
