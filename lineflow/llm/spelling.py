@@ -27,8 +27,8 @@ from lineflow.session import materialize
 WORDS = r"[A-Za-zÀ-ÿ]+"
 WORDS_PER_BLOCK = 4  # 16 bits a word, 5 of them set: about 1 error in 100
 MAX_BLOCKS = 1 << 22  # 8 bytes each, in one broadcast
-_HELD = 500_000  # distinct words that a task counts before it passes them on
-_CELLS = 1 << 20  # letters edited at a time
+_HELD = 200_000  # distinct words that a task counts before it passes them on
+_CELLS = 1 << 18  # letters edited at a time
 _STEP = 0x9E3779B97F4A7C15
 _BACK = np.uint64(pow(_STEP, -1, 1 << 64))
 
