@@ -7,7 +7,7 @@
 
 ``run`` writes a query's rows as Parquet under ``--output`` (jobs also write their text
 lines and quarantine there). ``import-text`` turns plain text files into a line table
-(``line_id, file, line, ingest_ts``) that the queries read. Spark settings come from the
+(``line_id, file, line_no, line, ingest_ts``) that the queries read. Spark settings come from the
 usual ``spark-submit`` configuration; ``spark.checkpoint.dir`` must name a shared folder.
 """
 
@@ -18,14 +18,13 @@ import inspect
 import sys
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from lineflow.plans import access, approx, batch, graphs, hits, models, profile, staff, streams, words
-from lineflow.sources.text_files import read_text_lines
+from lineflow.plans import access, approx, batch, forecast, graphs, hits, masked_export, models, profile, restatement, staff, streams, word_index, words
+from lineflow.sources.numbered_text import read_numbered_lines
 
 QUERIES = {
     name: fn
-    for module in (access, approx, graphs, hits, models, profile, staff, streams, words, batch)
+    for module in (access, approx, forecast, graphs, hits, masked_export, models, profile, restatement, staff, streams, word_index, words, batch)
     for name, fn in vars(module).items()
     if inspect.isfunction(fn)
     and fn.__module__ == module.__name__
@@ -69,14 +68,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "daily":
         batch.daily_batch_run(spark, args.data, args.output).show(truncate=False)
     elif args.command == "import-text":
-        lines = read_text_lines(spark, args.input)
-        # Ids follow the sorted lines, so a later file's lines have larger ids whatever its size.
-        table = lines.orderBy("pos").select(
-            F.monotonically_increasing_id().alias("line_id"),
-            "file",
-            "line",
-            F.current_timestamp().alias("ingest_ts"),
-        )
+        # Ids follow the files' paths and lines, so the last line for a key is the one that came last.
+        table = read_numbered_lines(spark, args.input)
         table.write.mode("errorifexists").parquet(f"{args.output}/{args.table}.parquet")
     return 0
 

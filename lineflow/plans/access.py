@@ -23,7 +23,7 @@ from lineflow.operators.records import (
     quarantine,
 )
 from lineflow.operators.routing import bucket_by_prefix
-from lineflow.operators.windows import chunked_sessions, chunked_running_sum, rank_desc_within
+from lineflow.operators.windows import chunked_sessions, chunked_running_sum, rank_desc_within, successive_rows
 from lineflow.plans.inputs import good_traffic, stage_parsed, traffic_parsed, typed_access
 from lineflow.plans.sqlparts import bucket as _bucket
 from lineflow.plans.sqlparts import fields as _fields
@@ -263,6 +263,58 @@ def phone_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800)
     return out.withColumn("total", F.col("up") + F.col("down"))
 
 
+def access_point_moves(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """How often phones in use change from one access point to another, and how many phones do.
+
+    Two successive lines of a phone belong to one session if no more than ``gap_seconds`` lie between.
+    """
+    rows = typed_access(spark, data_dir, ["event_ts", "phone", "access_point"]).where(F.col("event_ts").isNotNull())
+    rows = materialize(rows.select("phone", F.unix_micros("event_ts").alias("micros"), "line_id", access_mac("access_point").alias("mac")))
+    hour = F.floor(F.col("micros") / 3_600_000_000)
+    steps = successive_rows(rows, ["phone"], ["micros", "line_id"], hour, ["mac"])
+    moves = steps.where("before.mac <> after.mac").where(F.col("after.micros") - F.col("before.micros") <= gap_seconds * 1_000_000)
+    per_phone = moves.groupBy(F.col("before.mac").alias("from_mac"), F.col("after.mac").alias("to_mac"), "phone").agg(F.count("*").alias("moves"))
+    return per_phone.groupBy("from_mac", "to_mac").agg(F.sum("moves").alias("moves"), F.count("*").alias("phones"))
+
+
+def phone_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per phone with its volume, its reach, and where most of its traffic goes.
+
+    Each line gives one row for its access point, host, category and hour. They are added up per
+    phone and value before anything is compared, so all the "most" columns come from one pass and
+    a busy phone sends no more rows than it has different values.
+    """
+    rows = typed_access(spark, data_dir, ["event_ts", "phone", "access_point", "host", "category", "up", "down"])
+    kinds = {
+        "mac": access_mac("access_point"),
+        "host": F.col("host"),
+        "category": F.col("category"),
+        "hour": F.lpad(F.floor(F.pmod(F.unix_seconds("event_ts"), F.lit(86400)) / 3600).cast("string"), 2, "0"),
+    }
+    values = F.array(*[F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in kinds.items()])
+    spread = rows.select("phone", (F.col("up") + F.col("down")).alias("total"), F.inline(values)).where("value is not null")
+    sums = spread.groupBy("phone", "kind", "value").agg(F.count(F.lit(1)).alias("lines"), F.sum("total").alias("total"))
+    of = lambda kind, value: F.when(F.col("kind") == kind, value)
+    most = lambda kind, by="total": F.min(of(kind, F.struct((-F.col(by)).alias("by"), "value")))["value"]  # ties: the smallest text
+    return sums.groupBy("phone").agg(
+        F.sum(of("mac", F.col("lines"))).alias("lines"),
+        F.sum(of("mac", F.col("total"))).alias("total"),
+        F.count_if(F.col("kind") == "mac").alias("macs"),
+        F.count_if(F.col("kind") == "host").alias("hosts"),
+        most("host").alias("top_host"),
+        most("category").alias("top_category"),
+        most("mac").alias("top_mac"),
+        most("hour", "lines").cast("int").alias("busiest_hour"),
+    )
+
+
+def phone_profile_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the phone profiles as a table and return it."""
+    output = output or new_run_dir(spark, "phone_profiles")
+    write_table(phone_profiles(spark, data_dir), f"{output}/table", inputs=[table_path(data_dir, "access_log")])
+    return spark.read.parquet(f"{output}/table")
+
+
 def hourly_traffic_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour from the first to the last, with total, prev_total and change.
 
@@ -563,3 +615,26 @@ FROM d GROUP BY phone, day"""
 
 ACCESS_LOG_DAILY_TABLES_SQL = f"""WITH {_typed_access_cte()}
 SELECT line_id, event_ts::DATE AS day, event_ts, phone, up, down, status FROM a"""
+
+ACCESS_POINT_MOVES_SQL = f"""WITH {_typed_access_cte()},
+m AS (SELECT phone, event_ts, upper(split_part(access_point, ':', 1)) AS mac,
+             lag(upper(split_part(access_point, ':', 1))) OVER w AS before, lag(event_ts) OVER w AS before_ts
+      FROM a WHERE event_ts IS NOT NULL WINDOW w AS (PARTITION BY phone ORDER BY event_ts, line_id))
+SELECT before AS from_mac, mac AS to_mac, count(*) AS moves, count(DISTINCT phone) AS phones
+FROM m WHERE before <> mac AND event_ts - before_ts <= INTERVAL 30 MINUTE GROUP BY 1, 2"""
+
+PHONE_PROFILE_SQL = f"""WITH {_typed_access_cte()},
+m AS (SELECT *, upper(split_part(access_point, ':', 1)) AS mac, up + down AS bytes FROM a),
+t AS (SELECT phone, count(*) AS lines, sum(bytes)::BIGINT AS total, count(DISTINCT mac) AS macs, count(DISTINCT host) AS hosts
+      FROM m GROUP BY phone),
+first_host AS (SELECT DISTINCT ON (phone) phone, host FROM (SELECT phone, host, sum(bytes) AS b FROM m WHERE host IS NOT NULL GROUP BY 1, 2)
+               ORDER BY phone, b DESC, host),
+first_category AS (SELECT DISTINCT ON (phone) phone, category
+                   FROM (SELECT phone, category, sum(bytes) AS b FROM m WHERE category IS NOT NULL GROUP BY 1, 2)
+                   ORDER BY phone, b DESC, category),
+first_mac AS (SELECT DISTINCT ON (phone) phone, mac FROM (SELECT phone, mac, sum(bytes) AS b FROM m GROUP BY 1, 2) ORDER BY phone, b DESC, mac),
+first_hour AS (SELECT DISTINCT ON (phone) phone, hour
+               FROM (SELECT phone, hour(event_ts)::INTEGER AS hour, count(*) AS c FROM m WHERE event_ts IS NOT NULL GROUP BY 1, 2)
+               ORDER BY phone, c DESC, hour)
+SELECT t.*, host, category, mac, hour FROM t LEFT JOIN first_host USING (phone) LEFT JOIN first_category USING (phone)
+LEFT JOIN first_mac USING (phone) LEFT JOIN first_hour USING (phone)"""

@@ -179,6 +179,54 @@ def visitor_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800
     )
 
 
+def page_entry_exit(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Per page: sessions that see it, start there, end there, or see nothing else.
+
+    A session's first and last hit are the least and greatest of its pages' first and last hits,
+    so sessions are summed up page by page and never sorted as a whole.
+    """
+    rows = materialize(timed_hits(spark, data_dir, ["visitor", "page", "event_secs"]))
+    numbered = chunked_sessions(rows, "visitor", "event_secs", "line_id", gap_seconds)
+    at = F.struct("event_secs", "line_id")
+    seen = numbered.groupBy("visitor", "session_no", "page").agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("hits")
+    )
+    seen = materialize(seen, "session-pages")
+    sessions = seen.groupBy("visitor", "session_no").agg(
+        F.min_by("page", "first").alias("entry"), F.max_by("page", "last").alias("exit"), F.sum("hits").alias("hits")
+    )
+    ends = sessions.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("entry").alias("page"), F.lit(1).alias("entry"), F.lit(0).alias("exit"), (F.col("hits") == 1).cast("int").alias("bounce")),
+                F.struct(F.col("exit").alias("page"), F.lit(0).alias("entry"), F.lit(1).alias("exit"), F.lit(0).alias("bounce")),
+            )
+        )
+    )
+    per_page = ends.groupBy("page").agg(
+        F.sum("entry").alias("entries"), F.sum("exit").alias("exits"), F.sum("bounce").alias("bounces")
+    )
+    none = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return (
+        seen.groupBy("page").agg(F.count(F.lit(1)).alias("sessions"))
+        .join(per_page, "page", "left")
+        .select("page", "sessions", none("entries"), none("exits"), none("bounces"), F.try_divide("bounces", "entries").alias("bounce_rate"))
+    )
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of first visits and number of days later: visitors who are back, and their share.
+
+    The windows hold one row per active day of one visitor, then one row per day of a cohort.
+    """
+    days = timed_hits(spark, data_dir, ["visitor", "event_ts"]).select("visitor", utc_date("event_ts").alias("day")).distinct()
+    first_day = F.min("day").over(Window.partitionBy("visitor"))
+    since = days.select(first_day.alias("first_day"), "day").select("first_day", F.date_diff("day", "first_day").alias("days_later"))
+    back = since.groupBy("first_day", "days_later").agg(F.count(F.lit(1)).alias("visitors"))
+    cohort = F.max("visitors").over(Window.partitionBy("first_day"))  # all of them are there on the first day
+    return back.withColumn("cohort", cohort).withColumn("share", F.col("visitors") / F.col("cohort"))
+
+
 def referrer_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (referrer page, page): hits and distinct visitors, from lines with 4+ fields."""
     p = hits_parsed(spark, data_dir).where(F.col("n") >= 4)
@@ -257,3 +305,24 @@ c AS (SELECT page, count(*) AS views FROM h WHERE n >= 2 GROUP BY page),
 k AS (SELECT {_unicode_lower("regexp_replace(page, '^ +| +$', '', 'g')")} AS norm, page, views FROM c),
 grp AS (SELECT norm, count(*) AS variants, sum(views) AS group_views FROM k GROUP BY norm)
 SELECT k.norm, page, views, group_views::BIGINT AS group_views FROM k JOIN grp USING (norm) WHERE variants >= 2"""
+
+PAGE_ENTRY_EXIT_SQL = f"""WITH {_hits_cte()},
+o AS (SELECT visitor, page, secs, line_id,
+             CASE WHEN lag(secs) OVER w IS NULL OR secs - lag(secs) OVER w > 1800 THEN 1 ELSE 0 END AS start
+      FROM h WHERE n >= 3 AND secs IS NOT NULL WINDOW w AS (PARTITION BY visitor ORDER BY secs, line_id)),
+s AS (SELECT *, sum(start) OVER (PARTITION BY visitor ORDER BY secs, line_id ROWS UNBOUNDED PRECEDING) AS session_no FROM o),
+e AS (SELECT *, row_number() OVER (PARTITION BY visitor, session_no ORDER BY secs, line_id) AS up,
+             row_number() OVER (PARTITION BY visitor, session_no ORDER BY secs DESC, line_id DESC) AS down FROM s)
+SELECT page, count(DISTINCT (visitor, session_no)) AS sessions, count(*) FILTER (WHERE up = 1) AS entries,
+       count(*) FILTER (WHERE down = 1) AS exits, count(*) FILTER (WHERE up = 1 AND down = 1) AS bounces,
+       CASE WHEN count(*) FILTER (WHERE up = 1) > 0
+            THEN count(*) FILTER (WHERE up = 1 AND down = 1) / count(*) FILTER (WHERE up = 1) END::DOUBLE AS bounce_rate
+FROM e GROUP BY page"""
+
+VISITOR_RETENTION_SQL = f"""WITH {_hits_cte()},
+d AS (SELECT DISTINCT visitor, make_timestamp(secs * 1000000)::DATE AS day FROM h WHERE n >= 3 AND secs IS NOT NULL),
+f AS (SELECT visitor, min(day) AS first_day FROM d GROUP BY visitor),
+c AS (SELECT first_day, count(*) AS cohort FROM f GROUP BY first_day)
+SELECT first_day, (day - first_day)::INTEGER AS days_later, count(*) AS visitors, any_value(cohort) AS cohort,
+       (count(*) / any_value(cohort))::DOUBLE AS share
+FROM d JOIN f USING (visitor) JOIN c USING (first_day) GROUP BY 1, 2"""

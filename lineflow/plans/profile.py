@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lineflow.functions import split_fields
 from lineflow.operators.joins import broadcast_if_small
-from lineflow.session import new_run_dir
+from lineflow.operators.windows import successive_rows
+from lineflow.session import materialize, new_run_dir
 from lineflow.sinks import write_table
 from lineflow.sources.inventory import line_file_inventory
 from lineflow.sources.tables import LINE_TABLES, distinct_lines, distinct_wide_lines, line_table, table_path
@@ -72,6 +73,38 @@ def resent_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("copies") >= 2)
 
 
+def collector_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest time that each log collector delivered nothing, up to the table's latest line.
+
+    A collector is the name of a file without its folders. A few collectors may hold all lines, so
+    the times are compared minute by minute and only the ends of the minutes with each other.
+    """
+    parts = []
+    for t in ("access_log", "hit_log"):
+        lines = line_table(spark, data_dir, t).select(F.lit(t).alias("table_name"), "line_id", F.substring_index("file", "/", -1).alias("collector"), "ingest_ts")
+        parts.append(distinct_lines(lines))
+    keys = ["table_name", "collector"]
+    lines = parts[0].unionByName(parts[1]).select(*keys, F.unix_micros("ingest_ts").alias("at"))
+    times = materialize(lines.groupBy(*keys, "at").agg(F.count(F.lit(1)).alias("lines")), "arrivals")
+    spans = materialize(
+        times.groupBy(*keys).agg(F.sum("lines").alias("lines"), F.min("at").alias("first"), F.max("at").alias("last")), "collectors"
+    )
+    steps = successive_rows(times, keys, ["at"], F.floor(F.col("at") / 60_000_000))
+    silence = lambda start, end: F.struct((end - start).alias("length"), (-start).alias("start"))  # the earliest of equal ones is the greatest
+    between = steps.select(*keys, silence(F.col("before.at"), F.col("after.at")).alias("silence"))
+    ends = spans.groupBy("table_name").agg(F.max("last").alias("end"))
+    since = spans.join(F.broadcast(ends), "table_name").select(*keys, silence(F.col("last"), F.col("end")).alias("silence"))
+    longest = between.unionByName(since).groupBy(*keys).agg(F.max("silence").alias("silence"))
+    return spans.join(longest, keys).select(
+        *keys,
+        "lines",
+        F.timestamp_micros("first").alias("first_ts"),
+        F.timestamp_micros("last").alias("last_ts"),
+        F.timestamp_micros(-F.col("silence.start")).alias("silence_start"),
+        F.expr("silence.length div 1000000").alias("silence_s"),
+    )
+
+
 # --- reference SQL (DuckDB over the line tables), compared with the queries in tests ---
 
 def _union_lines(tables: tuple[str, ...], cols: str = "line_id, line") -> str:
@@ -91,3 +124,11 @@ FROM u GROUP BY 1, 2"""
 RESENT_LINES_REPORT_SQL = f"""WITH u AS ({_union_lines(('access_log', 'hit_log'))})
 SELECT table_name, line, count(*) AS copies, min(line_id) AS first_line_id, max(line_id) AS last_line_id
 FROM u GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+COLLECTOR_SILENCES_SQL = f"""WITH u AS ({_union_lines(('access_log', 'hit_log'), 'line_id, file, ingest_ts')}),
+c AS (SELECT table_name, split_part(file, '/', -1) AS collector, timezone('UTC', ingest_ts) AS ts,
+             max(timezone('UTC', ingest_ts)) OVER (PARTITION BY table_name) AS table_end FROM u),
+g AS (SELECT *, coalesce(lead(ts) OVER (PARTITION BY table_name, collector ORDER BY ts), table_end) - ts AS gap FROM c),
+b AS (SELECT *, row_number() OVER (PARTITION BY table_name, collector ORDER BY gap DESC, ts) AS place FROM g)
+SELECT table_name, collector, count(*) AS lines, min(ts) AS first_ts, max(ts) AS last_ts, max(ts) FILTER (WHERE place = 1) AS silence_start,
+       (epoch_us(max(gap)) // 1000000)::BIGINT AS silence_s FROM b GROUP BY 1, 2"""
