@@ -15,7 +15,7 @@ from lineflow.operators.records import HIT_COLUMNS, good, quarantine
 from lineflow.operators.windows import chunked_sessions
 from lineflow.plans.inputs import good_hits, hits_parsed, stage_parsed, timed_hits
 from lineflow.session import materialize, new_run_dir
-from lineflow.sinks import check_new_folder, check_output_path, upsert_partitions, write_delimited, write_table
+from lineflow.sinks import check_new_folder, check_output_path, check_replaceable, upsert_partitions, write_delimited, write_table
 from lineflow.sources.tables import distinct_lines, line_table, table_path
 from lineflow.plans.sqlparts import hits_cte as _hits_cte
 from lineflow.plans.sqlparts import unicode_lower as _unicode_lower
@@ -73,6 +73,7 @@ def hit_log_trim_job(spark: SparkSession, data_dir: str, output: str | None = No
     """Write ``visitor TAB page`` lines (no grouping or sorting); replace ``output``;
     refuse an output inside the input."""
     output = output or new_run_dir(spark, "hit_log_trim")
+    check_replaceable(spark, output, ["table", "lines", "quarantine"])
     inputs = [table_path(data_dir, "hit_log")]
     check_output_path(output, inputs)
     parsed = stage_parsed(hits_parsed(spark, data_dir), ["visitor", "page"])

@@ -9,7 +9,7 @@ from lineflow.functions import split_fields
 from lineflow.operators.joins import broadcast_if_small
 from lineflow.operators.windows import successive_rows
 from lineflow.session import materialize, new_run_dir
-from lineflow.sinks import write_table
+from lineflow.sinks import check_replaceable, write_table
 from lineflow.sources.inventory import line_file_inventory
 from lineflow.sources.tables import LINE_TABLES, distinct_lines, distinct_wide_lines, line_table, table_path
 from lineflow.plans.sqlparts import fields as _fields
@@ -23,6 +23,7 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_inventory_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the inventory as a table and return it."""
     output = output or new_run_dir(spark, "file_inventory")
+    check_replaceable(spark, output, ["table"])
     inputs = [table_path(data_dir, t) for t in LINE_TABLES]
     write_table(file_inventory(spark, data_dir), f"{output}/table", mode="overwrite", inputs=inputs)
     return spark.read.parquet(f"{output}/table")

@@ -26,7 +26,7 @@ from lineflow.operators.records import (
 from lineflow.operators.windows import rank_desc_within
 from lineflow.plans.inputs import stage_parsed
 from lineflow.session import materialize, new_run_dir
-from lineflow.sinks import check_output_path, write_delimited, write_table
+from lineflow.sinks import check_output_path, check_replaceable, write_delimited, write_table
 from lineflow.sources.tables import distinct_lines, distinct_wide_lines, line_table, table_path
 from lineflow.plans.sqlparts import fields as _fields
 from lineflow.plans.sqlparts import strict_int as _strict_int
@@ -90,6 +90,7 @@ def tagged_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def emp_dept_reduce_join_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write ``emp_no TAB emp_name TAB salary TAB dept_name`` lines; replace ``output``."""
     output = output or new_run_dir(spark, "emp_dept_reduce_join")
+    check_replaceable(spark, output, ["table", "lines", "quarantine"])
     inputs = [table_path(data_dir, "emp_lines"), table_path(data_dir, "dept_lines")]
     write_table(emp_dept_inner(spark, data_dir), f"{output}/table", mode="overwrite", inputs=inputs)
     result = spark.read.parquet(f"{output}/table")
@@ -140,6 +141,7 @@ def emp_dept_map_join_job(spark: SparkSession, data_dir: str, output: str | None
     """Write tab-separated enriched employees with ``null`` for a missing name; replace
     ``output``."""
     output = output or new_run_dir(spark, "emp_dept_map_join")
+    check_replaceable(spark, output, ["table", "lines", "quarantine"])
     inputs = [table_path(data_dir, "emp_lines"), table_path(data_dir, "dept_lines")]
     write_table(emp_dept_lookup(spark, data_dir), f"{output}/table", mode="overwrite", inputs=inputs)
     result = spark.read.parquet(f"{output}/table")

@@ -20,7 +20,6 @@ from lineflow.streaming.core import line_stream
 from lineflow.streaming.jobs import (
     current_heavy_phone_hours,
     current_page_views_hourly,
-    current_traffic_by_phone,
     current_word_counts,
     emp_enrich_stream,
     enriched_employees,
@@ -29,6 +28,7 @@ from lineflow.streaming.jobs import (
     landed_lines,
     page_views_hourly_stream,
     traffic_by_phone_stream,
+    traffic_table,
     word_count_stream,
 )
 
@@ -39,7 +39,7 @@ def streaming_traffic_by_phone(spark: SparkSession, data_dir: str, output: str |
     """Per-phone traffic totals and good line counts, kept by the streaming job."""
     output = output or new_run_dir(spark, "stream_traffic")
     traffic_by_phone_stream(line_stream(spark, data_dir, "access_log"), output).awaitTermination()
-    return current_traffic_by_phone(spark, output)
+    return traffic_table(spark, output)
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -49,6 +49,19 @@ def check_new_folder(spark: SparkSession, output: str) -> None:
         raise FileExistsError(f"output folder {output!r} already exists")
 
 
+def check_replaceable(spark: SparkSession, output: str, parts: Iterable[str]) -> None:
+    """Raise ``FileExistsError`` when ``output`` holds more than the ``parts`` that a job overwrites.
+
+    A job that replaces its output overwrites each part; anything else would stay beside the
+    new results. It may be someone's data, so it is not deleted either.
+    """
+    files, path = file_system(spark, output)
+    if files.exists(path):
+        names = {status.getPath().getName() for status in files.listStatus(path)}
+        if others := sorted(names - set(parts)):
+            raise FileExistsError(f"output folder {output!r} holds {others[0]!r}, which this job does not write; choose another folder")
+
+
 def write_delimited(
     df: DataFrame,
     path: str,

@@ -49,14 +49,27 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batch partitions written so far (an empty frame of ``schema`` if none)."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # no batch has written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], f"{schema}, batch_id long")
-        raise
+def _written(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers ``n`` of the folders ``<name>=<n>`` in ``path``, by one listing of their names."""
+    files, folder = file_system(spark, path)
+    names = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+    return sorted(int(n.removeprefix(f"{name}=")) for n in names if n.startswith(f"{name}="))
+
+
+def read_partials(spark: SparkSession, path: str, schema: str, after: int = -1, upto: int | None = None) -> DataFrame:
+    """The batch partitions after batch ``after`` and up to ``upto`` (an empty frame if none).
+
+    With ``upto`` only the folders of these batches are looked at, however many there are.
+    """
+    if upto is None:
+        batches = [n for n in _written(spark, path, "batch_id") if n > after]
+    else:
+        files, _ = file_system(spark, path)
+        batches = [n for n in range(after + 1, upto + 1) if files.exists(file_system(spark, f"{path}/batch_id={n}")[1])]
+    schema = f"{schema}, batch_id long"
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/batch_id={n}" for n in batches])
 
 
 def run_deduplicated(
@@ -92,18 +105,6 @@ def run_deduplicated(
         conf.set(_STATE_STORE, before)
 
 
-def _latest_snapshot(spark: SparkSession, output: str, upto_batch: int | None) -> int | None:
-    try:
-        snaps = spark.read.parquet(f"{output}/snapshots").select("upto").distinct()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-    if upto_batch is not None:
-        snaps = snaps.where(F.col("upto") <= upto_batch)
-    return snaps.agg(F.max("upto")).first()[0]
-
-
 def current_sums(
     spark: SparkSession,
     output: str,
@@ -117,13 +118,11 @@ def current_sums(
     Reads the latest compacted snapshot at or below ``upto_batch`` plus the partial
     batches after it, so the work does not grow with the number of batches processed.
     """
-    latest = _latest_snapshot(spark, output, upto_batch)
-    parts = read_partials(spark, f"{output}/partials", schema)
-    if upto_batch is not None:
-        parts = parts.where(F.col("batch_id") <= upto_batch)
-    if latest is not None:
-        parts = parts.where(F.col("batch_id") > latest)
-        snap = spark.read.parquet(f"{output}/snapshots").where(F.col("upto") == latest)
+    snapshots = [n for n in _written(spark, f"{output}/snapshots", "upto") if upto_batch is None or n <= upto_batch]
+    latest = max(snapshots, default=-1)
+    parts = read_partials(spark, f"{output}/partials", schema, latest, upto_batch)
+    if snapshots:
+        snap = spark.read.schema(schema).parquet(f"{output}/snapshots/upto={latest}")
         parts = parts.select(*keys, *sums).unionByName(snap.select(*keys, *sums))
     return parts.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
 

@@ -17,6 +17,7 @@ from lineflow.functions import utc_hour
 from lineflow.operators.aggregates import tokens
 from lineflow.operators.joins import join_lookup
 from lineflow.operators.records import good, parse_access, parse_emp_keyed, parse_hits, parse_traffic
+from lineflow.sinks import read_existing, upsert_partitions
 from lineflow.streaming.core import compact, current_sums, read_partials, run_deduplicated, write_batch_partition
 
 LATE_LIMIT_SECONDS = 2 * 3600
@@ -24,6 +25,7 @@ HEAVY_HOUR_BYTES = 1_000_000
 # Every this many batches the partials are folded into a snapshot, which bounds what a
 # batch or a reader has to scan.
 COMPACT_EVERY = 20
+TABLE_BUCKETS = 16
 
 TRAFFIC_PARTIALS = "phone string, up long, down long, lines long"
 WORD_PARTIALS = "word string, n long"
@@ -43,8 +45,26 @@ def _quarantine_rows(parsed: DataFrame) -> DataFrame:
 # --- traffic totals ---------------------------------------------------------------------
 
 
-def traffic_by_phone_stream(stream: DataFrame, output: str, available_now: bool = True) -> StreamingQuery:
-    """Keep per-phone traffic partials current as access-log lines stream in."""
+def _update_traffic_table(spark: SparkSession, output: str, batch_id: int, batches: int) -> None:
+    """Bring the phones of the last ``batches`` batches up to date in the result table.
+
+    Their totals are those of all batches up to this one, not what is in the table plus this
+    batch, so a batch that runs twice changes nothing.
+    """
+    recent = read_partials(spark, f"{output}/partials", TRAFFIC_PARTIALS, batch_id - batches, batch_id).select("phone").distinct()
+    totals = current_traffic_by_phone(spark, output, batch_id).join(recent, "phone", "left_semi")
+    totals = totals.withColumn("bucket", F.pmod(F.xxhash64("phone"), F.lit(TABLE_BUCKETS)).cast("int"))
+    upsert_partitions(totals, f"{output}/table", ["phone", "bucket"], "bucket")
+
+
+def traffic_by_phone_stream(
+    stream: DataFrame, output: str, available_now: bool = True, update_every: int = 1
+) -> StreamingQuery:
+    """Keep the per-phone totals of ``<output>/table`` current as access-log lines stream in.
+
+    The table is updated in place after every ``update_every`` batches; a larger number saves
+    rewriting a very large table for each small batch.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_traffic(batch)
@@ -53,14 +73,22 @@ def traffic_by_phone_stream(stream: DataFrame, output: str, available_now: bool
             F.sum("up").alias("up"), F.sum("down").alias("down"), F.count(F.lit(1)).alias("lines")
         )
         write_batch_partition(partial, f"{output}/partials", batch_id)
+        if batch_id % update_every == update_every - 1:
+            _update_traffic_table(batch.sparkSession, output, batch_id, update_every)
         _maybe_compact(batch.sparkSession, output, ["phone"], ["up", "down", "lines"], TRAFFIC_PARTIALS, batch_id)
 
     return run_deduplicated(stream, f"{output}/checkpoint", handle, available_now)
 
 
-def current_traffic_by_phone(spark: SparkSession, output: str) -> DataFrame:
-    """``phone, up, down, total, lines`` from all batches processed so far."""
-    out = current_sums(spark, output, ["phone"], ["up", "down", "lines"], TRAFFIC_PARTIALS)
+def traffic_table(spark: SparkSession, output: str) -> DataFrame:
+    """``phone, up, down, total, lines`` as the result table holds them."""
+    empty = spark.createDataFrame([], "phone string, up long, down long, total long, lines long, bucket int")
+    return read_existing(spark, f"{output}/table", empty.schema).drop("bucket")
+
+
+def current_traffic_by_phone(spark: SparkSession, output: str, upto_batch: int | None = None) -> DataFrame:
+    """``phone, up, down, total, lines`` from all batches processed so far, or up to one of them."""
+    out = current_sums(spark, output, ["phone"], ["up", "down", "lines"], TRAFFIC_PARTIALS, upto_batch)
     return out.select("phone", "up", "down", (F.col("up") + F.col("down")).alias("total"), "lines")
 
 
@@ -160,12 +188,13 @@ def page_views_hourly_stream(stream: DataFrame, output: str, available_now: bool
         counted = hits.where(~F.col("_late")).withColumn("hour", utc_hour("event_ts"))
         partial = counted.groupBy("page", "hour").agg(F.count(F.lit(1)).alias("views"))
         write_batch_partition(partial, f"{output}/partials", batch_id)
-        seen = batch.agg(F.max("ingest_ts").alias("max_ingest"))
-        write_batch_partition(seen, f"{output}/progress", batch_id)
-        progress = read_partials(spark, f"{output}/progress", "max_ingest timestamp")
-        # Ingest time seen before this batch and up to it, as scalar subqueries.
-        t0 = progress.where(F.col("batch_id") < batch_id).agg(F.max("max_ingest")).scalar()
-        t1 = progress.where(F.col("batch_id") <= batch_id).agg(F.max("max_ingest")).scalar()
+        # Ingest time seen before this batch and up to it, as scalar subqueries. Each batch writes
+        # the latest time so far, so only the one before is read.
+        earlier = read_partials(spark, f"{output}/progress", "max_ingest timestamp", batch_id - 2, batch_id - 1)
+        seen = batch.select(F.col("ingest_ts").alias("max_ingest")).unionByName(earlier.select("max_ingest"))
+        write_batch_partition(seen.agg(F.max("max_ingest").alias("max_ingest")), f"{output}/progress", batch_id)
+        t0 = earlier.agg(F.max("max_ingest")).scalar()
+        t1 = seen.agg(F.max("max_ingest")).scalar()
         closes = F.col("hour") + F.expr(f"INTERVAL {3600 + LATE_LIMIT_SECONDS} SECONDS")
         totals = current_page_views_hourly(spark, output, upto_batch=batch_id)
         finished = totals.where((closes <= t1) & (t0.isNull() | (closes > t0)))
@@ -205,8 +234,8 @@ def heavy_phone_hours_stream(stream: DataFrame, output: str, available_now: bool
             F.sum(F.col("up") + F.col("down")).alias("total"), F.count(F.lit(1)).alias("lines")
         )
         write_batch_partition(partial, f"{output}/partials", batch_id)
-        parts = read_partials(spark, f"{output}/partials", PHONE_HOUR_PARTIALS)
-        now = parts.where(F.col("batch_id") == batch_id).select("phone", "hour", "total", "lines")
+        parts = read_partials(spark, f"{output}/partials", PHONE_HOUR_PARTIALS, batch_id - 1, batch_id)
+        now = parts.select("phone", "hour", "total", "lines")
         # Counted lines are at most two hours late, so this batch only touches recent
         # hours; the hour filter lets the scans skip old files by their statistics.
         earliest = now.agg(F.min("hour")).scalar()

@@ -4,6 +4,7 @@ All log lines here are made up.
 """
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from line_tables import write_lines_table
 from lineflow.cli import main
 from lineflow.operators.aggregates import last_per_key
-from lineflow.plans import access, hits, staff
+from lineflow.plans import access, batch, hits, staff, words
 from lineflow.sinks import check_output_path, write_delimited
 from lineflow.sources import read_lookup
 from lineflow.streaming.core import line_stream
@@ -127,3 +128,41 @@ def test_an_hour_that_falls_and_rises_again_alerts_once(spark, scratch):
         stream = spark.readStream.schema(schema).parquet(f"{scratch}/stream")
         heavy_phone_hours_stream(stream, f"{scratch}/out").awaitTermination()
     assert spark.read.parquet(f"{scratch}/out/alerts").count() == 1
+
+
+def test_replaced_folders_hold_nothing_but_the_new_output(spark, scratch):
+    write_lines_table(spark, f"{scratch}/data", "text_lines", ["a\tb", "a"])
+    write_lines_table(spark, f"{scratch}/data", "hit_log", [hit(START)])
+    for job, parts in ((words.word_count_job, {"table", "lines"}), (hits.hit_log_trim_job, {"table", "lines", "quarantine"})):
+        out = f"{scratch}/{job.__name__}"
+        job(spark, f"{scratch}/data", out)
+        spark.range(9).write.mode("append").parquet(f"{out}/table")  # left by another run
+        assert job(spark, f"{scratch}/data", out).count() == (2 if job is words.word_count_job else 1)
+        assert set(os.listdir(out)) == parts
+        spark.range(1).write.parquet(f"{out}/other")
+        with pytest.raises(FileExistsError):
+            job(spark, f"{scratch}/data", out)
+
+
+def test_a_failed_daily_run_is_repeated_without_redoing_finished_jobs(spark, scratch, monkeypatch):
+    runs = []
+
+    def good(spark, data, output):
+        runs.append("good")
+        spark.range(3).write.parquet(f"{output}/table")
+        return spark.read.parquet(f"{output}/table")
+
+    def fails_once(spark, data, output):
+        runs.append("fails once")
+        spark.range(5).write.parquet(f"{output}/table")
+        if runs.count("fails once") == 1:
+            raise RuntimeError("made up: a lost executor")
+        return spark.read.parquet(f"{output}/table")
+
+    monkeypatch.setattr(batch, "DAILY_JOBS", (("one", good), ("two", fails_once), ("three", good)))
+    with pytest.raises(RuntimeError):
+        batch.daily_batch_run(spark, scratch, f"{scratch}/out")
+    report = batch.daily_batch_run(spark, scratch, f"{scratch}/out").collect()
+    assert [tuple(r) for r in report] == [("one", 3, 0), ("two", 5, 0), ("three", 3, 0)]
+    assert runs == ["good", "fails once", "fails once", "good"]
+    assert len(list(os.scandir(f"{scratch}/out/two"))) == 3  # the failed attempt, the finished one and its report

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from lineflow.plans import access, hits, staff, words
 from lineflow.streaming.core import line_stream
 from lineflow.streaming.jobs import (
+    _update_traffic_table,
     current_heavy_phone_hours,
     current_page_views_hourly,
     current_traffic_by_phone,
@@ -20,6 +21,7 @@ from lineflow.streaming.jobs import (
     landed_lines,
     page_views_hourly_stream,
     traffic_by_phone_stream,
+    traffic_table,
     word_count_stream,
 )
 from lineflow.testing import diff_rows
@@ -57,9 +59,11 @@ def test_traffic_stream_equals_batch_after_restarts(spark, data_root, scratch):
     out = f"{scratch}/out"
     files = _stage(data_root, scratch, "access_log", 4)
     _run_in_steps(spark, scratch, files, lambda s: traffic_by_phone_stream(s, out), "access_log")
-    got = _rows(current_traffic_by_phone(spark, out).drop("lines"))
     want = _rows(access.traffic_by_phone(spark, f"{data_root}/odd"))
-    assert diff_rows(got, want) == []
+    assert diff_rows(_rows(current_traffic_by_phone(spark, out).drop("lines")), want) == []
+    assert diff_rows(_rows(traffic_table(spark, out).drop("lines")), want) == []
+    _update_traffic_table(spark, out, 3, 2)  # a batch that runs again leaves the table as it is
+    assert diff_rows(_rows(traffic_table(spark, out).drop("lines")), want) == []
 
 
 def test_word_stream_equals_batch(spark, data_root, scratch):
