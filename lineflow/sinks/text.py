@@ -34,9 +34,12 @@ def _normalise(path: str) -> str:
 
 
 def check_output_path(output: str, inputs: Iterable[str] = ()) -> None:
-    """Raise ``ValueError`` when ``output`` equals, holds or lies inside one of ``inputs``."""
+    """Raise ``ValueError`` when ``output`` equals, holds or lies inside one of ``inputs``.
+
+    A table may be a Parquet table or a text folder of the same name, so both are inputs.
+    """
     out = _normalise(output)
-    for src in inputs:
+    for src in [path for src in inputs for path in {src, src.removesuffix(".parquet")}]:
         s = _normalise(src)
         if out == s or out.startswith(s.rstrip("/") + "/") or s.startswith(out.rstrip("/") + "/"):
             raise ValueError(f"output path {output!r} overlaps input {src!r}")

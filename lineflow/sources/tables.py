@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineflow.session import file_system
+
 LINE_TABLES = ("access_log", "hit_log", "text_lines", "emp_lines", "dept_lines")
 
 
@@ -25,8 +27,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The raw rows of table ``name`` under ``data_dir`` (redeliveries not yet removed)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """The raw rows of table ``name`` under ``data_dir`` (redeliveries not yet removed).
+
+    Where there is no Parquet table but a folder ``name`` of text files, its lines are numbered in
+    the order of the files, so every query also runs on text as it was delivered.
+    """
+    from lineflow.sources.numbered_text import read_numbered_lines
+
+    path, folder = table_path(data_dir, name), f"{data_dir.rstrip('/')}/{name}"
+    (files, table), (_, texts) = file_system(spark, path), file_system(spark, folder)
+    if not files.exists(table) and files.exists(texts):
+        return read_numbered_lines(spark, folder, relative_to=folder)
+    return spark.read.parquet(path)
 
 
 def distinct_lines(df: DataFrame, key: Sequence[str] | str = "line_id") -> DataFrame:
