@@ -13,17 +13,21 @@ from pyspark.sql import functions as F
 
 from lineflow.llm import contamination, language, mixing, sharding, simhash
 from lineflow.llm.queries import SHARDS, held_out
+from lineflow.llm.rows import unfolded
 from lineflow.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a letter, whose language cannot be told.
+    """Drops documents without a letter, and fills in the language where the label is missing.
 
-    Documents with letters stay even if no labelled one was there to learn a language from.
+    Documents with letters stay even if no labelled one was there to learn a language from; their
+    missing labels then stay missing.
     """
     model = language.fit_language_model(docs.where(~held_out()))
-    found = docs.select(F.struct("*").alias("row"), model.column("text").alias("found"))
-    return found.where("found.has_letters").select("row.*")
+    found = docs.select(F.struct("*").alias("row"), model.column("text").alias("found")).where("found.has_letters")
+    told = F.when(F.col("found.lang") != language.UNDETERMINED, F.col("found.lang"))
+    filled = found.select(unfolded("row", docs.columns, lang=F.coalesce("row.lang", told)))
+    return filled.select([f"`{name}`" for name in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
