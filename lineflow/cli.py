@@ -19,12 +19,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from lineflow.plans import access, approx, batch, forecast, graphs, hits, masked_export, models, profile, restatement, staff, streams, word_index, words
+from lineflow.plans import access, approx, batch, devices, forecast, graphs, hits, masked_export, models, payments, profile, restatement, staff, streams, word_index, words
 from lineflow.sources.numbered_text import read_numbered_lines
 
 QUERIES = {
     name: fn
-    for module in (access, approx, forecast, graphs, hits, masked_export, models, profile, restatement, staff, streams, word_index, words, batch)
+    for module in (access, approx, devices, forecast, graphs, hits, masked_export, models, payments, profile, restatement, staff, streams, word_index, words, batch)
     for name, fn in vars(module).items()
     if inspect.isfunction(fn)
     and fn.__module__ == module.__name__

@@ -7,11 +7,12 @@ require all 11 fields (``access_log_parse_validate``).
 
 from __future__ import annotations
 
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lineflow.functions import field, split_fields, strip_one_cr, utc_date, utc_hour
+from lineflow.functions import field, field_from_end, split_fields, strict_long, strip_one_cr, utc_date, utc_hour
 from lineflow.operators.aggregates import traffic_totals
 from lineflow.operators.records import (
     ACCESS_COLUMNS,
@@ -21,6 +22,7 @@ from lineflow.operators.records import (
     parse_access,
     parse_traffic,
     quarantine,
+    with_fields,
 )
 from lineflow.operators.routing import bucket_by_prefix
 from lineflow.operators.windows import chunked_sessions, chunked_running_sum, rank_desc_within, successive_rows
@@ -28,6 +30,7 @@ from lineflow.plans.inputs import good_traffic, stage_parsed, traffic_parsed, ty
 from lineflow.plans.sqlparts import bucket as _bucket
 from lineflow.plans.sqlparts import fields as _fields
 from lineflow.plans.sqlparts import good_traffic_cte as _good_traffic_cte
+from lineflow.plans.sqlparts import strict_long as _strict_long
 from lineflow.plans.sqlparts import typed_access_cte as _typed_access_cte
 from lineflow.sources.tables import distinct_lines, line_table, table_path
 from lineflow.session import materialize, new_run_dir
@@ -315,6 +318,77 @@ def phone_profile_job(spark: SparkSession, data_dir: str, output: str | None = N
     return spark.read.parquet(f"{output}/table")
 
 
+CUBE = ("day", "bucket", "host", "category")
+
+
+def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, distinct phones and traffic for every combination of day, phone bucket, host and category.
+
+    Lines are first added up per phone and combination. Every subset of the dimensions is then
+    built from these sums with the phone still in them, so phones are counted by counting rows.
+    """
+    rows = typed_access(spark, data_dir, ["event_ts", "phone", "host", "category", "up", "down"])
+    rows = rows.select("phone", utc_date("event_ts").alias("day"), bucket_by_prefix("phone").alias("bucket"), "host", "category", "up", "down")
+    sums = rows.groupBy("phone", *CUBE).agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("up") + F.col("down")).alias("total"))
+    subsets = [[name for at, name in enumerate(CUBE) if number >> at & 1] for number in range(1 << len(CUBE))]
+    split_by = F.concat_ws(",", *[F.when(F.grouping(name) == 0, F.lit(name)) for name in CUBE])
+    per_phone = sums.groupingSets([["phone", *subset] for subset in subsets], "phone", *CUBE).agg(
+        split_by.alias("split_by"), F.sum("lines").alias("lines"), F.sum("total").alias("total")
+    )
+    return per_phone.groupBy("split_by", *CUBE).agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("phones"), F.sum("total").alias("total")
+    )
+
+
+def traffic_cube_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the traffic cube as a table and return it."""
+    output = output or new_run_dir(spark, "traffic_cube")
+    write_table(traffic_cube(spark, data_dir), f"{output}/table", inputs=[table_path(data_dir, "access_log")])
+    return spark.read.parquet(f"{output}/table")
+
+
+def traffic_readings_agree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per phone, what reading up and down from the line's end adds through malformed lines.
+
+    A line with all its fields reads the same both ways, so one parse tells both totals.
+    """
+    lines = with_fields(line_table(spark, data_dir, "access_log").select("line_id", "line"))
+    number = lambda place: strict_long(field_from_end("f", place))
+    typed = (F.col("n") == 11) & number(5).isNotNull() & number(4).isNotNull()
+    rows = lines.select("line_id", field("f", 1).alias("phone"), (number(3) + number(2)).alias("total"), typed.alias("typed"), "n")
+    rows = distinct_lines(rows.where("n >= 3 and total is not null").drop("n"))
+    sums = rows.groupBy("phone").agg(
+        F.count_if(~F.col("typed")).alias("extra_lines"),
+        F.sum("total").alias("job_total"),
+        F.coalesce(F.sum(F.when(F.col("typed"), F.col("total"))), F.lit(0)).alias("typed_total"),
+    )
+    return sums.where("extra_lines > 0").withColumn("difference", F.col("job_total") - F.col("typed_total"))
+
+
+#: What happened to a line, its number of fields, and the place of the first of its four numbers.
+REPAIRS = (("spaces", 11, 6), ("middle", 10, 5), ("status", 10, 6), ("both", 9, 5))
+
+
+def access_log_repair_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the traffic of malformed lines whose four numbers can still be found; keep the rest in quarantine."""
+    output = output or new_run_dir(spark, "access_log_repair")
+    inputs = [table_path(data_dir, "access_log")]
+    parsed = access_log_parsed(spark, data_dir).where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
+    lines = with_fields(distinct_lines(materialize(parsed, "malformed")))
+    names = ("up_packets", "down_packets", "up", "down")
+    fixed = F.lit(None)
+    for repair, count, first in reversed(REPAIRS):
+        numbers = [strict_long(F.trim(field("f", first + i))) for i in range(4)]
+        fits = (F.col("n") == count) & reduce(Column.__and__, [x.isNotNull() for x in numbers])
+        parts = [x.alias(name) for x, name in zip(numbers, names)] + [strip_one_cr(field("f", first + 4)).alias("status")]
+        fixed = F.when(fits, F.struct(F.lit(repair).alias("repair"), *parts)).otherwise(fixed)
+    found = materialize(lines.select("line_id", "line", "reason", field("f", 1).alias("phone"), fixed.alias("fixed")), "repairs")
+    repaired = found.where("fixed is not null").select("line_id", "fixed.repair", "phone", *[f"fixed.{name}" for name in names], "fixed.status")
+    write_table(repaired, f"{output}/table", inputs=inputs)
+    write_table(found.where("fixed is null").select("line_id", "line", "reason"), f"{output}/quarantine", inputs=inputs)
+    return spark.read.parquet(f"{output}/table")
+
+
 def hourly_traffic_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour from the first to the last, with total, prev_total and change.
 
@@ -638,3 +712,35 @@ first_hour AS (SELECT DISTINCT ON (phone) phone, hour
                ORDER BY phone, c DESC, hour)
 SELECT t.*, host, category, mac, hour FROM t LEFT JOIN first_host USING (phone) LEFT JOIN first_category USING (phone)
 LEFT JOIN first_mac USING (phone) LEFT JOIN first_hour USING (phone)"""
+
+TRAFFIC_CUBE_SQL = f"""WITH {_typed_access_cte()},
+c AS (SELECT event_ts::DATE AS day, {_bucket()} AS bucket, host, category, phone, up + down AS bytes FROM a)
+SELECT concat_ws(',', CASE WHEN grouping(day) = 0 THEN 'day' END, CASE WHEN grouping(bucket) = 0 THEN 'bucket' END,
+                 CASE WHEN grouping(host) = 0 THEN 'host' END, CASE WHEN grouping(category) = 0 THEN 'category' END) AS split_by,
+       day, bucket, host, category, count(*) AS lines, count(DISTINCT phone) AS phones, sum(bytes)::BIGINT AS total
+FROM c GROUP BY CUBE (day, bucket, host, category)"""
+
+TRAFFIC_READINGS_AGREE_SQL = f"""WITH {_good_traffic_cte()}, {_typed_access_cte()},
+j AS (SELECT g.phone, g.up + g.down AS bytes, a.line_id IS NOT NULL AS typed FROM g LEFT JOIN a USING (line_id))
+SELECT phone, count(*) FILTER (WHERE NOT typed) AS extra_lines, sum(bytes)::BIGINT AS job_total,
+       coalesce(sum(bytes) FILTER (WHERE typed), 0)::BIGINT AS typed_total,
+       (sum(bytes) - coalesce(sum(bytes) FILTER (WHERE typed), 0))::BIGINT AS difference
+FROM j GROUP BY phone HAVING count(*) FILTER (WHERE NOT typed) > 0"""
+
+
+def _repair_sql() -> str:
+    parts = []
+    for order, (repair, count, first) in enumerate(REPAIRS):
+        numbers = [_strict_long(f"trim(f[{first + i}], ' ')") for i in range(1, 5)]
+        parts.append(
+            f"SELECT line_id, {order} AS place, '{repair}' AS repair, f[2] AS phone, {numbers[0]} AS n1, {numbers[1]} AS n2, {numbers[2]} AS n3, "
+            f"{numbers[3]} AS n4, regexp_replace(f[{first + 5}], '\\r$', '') AS status FROM bad WHERE len(f) = {count}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+ACCESS_LOG_REPAIR_SQL = f"""WITH {_typed_access_cte()},
+bad AS (SELECT * FROM pa WHERE line_id NOT IN (SELECT line_id FROM a)),
+r AS ({_repair_sql()})
+SELECT line_id, repair, phone, n1, n2, n3, n4, status FROM r WHERE n1 IS NOT NULL AND n2 IS NOT NULL AND n3 IS NOT NULL AND n4 IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY place) = 1"""
