@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineflow.llm.rows import unfolded
+from lineflow.operators.joins import broadcast_if_small
+from lineflow.session import materialize
 
 CELLS = 4096
 
@@ -106,8 +108,9 @@ def plan_mix(
     size = word_count(text) if size is None else size
     chance = _chance(F.col(doc_id), seed)
     sized = docs.select(F.col(source).alias("source"), size.alias("size"), chance.alias("chance"))
-    sized = sized.withColumn("size_class", _size_class(F.col("size")))
+    sized = materialize(sized.withColumn("size_class", _size_class(F.col("size"))), "sizes")
     plan = _extra_copies(sized, source_targets(sized)).withColumnsRenamed({"source": "of", "size_class": "class"})
+    plan = broadcast_if_small(materialize(plan, "mix-plan"))  # some dozen rows a source
     rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), chance.alias("chance"), size.alias("size"))
     same = F.col("source").eqNullSafe(F.col("of")) & (_size_class(F.col("size")) == F.col("class"))
     return rows.join(plan, same).select(
