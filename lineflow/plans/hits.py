@@ -241,7 +241,7 @@ def referrer_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages whose trimmed, lower-cased form is shared by another distinct page text."""
     per = materialize(page_views_by_page(spark, data_dir)).withColumn(
-        "norm", fold_case(F.regexp_replace("page", r"\A +| +\z", ""))
+        "norm", fold_case(F.trim("page"))
     )
     groups = per.groupBy("norm").agg(
         F.count(F.lit(1)).alias("variants"), F.sum("views").alias("group_views")

@@ -23,7 +23,7 @@ def line_file_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.col("file").alias("path"),
                 "line_id",
                 (F.octet_length("line") + F.lit(1)).cast("bigint").alias("nbytes"),
-            ).dropDuplicates(["table_name", "line_id"])
+            ).distinct()
         )
     union = parts[0]
     for p in parts[1:]:
