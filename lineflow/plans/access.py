@@ -32,7 +32,7 @@ from lineflow.plans.sqlparts import fields as _fields
 from lineflow.plans.sqlparts import good_traffic_cte as _good_traffic_cte
 from lineflow.plans.sqlparts import strict_long as _strict_long
 from lineflow.plans.sqlparts import typed_access_cte as _typed_access_cte
-from lineflow.sources.tables import distinct_lines, line_table, table_path
+from lineflow.sources.tables import distinct_lines, distinct_wide_lines, line_table, table_path
 from lineflow.session import materialize, new_run_dir
 from lineflow.sinks import append_new, check_new_folder, check_output_path, upsert_partitions, write_delimited, write_partitioned_text, write_table
 
@@ -180,7 +180,7 @@ def split_access_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, fields, n_fields`` for every distinct access-log line."""
     lines = line_table(spark, data_dir, "access_log").select("line_id", "line")
     f = split_fields("line")
-    return distinct_lines(lines).select("line_id", f.alias("fields"), F.size(f).cast("int").alias("n_fields"))
+    return distinct_wide_lines(lines).select("line_id", f.alias("fields"), F.size(f).cast("int").alias("n_fields"))
 
 
 def traffic_by_bucket_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineflow.operators.graph import connected_components, pagerank
-from lineflow.operators.records import access_mac, good
+from lineflow.operators.records import access_mac, good, parse_access
 from lineflow.plans.hits import referrer_transitions
-from lineflow.plans.inputs import hits_parsed, typed_access
+from lineflow.plans.inputs import hits_parsed
 from lineflow.plans.sqlparts import hits_cte as _hits_cte
 from lineflow.plans.sqlparts import typed_access_cte as _typed_access_cte
 from lineflow.session import checkpoint_root
+from lineflow.sources.tables import line_table
 
 # Pages left out of the visitor graph: the home page and the empty path are viewed by
 # nearly every visitor and would join everyone into one community.
@@ -35,9 +36,8 @@ def _bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 def phone_hotspot_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phones linked through shared device MACs: component (smallest phone), phones, macs."""
     checkpoint_root(spark)
-    rows = typed_access(spark, data_dir, ["phone", "access_point"]).select(
-        "phone", access_mac("access_point").alias("mac")
-    )
+    lines = good(parse_access(line_table(spark, data_dir, "access_log")))  # copies make no new link
+    rows = lines.select("phone", access_mac("access_point").alias("mac"))
     comp = _bipartite_components(rows, "phone", "mac")
     sizes = comp.groupBy("component").agg(
         F.count(F.when(F.col("side") == "0", 1)).alias("phones"),

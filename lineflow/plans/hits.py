@@ -6,6 +6,8 @@ Pages are compared exactly as written (case, spaces, query text), so ``/index.ht
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -215,6 +217,41 @@ def page_entry_exit(spark: SparkSession, data_dir: str, gap_seconds: int = 1800)
     )
 
 
+def visit_funnel(
+    spark: SparkSession, data_dir: str, sections: Sequence[str] = ("search", "product", "cart"), gap_seconds: int = 1800
+) -> DataFrame:
+    """Per day and step: sessions that get through ``sections`` in order up to there.
+
+    A page's section is the first part of its path. Other hits may lie between two steps. Each
+    step looks, in the sessions that got to the one before, for the earliest later hit in its
+    section, so a session's hits are never sorted or gathered as a whole.
+    """
+    rows = materialize(timed_hits(spark, data_dir, ["visitor", "page", "event_secs"]))
+    section = F.when(F.col("page").startswith("/"), F.regexp_extract("page", "^/([^/?]*)", 1))
+    hits = chunked_sessions(rows, "visitor", "event_secs", "line_id", gap_seconds)
+    hits = materialize(
+        hits.select("visitor", "session_no", F.struct("event_secs", "line_id").alias("at"), section.alias("section")), "session-hits"
+    )
+    session = ["visitor", "session_no", "day"]
+    visits = hits.groupBy("visitor", "session_no").agg(
+        utc_date(F.timestamp_seconds(F.min("at.event_secs"))).alias("day"),
+        F.min(F.when(F.col("section") == sections[0], F.col("at"))).alias("reached"),
+    )
+    visits = materialize(visits, "visits")
+    steps = [visits.where(F.col("reached").isNotNull())]
+    for name in sections[1:]:
+        later = hits.where(F.col("section") == name).join(steps[-1], ["visitor", "session_no"]).where("at > reached")
+        steps.append(materialize(later.groupBy(session).agg(F.min("at").alias("reached")), "funnel-step"))
+    through = reduce(DataFrame.unionByName, [rows.select("day", "visitor", F.lit(i).alias("step")) for i, rows in enumerate(steps, 1)])
+    counts = through.groupBy("day", "step").agg(F.count(F.lit(1)).alias("sessions"), F.countDistinct("visitor").alias("visitors"))
+    labels = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(name).alias("section")) for i, name in enumerate(sections, 1)])
+    days = visits.groupBy("day").agg(F.count(F.lit(1)).alias("all")).select("day", "all", F.inline(labels))
+    none = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return days.join(counts, ["day", "step"], "left").select(
+        "day", "step", "section", none("sessions"), none("visitors"), (none("sessions") / F.col("all")).alias("share")
+    )
+
+
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of first visits and number of days later: visitors who are back, and their share.
 
@@ -327,3 +364,21 @@ c AS (SELECT first_day, count(*) AS cohort FROM f GROUP BY first_day)
 SELECT first_day, (day - first_day)::INTEGER AS days_later, count(*) AS visitors, any_value(cohort) AS cohort,
        (count(*) / any_value(cohort))::DOUBLE AS share
 FROM d JOIN f USING (visitor) JOIN c USING (first_day) GROUP BY 1, 2"""
+
+VISIT_FUNNEL_SQL = f"""WITH {_hits_cte()},
+o AS (SELECT visitor, page, secs, row_number() OVER w AS i,
+             CASE WHEN lag(secs) OVER w IS NULL OR secs - lag(secs) OVER w > 1800 THEN 1 ELSE 0 END AS start
+      FROM h WHERE n >= 3 AND secs IS NOT NULL WINDOW w AS (PARTITION BY visitor ORDER BY secs, line_id)),
+s AS (SELECT *, sum(start) OVER (PARTITION BY visitor ORDER BY i) AS session_no, split_part(split_part(page, '?', 1), '/', 2) AS section,
+             starts_with(page, '/') AS has_section FROM o),
+v AS (SELECT visitor, session_no, make_timestamp(min(secs) * 1000000)::DATE AS day,
+             min(i) FILTER (has_section AND section = 'search') AS a FROM s GROUP BY visitor, session_no),
+b AS (SELECT visitor, session_no, min(i) AS b FROM s JOIN v USING (visitor, session_no)
+      WHERE has_section AND section = 'product' AND i > a GROUP BY visitor, session_no),
+c AS (SELECT visitor, session_no, min(i) AS c FROM s JOIN b USING (visitor, session_no)
+      WHERE has_section AND section = 'cart' AND i > b GROUP BY visitor, session_no),
+r AS (SELECT day, visitor, unnest([1, 2, 3]) AS step, unnest(['search', 'product', 'cart']) AS section,
+             unnest([a IS NOT NULL, b IS NOT NULL, c IS NOT NULL]) AS there
+      FROM v LEFT JOIN b USING (visitor, session_no) LEFT JOIN c USING (visitor, session_no))
+SELECT day, step, section, count(*) FILTER (there) AS sessions, count(DISTINCT visitor) FILTER (there) AS visitors,
+       (count(*) FILTER (there) / count(*))::DOUBLE AS share FROM r GROUP BY day, step, section"""

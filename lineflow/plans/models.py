@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lineflow.operators.aggregates import traffic_totals
 from lineflow.operators.learn import frequency_classifier, kmeans_fixed_point
 from lineflow.plans.inputs import good_traffic, typed_access
-from lineflow.session import checkpoint_root, materialize, new_run_dir
+from lineflow.session import checkpoint_root, intermediates_removed, materialize, new_run_dir
 
 # Held-out split of the labelled lines: every fifth line_id is kept for evaluation.
 HOLDOUT_MODULUS = 5
@@ -16,9 +16,7 @@ HOLDOUT_MODULUS = 5
 
 def _host_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = typed_access(spark, data_dir, ["host", "category"]).where(F.col("host").isNotNull())
-    # Registrable domain: the last two dot-separated labels of the host.
-    domain = F.regexp_extract("host", r"([^.]*\.[^.]*)\z", 1)
-    return rows.withColumn("domain", F.when(domain != "", domain).otherwise(F.col("host")))
+    return rows.withColumn("domain", F.substring_index("host", ".", -2))  # the last two labels
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -28,6 +26,7 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Da
     return labelled.where(~held), labelled.where(held), rows.where(F.col("category").isNull())
 
 
+@intermediates_removed()
 def category_from_host(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predicted category for every typed good line with a host and no category.
 
@@ -35,18 +34,22 @@ def category_from_host(spark: SparkSession, data_dir: str, output: str | None =
     majority-class accuracy) under ``output``; returns the predictions.
     """
     output = output or new_run_dir(spark, "category_from_host")
-    train, _, target = _split(spark, data_dir)
+    train, held, target = _split(spark, data_dir)
     pred = frequency_classifier(train, target, ["host", "domain"], "category")
     pred.select("line_id", F.col("prediction").alias("category")).write.mode("errorifexists").parquet(
         f"{output}/predictions"
     )
-    category_model_report(spark, data_dir).write.mode("errorifexists").parquet(f"{output}/report")
+    _report(train, held).write.mode("errorifexists").parquet(f"{output}/report")
     return spark.read.parquet(f"{output}/predictions")
 
 
 def category_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of the host classifier next to always guessing the majority."""
     train, held, _ = _split(spark, data_dir)
+    return _report(train, held)
+
+
+def _report(train: DataFrame, held: DataFrame) -> DataFrame:
     scored = frequency_classifier(train, held.withColumnRenamed("category", "truth"),
                                   ["host", "domain"], "category")
     majority = frequency_classifier(train, held.withColumnRenamed("category", "truth"), [], "category")

@@ -30,20 +30,23 @@ def file_inventory_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def field_count_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (table, field count): distinct line_ids and distinct line texts."""
+    """Per (table, field count): distinct line_ids and distinct line texts.
+
+    Texts are told apart by their SHA-256, so no text is shuffled to be compared.
+    """
     parts = []
     for t in LINE_TABLES:
         lines = distinct_wide_lines(line_table(spark, data_dir, t).select("line_id", "line"))
         parts.append(lines.select(
             F.lit(t).alias("table_name"),
             F.size(split_fields("line")).cast("int").alias("n_fields"),
-            "line",
+            F.unhex(F.sha2("line", 256)).alias("text"),
         ))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
     return union.groupBy("table_name", "n_fields").agg(
-        F.count(F.lit(1)).alias("lines"), F.countDistinct("line").alias("distinct_texts")
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("text").alias("distinct_texts")
     )
 
 

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +70,27 @@ def local_session(app: str = "lineflow", cores: int = 8, shuffle_partitions: int
     )
 
 
+_staged: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("staged", default=None)
+
+
+@contextmanager
+def intermediates_removed() -> Iterator[None]:
+    """Delete, at the end of the block, the tables that :func:`materialize` wrote inside it.
+
+    Also works as a decorator. It suits jobs that write their result and read it back; a result
+    that still reads an intermediate table must not leave the block.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    token = _staged.set(made)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for spark, path in made:
+            files, found = file_system(spark, path)
+            files.delete(found, True)
+
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -80,6 +104,9 @@ def materialize(df: DataFrame, name: str = "staged") -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
+    staged = _staged.get()
+    if staged is not None:
+        staged.append((spark, path))
     before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

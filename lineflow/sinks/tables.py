@@ -44,6 +44,22 @@ def append_new(rows: DataFrame, target: str, key: str = "line_id") -> None:
     rows.join(known, key, "left_anti").select(*rows.columns).write.mode("append").parquet(target)
 
 
+def replace_partitions(rows: DataFrame, target: str, partition: str, values: Sequence, order_by: Sequence[str] = ()) -> None:
+    """Make ``rows`` the whole content of the partitions ``values`` of the Parquet table ``target``.
+
+    ``rows`` may be read from ``target`` itself. A dynamic overwrite leaves a partition without
+    new rows as it was, so each of those is overwritten with a file without rows.
+    """
+    rows = materialize(rows, "kept")
+    rows.orderBy(partition, *order_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        partition
+    ).parquet(target)
+    filled = {row[0] for row in rows.select(partition).distinct().collect()}
+    for value in set(values) - filled:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        rows.where("false").drop(partition).write.mode("overwrite").parquet(f"{target}/{partition}={folder}")
+
+
 def upsert_partitions(
     batch: DataFrame, target: str, keys: Sequence[str], partition: str, order_by: Sequence[str] = ()
 ) -> None:
