@@ -111,9 +111,9 @@ def remove_repeated_passages(
             }
         )
 
-    hits = answers(parts.groupBy("part").applyInArrow(anchor, QUESTIONS), "anchors").withColumn("step", F.lit(1))
+    hits = answers(parts.groupBy("part").applyInArrow(anchor, QUESTIONS), layout, "anchors").withColumn("step", F.lit(1))
     grouped = parts.groupBy("part")
-    repeats = answers(grouped.cogroup(hits.groupBy("part")).applyInArrow(compare, QUESTIONS), "passages")
+    repeats = answers(grouped.cogroup(hits.groupBy("part")).applyInArrow(compare, QUESTIONS), layout, "passages")
     found = hits.unionByName(repeats.withColumn("step", F.lit(2)))
     id_type = docs.schema["id"].dataType.simpleString()
     return (

@@ -136,9 +136,9 @@ def remove_earlier_substrings(
             }
         )
 
-    samples = answers(grouped.applyInArrow(sample, QUESTIONS), "cover-samples")
+    samples = answers(grouped.applyInArrow(sample, QUESTIONS), layout, "cover-samples")
     ties = [
-        answers(grouped.cogroup(samples.groupBy("part")).applyInArrow(sort_range(k), QUESTIONS), "suffixes")
+        answers(grouped.cogroup(samples.groupBy("part")).applyInArrow(sort_range(k), QUESTIONS), layout, "suffixes")
         .withColumn("step", F.lit(k))
         for k in range(ranges)
     ]

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from lineflow.llm.exchange import Layout
 from lineflow.llm.hashing import mix, window_sums, words
 from lineflow.llm.repeats import remove_repeated_passages
 from lineflow.llm.substrings import COVERS, remove_earlier_substrings
@@ -88,8 +89,18 @@ def test_many_parts_and_buckets_give_the_same_result(documents, monkeypatch):
     words, data = remove_repeated_passages(df, width=9).collect(), remove_earlier_substrings(df, width=25).collect()
     monkeypatch.setattr("lineflow.llm.exchange.BYTES_PER_PART", 500)
     monkeypatch.setattr("lineflow.llm.exchange.HASHES_PER_BUCKET", 300)
-    assert sorted(remove_repeated_passages(df, width=9).collect(), key=str) == sorted(words, key=str)
-    assert sorted(remove_earlier_substrings(df, width=25).collect(), key=str) == sorted(data, key=str)
+    for bits in 10, 2:  # one level of ranges, then several
+        monkeypatch.setattr("lineflow.llm.exchange.BITS_PER_LEVEL", bits)
+        assert sorted(remove_repeated_passages(df, width=9).collect(), key=str) == sorted(words, key=str)
+        assert sorted(remove_earlier_substrings(df, width=25).collect(), key=str) == sorted(data, key=str)
+
+
+@pytest.mark.parametrize("size", [0, 10**9, 10**12, 10**14])
+def test_work_of_a_part_does_not_grow_with_the_collection(size):
+    layout = Layout.sized(size, size // 5)
+    fan_out = np.diff([0, *layout.levels])
+    assert fan_out.max() <= 10 and len(layout.levels) <= 3
+    assert size // 5 / 2 ** layout.levels[-1] <= 400_000  # hashes in one range
 
 
 def test_empty_table_and_clashing_columns(spark, documents):
