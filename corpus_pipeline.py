@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lineflow.llm import contamination, language, mixing, sharding, simhash
 from lineflow.llm.queries import SHARDS, held_out
 from lineflow.llm.rows import unfolded
-from lineflow.session import materialize
+from lineflow.session import intermediates_removed, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -66,5 +66,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of ``data_dir`` after all stages."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, function in STAGES:
-        docs = materialize(function(spark, docs, data_dir), name.replace(" ", "-"))
+        with intermediates_removed():
+            docs = materialize(function(spark, docs, data_dir), name.replace(" ", "-"), keep=True)
     return docs
