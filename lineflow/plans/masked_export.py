@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from lineflow.operators.masking import replace_by_tokens
 from lineflow.operators.records import access_mac
 from lineflow.plans.inputs import typed_access
-from lineflow.session import new_run_dir
+from lineflow.session import intermediates_removed, new_run_dir
 from lineflow.sinks import write_table
 from lineflow.sources.tables import table_path
 
 
+@intermediates_removed()
 def access_log_masked_export(spark: SparkSession, data_dir: str, output: str | None = None, key: bytes | None = None) -> DataFrame:
     """Write typed good lines with tokens in place of phone and device.
 

@@ -16,7 +16,7 @@ from lineflow.operators.aggregates import tokens
 from lineflow.plans.sqlparts import fields as _fields
 from lineflow.plans.sqlparts import unicode_lower as _unicode_lower
 from lineflow.plans.words import text_lines
-from lineflow.session import new_run_dir
+from lineflow.session import intermediates_removed, new_run_dir
 from lineflow.sinks import write_table
 from lineflow.sources.tables import table_path
 
@@ -35,6 +35,7 @@ def word_index(lines: DataFrame) -> DataFrame:
     return found.withColumn("line_ids", F.array_sort("line_ids"))
 
 
+@intermediates_removed()
 def inverted_index_job(spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = 64) -> DataFrame:
     """Write the word index of the text lines and return it. Look words up with :func:`find_word`."""
     output = output or new_run_dir(spark, "inverted_index")

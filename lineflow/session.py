@@ -94,18 +94,19 @@ def intermediates_removed() -> Iterator[None]:
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def materialize(df: DataFrame, name: str = "staged") -> DataFrame:
+def materialize(df: DataFrame, name: str = "staged", keep: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
     Used where a plan would otherwise compute the same intermediate (a parse, a per-key
     total) in several branches: Spark does not reuse differently pruned branches, so each
     would rescan and reparse the logs. The written table replaces the lineage, later reads
     take only the columns they need, and the shuffle files behind it are freed at once.
+    With ``keep``, the table outlives :func:`intermediates_removed`.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
     staged = _staged.get()
-    if staged is not None:
+    if staged is not None and not keep:
         staged.append((spark, path))
     before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
