@@ -2,14 +2,19 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lineflow.llm import substrings
 from lineflow.llm.exchange import Layout
 from lineflow.llm.hashing import mix, window_sums, words
 from lineflow.llm.repeats import remove_repeated_passages
 from lineflow.llm.substrings import COVERS, remove_earlier_substrings
+from lineflow.session import checkpoint_root
 
 
 def made_up_texts(seed, n=60, words=30):
@@ -95,6 +100,27 @@ def test_many_parts_and_buckets_give_the_same_result(documents, monkeypatch):
         assert sorted(remove_earlier_substrings(df, width=25).collect(), key=str) == sorted(data, key=str)
 
 
+def test_copied_passages_are_compared_whole_and_questions_are_deleted(spark, documents, monkeypatch):
+    passage = " ".join(str(random.Random(i).random()) for i in range(500))
+    rows = [(i, f"{i} begins {passage} and ends {i}") for i in range(40)]
+    sent, answers = {}, substrings.answers
+
+    def counted(asked, layout, name):
+        sent[name] = sent.get(name, 0) + (asked.agg(F.sum(F.octet_length("keys") / 8)).first()[0] or 0)
+        return answers(asked, layout, name)
+
+    monkeypatch.setattr(substrings, "answers", counted)
+    monkeypatch.setattr("lineflow.llm.exchange.BYTES_PER_PART", 20_000)
+    monkeypatch.setattr("lineflow.llm.exchange.HASHES_PER_BUCKET", 5_000)
+    monkeypatch.setattr("lineflow.llm.exchange.BITS_PER_LEVEL", 2)
+    root = Path(urlparse(checkpoint_root(spark)).path)
+    before = set(root.glob("questions-*"))
+    got = remove_earlier_substrings(documents(rows)).collect()
+    assert sorted((tuple(r)[:4] + (bytes(r.kept),) for r in got)) == sorted(brute_bytes(rows, 50))
+    assert sent["suffixes"] < 0.1 * sum(len(text) for _, text in rows)
+    assert set(root.glob("questions-*")) == before
+
+
 @pytest.mark.parametrize("size", [0, 10**9, 10**12, 10**14])
 def test_work_of_a_part_does_not_grow_with_the_collection(size):
     layout = Layout.sized(size, size // 5)
