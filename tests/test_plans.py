@@ -1,5 +1,7 @@
 """Physical plans: no Python in the core jobs, a broadcast lookup, a pruned scan."""
 
+import re
+
 import pytest
 
 from lineflow.plans import access, hits, staff, words
@@ -47,3 +49,9 @@ def test_parsing_queries_read_only_id_and_text(spark, data_root, query, schema):
     plan = _plan(query(spark, f"{data_root}/sf0.001"))
     scans = [s for s in plan.split("\n") if "FileScan" in s]
     assert scans and all(f"ReadSchema: {schema}" in s for s in scans)
+
+
+def test_traffic_cube_builds_subsets_without_moving_phones_again(spark, data_root):
+    plan = _plan(access.traffic_cube(spark, f"{data_root}/sf0.001"))
+    after_subsets = plan[: [m.start() for m in re.finditer("Expand|Generate inline", plan)][-1]]
+    assert len(re.findall(r"\bExchange\b", after_subsets)) == 1
