@@ -7,9 +7,12 @@ import tempfile
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lineflow.operators import learn
 from lineflow.operators.graph import connected_components, pagerank
 from lineflow.plans import access, approx, graphs, hits, models, sqlparts, words
+from lineflow.session import checkpoint_root
 
 
 @pytest.fixture(scope="module")
@@ -153,6 +156,22 @@ def test_usage_clusters_are_a_fixed_point(spark, sf, duck):
         assert own <= min(np.linalg.norm(x[r.phone] - c) for c in cent.values()) + 1e-9
 
 
+def test_clusters_settle_in_few_steps_over_all_rows(spark, monkeypatch):
+    checkpoint_root(spark)
+    points = spark.range(20_000).select(F.rand(1).alias("x"), F.rand(2).alias("y")).checkpoint()
+    steps, assign = [], learn._assign
+
+    def counted(*args):
+        steps.append(args)
+        assert len(steps) <= 6
+        return assign(*args)
+
+    monkeypatch.setattr(learn, "_assign", counted)
+    rows, centres = learn.kmeans_fixed_point(points, ["x", "y"], 8)
+    means = {r.cluster: (r.x, r.y) for r in rows.groupBy("cluster").agg(F.avg("x").alias("x"), F.avg("y").alias("y")).collect()}
+    assert np.allclose([means[i] for i in range(8)], centres, atol=1e-9)
+
+
 def test_category_model_beats_majority(spark, sf):
     report = models.category_model_report(spark, sf).first()
     assert report.accuracy >= 0.6 and report.accuracy >= report.majority_accuracy
