@@ -121,6 +121,23 @@ def test_copied_passages_are_compared_whole_and_questions_are_deleted(spark, doc
     assert set(root.glob("questions-*")) == before
 
 
+def test_texts_are_dealt_out_once_for_all_steps(documents, monkeypatch):
+    rows = list(enumerate(made_up_texts(5))) + odd_rows() + [(3, "same id"), (3, "same id")]
+    plans, answers = [], substrings.answers
+
+    def planned(asked, layout, name):
+        plans.append(asked._jdf.queryExecution().executedPlan().toString())
+        return answers(asked, layout, name)
+
+    monkeypatch.setattr(substrings, "answers", planned)
+    monkeypatch.setattr(substrings, "PARTS_PER_FILE", 2)
+    monkeypatch.setattr("lineflow.llm.exchange.BYTES_PER_PART", 2_000)
+    got = remove_earlier_substrings(documents(rows), width=20)
+    plans.append(got._jdf.queryExecution().executedPlan().toString())
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [0, 1, 1, 1, 1]  # only answers travel
+    assert sorted((tuple(r)[:4] + (bytes(r.kept),) for r in got.collect()), key=str) == sorted(brute_bytes(rows, 20), key=str)
+
+
 @pytest.mark.parametrize("size", [0, 10**9, 10**12, 10**14])
 def test_work_of_a_part_does_not_grow_with_the_collection(size):
     layout = Layout.sized(size, size // 5)

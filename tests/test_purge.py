@@ -4,7 +4,7 @@ import os
 
 from line_tables import write_lines_table
 from lineflow.plans import purge
-from lineflow.session import checkpoint_root, intermediates_removed, materialize
+from lineflow.session import checkpoint_root, intermediates_removed, materialize, materialize_bucketed
 
 START = 1_790_812_800_000  # 2026-10-01 00:00 UTC
 DAY = 86_400_000
@@ -62,3 +62,14 @@ def test_intermediates_go_even_after_an_error(spark):
     except KeyError:
         pass
     assert not os.path.exists(os.path.dirname(path.removeprefix("file://"))) and kept.count() == 3
+
+
+def test_bucketed_intermediates_keep_all_rows_and_leave_no_table(spark):
+    rows = [(None, "a"), (1, None), (1, "b"), (1, "b"), (2, "")]
+    with intermediates_removed():
+        found = materialize_bucketed(spark.createDataFrame(rows, "key long, text string"), "key", 3)
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(rows, key=str)
+        assert "Exchange" not in found.groupBy("key").count()._jdf.queryExecution().executedPlan().toString()
+        path = found.inputFiles()[0]
+    assert not os.path.exists(os.path.dirname(path.removeprefix("file://")))
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("staged_")]
