traffic_cube_job: find each phone's first line of a combination by sorting

Symptom: On large access logs the job spilled to disk while it counted the phones of every combination.
Evidence: One stage kept a row in memory for every phone, subset and combination, eight times its input. With 2 GB of heap it spilled 12,398 of 15,577 MB on a log of 7.9 million lines; over 1.3 million lines its largest task took 336 MB.
Fix: The sums of a phone are sorted in three ways, which shows for every subset where a combination begins. Each phone counts once there, so a task holds the combinations only and no longer the phones of each.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 484 -> 429 s, shuffle 1.39 -> 1.39 GB, spill 2.60 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 1445 -> 774 MB; at 6 GB of input CPU 2393 -> 1559 s, shuffle 8.67 -> 8.67 GB, spill 16.61 -> 0.01 GB, read 3.38 -> 3.38 GB, longest task 46 -> 22 s, peak JVM execution memory of a task 3259 -> 1686 MB; with hot keys, at 1 GB of input CPU 551 -> 372 s, shuffle 1.39 -> 1.39 GB, spill 2.60 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 1445 -> 774 MB.

@@ -331,27 +331,35 @@ def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, distinct phones and traffic for every combination of day, phone bucket, host and category.
 
     Lines are first added up per phone and combination, and these sums are brought together by
-    phone. Every subset of the dimensions is then built where the phone's sums already are, with
-    the phone still in them, so phones are counted by counting rows. A phone has one bucket, so
-    the subsets with and without it share their sums per phone.
+    phone. A phone counts for a combination in the first of its sums that has it. Sorted in three
+    ways, the sums of a phone show this for every subset of the dimensions, so a task only holds
+    the combinations and not the phones of each. A phone has one bucket, so it is first with and
+    without it in the same sums.
     """
     rows = typed_access(spark, data_dir, ["event_ts", "phone", "host", "category", "up", "down"])
     rows = rows.select("phone", utc_date("event_ts").alias("day"), "host", "category", (F.col("up") + F.col("down")).alias("total"))
     cells = ["day", "host", "category"]
     sums = rows.groupBy("phone", *cells).agg(F.count(F.lit(1)).alias("lines"), F.sum("total").alias("total")).repartition("phone")
     subsets = [[name for at, name in enumerate(CUBE) if number >> at & 1] for number in range(1 << len(CUBE))]
-    within = lambda number, names: F.struct(
-        F.lit(number).alias("subset"), *[F.when(F.lit(name in subsets[number]), F.col(name)).alias(name) for name in names]
+    number_of = lambda names: sum(1 << CUBE.index(name) for name in names)
+    without_bucket = []  # every subset of the cells leads one of these orders
+    for order in (["day", "host", "category"], ["host", "category", "day"], ["category", "day", "host"]):
+        before = F.lag(F.struct(*order)).over(Window.partitionBy("phone").orderBy(*order))
+        leading = [number_of(order[:n]) for n in range(len(order) + 1)]
+        new = {number: n for n, number in enumerate(leading) if number not in without_bucket}
+        changed = lambda n: reduce(Column.__or__, [~F.col(name).eqNullSafe(F.col("before")[name]) for name in order[:n]], F.col("before").isNull())
+        sums = sums.withColumn("before", before).select(*sums.columns, *[changed(n).cast("int").alias(f"first_{number}") for number, n in new.items()])
+        without_bucket += new
+    within = lambda number: F.struct(
+        F.lit(number).alias("subset"),
+        *[F.when(F.lit(name in subsets[number]), F.col(name)).alias(name) for name in cells],
+        F.col(f"first_{number}").alias("phones"),
     )
-    spread = F.inline(F.array(*[within(number, cells) for number, names in enumerate(subsets) if "bucket" not in names]))
-    per_phone = sums.select("phone", "lines", "total", spread).groupBy("phone", "subset", *cells).agg(
-        F.sum("lines").alias("lines"), F.sum("total").alias("total")
-    )
-    with_bucket = F.struct((F.col("subset") + (1 << CUBE.index("bucket"))).alias("subset"), bucket_by_prefix("phone").alias("bucket"))
+    spread = sums.select("phone", "lines", "total", F.inline(F.array(*map(within, without_bucket))))
+    with_bucket = F.struct((F.col("subset") + number_of(["bucket"])).alias("subset"), bucket_by_prefix("phone").alias("bucket"))
     without = F.struct(F.col("subset"), F.lit(None).cast("int").alias("bucket"))
-    counted = per_phone.select(*cells, "lines", "total", F.inline(F.array(with_bucket, without))).groupBy("subset", *CUBE).agg(
-        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("phones"), F.sum("total").alias("total")
-    )
+    both = spread.select(*cells, "lines", "phones", "total", F.inline(F.array(with_bucket, without)))
+    counted = both.groupBy("subset", *CUBE).agg(*[F.sum(name).alias(name) for name in ("lines", "phones", "total")])
     split_by = F.array(*[F.lit(",".join(names)) for names in subsets])[F.col("subset")]
     return counted.select(split_by.alias("split_by"), *CUBE, "lines", "phones", "total")
 

@@ -43,3 +43,23 @@ def test_department_history_has_one_row_per_period(spark, scratch):
     write_lines_table(spark, scratch, "dept_lines", names)
     got = sorted(staff.dept_history(spark, scratch).collect(), key=lambda r: r.from_line_id)
     assert got == [(7, "one", 0, 3), (8, "other", 2, None), (7, "two", 3, 5), (7, "one", 5, None)]
+
+
+def test_traffic_cube_counts_each_phone_once_per_combination(spark, scratch):
+    day = 86_400_000
+    seen = [(p, d, h, c) for p in ("13", "15", "x", "") for d in (0, 1, None) for h in ("a", "b", "") for c in ("", "k") if (len(p) + (d or 0) + 2 * len(h + c) + (h == "b")) % 3]
+    seen += seen[::2] + [("13", 0, "A", "k"), ("", None, "", "")]
+    at = lambda d: "-" if d is None else f"{START * 1000 + d * day} "
+    lines = [f"{at(d)}\t{p}\tAA:net\t10.0.0.1\t{h}\t{c}\t1\t1\t{i}\t-2\t200" for i, (p, d, h, c) in enumerate(seen)]
+    write_lines_table(spark, scratch, "access_log", lines + lines[:3] + ["bad"], ids=[*range(len(lines)), 0, 1, 2, len(lines)])
+    want = {}
+    for i, (p, d, h, c) in enumerate(seen):
+        values = (None if d is None else d + 1, {"13": 0, "15": 1}.get(p, 2), h or None, c or None)
+        for subset in range(16):
+            inside = [bool(subset >> k & 1) for k in range(4)]
+            names = ",".join(name for name, used in zip(access.CUBE, inside) if used)
+            cell = want.setdefault((names, *[v if used else None for v, used in zip(values, inside)]), [0, set(), 0])
+            cell[0], cell[1], cell[2] = cell[0] + 1, cell[1] | {p}, cell[2] + i - 2
+    got = access.traffic_cube(spark, scratch).collect()
+    found = {(r.split_by, r.day and r.day.day, r.bucket, r.host, r.category): (r["lines"], r.phones, r.total) for r in got}
+    assert len(got) == len(found) and found == {k: (n, len(phones), total) for k, (n, phones, total) in want.items()}

@@ -55,3 +55,9 @@ def test_traffic_cube_builds_subsets_without_moving_phones_again(spark, data_roo
     plan = _plan(access.traffic_cube(spark, f"{data_root}/sf0.001"))
     after_subsets = plan[: [m.start() for m in re.finditer("Expand|Generate inline", plan)][-1]]
     assert len(re.findall(r"\bExchange\b", after_subsets)) == 1
+
+
+def test_traffic_cube_holds_no_phones_for_its_subsets(spark, data_root):
+    plan = access.traffic_cube(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Aggregate\(keys=\[(.*?)\]", plan)
+    assert any("subset" in k for k in keys) and not any("subset" in k and "phone" in k for k in keys)
