phone_profile_job: bring the lines of a phone together once

Symptom: The phone profiles shuffled 278 MB for 0.06 GB of access log, more than four times their input.
Evidence: Of that, 86 MB removed repeated lines. Another 113 MB went out as one row per phone and value, and 79 MB when those sums were gathered by phone.
Fix: Lines are now dealt out by phone once and added up there, in parts of about 50,000 lines. Phones with over a hundredth of all lines still have their values added up before they are gathered, so that no task gets all lines of a busy phone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 476 -> 451 s, shuffle 3.03 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.52 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 235 MB; at 6 GB of input CPU 2111 -> 1966 s, shuffle 19.11 -> 9.73 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 9.13 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 479 -> 434 s, shuffle 3.03 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.52 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 235 MB.

@@ -285,22 +285,35 @@ def access_point_moves(spark: SparkSession, data_dir: str, gap_seconds: int = 18
     return per_phone.groupBy("from_mac", "to_mac").agg(F.sum("moves").alias("moves"), F.count("*").alias("phones"))
 
 
+BUSY_SHARE = 0.01  # of all lines; a phone with more is not left to a single task
+LINES_PER_TASK = 50_000  # keeps the values of a task's phones in memory
+
+
 def phone_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per phone with its volume, its reach, and where most of its traffic goes.
 
-    Each line gives one row for its access point, host, category and hour. They are added up per
-    phone and value before anything is compared, so all the "most" columns come from one pass and
-    a busy phone sends no more rows than it has different values.
+    The lines of a phone are brought together once, and all its values are added up and compared
+    there. Only the busiest phones are first added up per value wherever their lines are, so that
+    they send no more rows than they have different values and no task gets all their lines.
     """
     rows = typed_access(spark, data_dir, ["event_ts", "phone", "access_point", "host", "category", "up", "down"])
-    kinds = {
-        "mac": access_mac("access_point"),
-        "host": F.col("host"),
-        "category": F.col("category"),
-        "hour": F.lpad(F.floor(F.pmod(F.unix_seconds("event_ts"), F.lit(86400)) / 3600).cast("string"), 2, "0"),
-    }
-    values = F.array(*[F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in kinds.items()])
-    spread = rows.select("phone", (F.col("up") + F.col("down")).alias("total"), F.inline(values)).where("value is not null")
+    hour = F.lpad(F.floor(F.pmod(F.unix_seconds("event_ts"), F.lit(86400)) / 3600).cast("string"), 2, "0")
+    total = F.col("up") + F.col("down")
+    rows = materialize(
+        rows.select("phone", total.alias("total"), access_mac("access_point").alias("mac"), "host", "category", hour.alias("hour"))
+    )
+    busiest = rows.stat.freqItems(["phone"], BUSY_SHARE).first()[0] or []
+    busy = F.coalesce(F.col("phone").isin(busiest), F.lit(False))
+    others = rows.where(~busy).repartition(rows.count() // LINES_PER_TASK + 1, "phone")
+    return _profiles(others).unionByName(_profiles(rows.where(busy)))
+
+
+def _profiles(rows: DataFrame) -> DataFrame:
+    """Each line gives one row for its access point, host, category and hour. They are added up per
+    phone and value before anything is compared, so all the "most" columns come from one pass."""
+    kinds = ("mac", "host", "category", "hour")
+    values = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value")) for kind in kinds])
+    spread = rows.select("phone", "total", F.inline(values)).where("value is not null")
     sums = spread.groupBy("phone", "kind", "value").agg(F.count(F.lit(1)).alias("lines"), F.sum("total").alias("total"))
     of = lambda kind, value: F.when(F.col("kind") == kind, value)
     most = lambda kind, by="total": F.min(of(kind, F.struct((-F.col(by)).alias("by"), "value")))["value"]  # ties: the smallest text

@@ -63,3 +63,30 @@ def test_traffic_cube_counts_each_phone_once_per_combination(spark, scratch):
     got = access.traffic_cube(spark, scratch).collect()
     found = {(r.split_by, r.day and r.day.day, r.bucket, r.host, r.category): (r["lines"], r.phones, r.total) for r in got}
     assert len(got) == len(found) and found == {k: (n, len(phones), total) for k, (n, phones, total) in want.items()}
+
+
+def test_phone_profiles_of_busy_and_other_phones(spark, scratch):
+    phones = [f"{13 + i % 3}-{i}" for i in range(240)]
+    seen = [(p, i * 7 % 5, i % 3, i * 11 % 4) for i, p in enumerate(phones * 2 + ["", "15-busy"] * 90)]
+    seen = [(p, "aB:"[: h % 3] + "x", ["", "h", "H", "é", "a.b"][h], ["", "k", "K"][c], None if t == 3 else t) for p, h, c, t in seen]
+    lines = [
+        f"{'-' if t is None else f'{START * 1000 + t * 3_600_000} '}\t{p}\t{mac}:net\t10.0.0.1\t{host}\t{c}\t1\t1\t{i % 4}\t-1\t200"
+        for i, (p, mac, host, c, t) in enumerate(seen)
+    ]
+    write_lines_table(spark, scratch, "access_log", lines + lines[:5] + ["bad"], ids=[*range(len(lines)), *range(5), len(lines)])
+    sums = {}
+    for i, (p, mac, host, c, t) in enumerate(seen):
+        of = sums.setdefault(p, {"mac": {}, "host": {}, "category": {}, "hour": {}})
+        for kind, value in (("mac", mac.split(":")[0].upper()), ("host", host or None), ("category", c or None), ("hour", t)):
+            if value is not None:
+                of[kind][value] = of[kind].get(value, 0) + (1 if kind == "hour" else i % 4 - 1)
+    most = lambda found: min(found, key=lambda v: (-found[v], v.encode() if isinstance(v, str) else v), default=None)
+    want = {
+        p: (sum(of["mac"].values()), len(of["mac"]), len(of["host"]), most(of["host"]), most(of["category"]), most(of["mac"]), most(of["hour"]))
+        for p, of in sums.items()
+    }
+    got = access.phone_profiles(spark, scratch).collect()
+    assert {r.phone: tuple(r)[2:] for r in got} == want and len(got) == len(want)
+    assert {r.phone: r["lines"] for r in got} == {p: sum(x[0] == p for x in seen) for p in want}
+    write_lines_table(spark, f"{scratch}/empty", "access_log", [])
+    assert access.phone_profiles(spark, f"{scratch}/empty").collect() == []

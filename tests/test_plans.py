@@ -61,3 +61,8 @@ def test_traffic_cube_holds_no_phones_for_its_subsets(spark, data_root):
     plan = access.traffic_cube(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     keys = re.findall(r"Aggregate\(keys=\[(.*?)\]", plan)
     assert any("subset" in k for k in keys) and not any("subset" in k and "phone" in k for k in keys)
+
+
+def test_phone_profiles_move_most_lines_once_after_parsing(spark, data_root):
+    plan = _plan(access.phone_profiles(spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"\bExchange\b", plan.split("FileScan")[0])) == 1
